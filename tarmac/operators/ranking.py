@@ -85,3 +85,32 @@ def global_row_number(
         .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_range", "_offset", "_local")
     )
+
+
+def row_number_within(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column],
+    name: str = "rank",
+) -> DataFrame:
+    """Number rows 1..n in ``order`` within each ``partition`` group, with no
+    limit on group size.
+
+    A partitioned window sorts each group in one task, so a group holding a
+    third of the table would hold a third of the work. Here rows are
+    numbered over the whole table in (group, order) order, which range
+    partitioning spreads evenly, and each group's first number is
+    subtracted. ``order`` must make the order total within a group.
+    """
+    full = [F.col(c).asc_nulls_last() for c in partition] + list(order)
+    numbered = global_row_number(df, full, "_global")
+    starts = numbered.groupBy(*partition).agg(F.min("_global").alias("_start"))
+    starts = starts.select(*[F.col(c).alias(f"_g_{c}") for c in partition], "_start")
+    cond = None
+    for c in partition:
+        eq = numbered[c].eqNullSafe(starts[f"_g_{c}"])
+        cond = eq if cond is None else cond & eq
+    joined = numbered.join(starts, cond, "inner")
+    return joined.withColumn(name, F.col("_global") - F.col("_start") + 1).drop(
+        "_global", "_start", *[f"_g_{c}" for c in partition]
+    )

@@ -64,17 +64,25 @@ def flights_exact_dedup(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
-def load_factor(passengers, seats):
-    """Passengers over seats for one row; None when either is missing or
-    no seats were offered."""
-    if passengers is None or seats is None or seats == 0:
-        return None
-    return passengers / seats
+def load_factor_function():
+    """The per-row load factor: passengers over seats, or None when either
+    is missing or no seats were offered.
+
+    Built inside a function so that it is shipped to Python workers by
+    value, without the workers importing this package.
+    """
+
+    def load_factor(passengers, seats):
+        if passengers is None or seats is None or seats == 0:
+            return None
+        return passengers / seats
+
+    return load_factor
 
 
 def flight_load_factor_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with a load_factor column from a per-row Python function."""
-    return apply_udf(flights(spark, data_dir), load_factor, "double", ["passengers", "seats"], "load_factor")
+    return apply_udf(flights(spark, data_dir), load_factor_function(), "double", ["passengers", "seats"], "load_factor")
 
 
 def table_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

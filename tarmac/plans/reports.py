@@ -51,6 +51,22 @@ def top_k_report(
         F.count(F.lit(1)).alias("_rows"),
         F.avg(mean_of).alias("_mean"),
     )
+    return rank_and_name(grouped, dim, key, dim_key, name, k, days, partition, direction)
+
+
+def rank_and_name(
+    grouped: DataFrame,
+    dim: DataFrame,
+    key: str,
+    dim_key: str = "iata_code",
+    name: str = "name",
+    k: int = 10,
+    days: int = 365,
+    partition: Sequence[str] = (),
+    direction: str = "inbound",
+) -> DataFrame:
+    """The ranking half of ``top_k_report`` on measures already grouped by
+    ``partition`` and ``key`` into ``_total``, ``_rows`` and ``_mean``."""
     order = [F.col("_total").desc_nulls_last(), F.col(key).asc_nulls_last()]
     if partition:
         ranked = top_k_per_group(grouped, partition, order, k)
