@@ -19,33 +19,38 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.trim(F.col(c)) == "")
 
 
-# Flights checks in the order they are applied; the first failure is the reason.
-FLIGHT_CHECKS = [
-    ("missing_code", _blank("origin_airport_code") | _blank("destination_airport_code")),
-    (
-        "bad_period",
-        F.col("flight_year").isNull() | F.col("flight_month").isNull() | ~F.col("flight_month").between(1, 12),
-    ),
-    ("missing_passengers", F.col("passengers").isNull()),
-    ("negative", (F.col("passengers") < 0) | (F.col("seats") < 0) | (F.col("flights") < 0)),
-    ("over_capacity", F.col("passengers") > F.col("seats")),
-]
+def flight_checks() -> list:
+    """Flights checks in the order they are applied; the first failure is
+    the reason."""
+    return [
+        ("missing_code", _blank("origin_airport_code") | _blank("destination_airport_code")),
+        (
+            "bad_period",
+            F.col("flight_year").isNull() | F.col("flight_month").isNull() | ~F.col("flight_month").between(1, 12),
+        ),
+        ("missing_passengers", F.col("passengers").isNull()),
+        ("negative", (F.col("passengers") < 0) | (F.col("seats") < 0) | (F.col("flights") < 0)),
+        ("over_capacity", F.col("passengers") > F.col("seats")),
+    ]
 
-# Baby-name checks: rows the classifier cannot use, first failure wins.
-BABY_NAME_CHECKS = [
-    ("missing_sex", F.col("sex").isNull()),
-    ("bad_sex", ~normalized_sex("sex").isin("F", "M")),
-    ("missing_state", F.col("state").isNull()),
-    ("missing_name", _blank("name")),
-    ("missing_year", F.col("year").isNull()),
-]
+
+def baby_name_checks() -> list:
+    """Baby-name checks for rows the classifier cannot use; the first
+    failure is the reason."""
+    return [
+        ("missing_sex", F.col("sex").isNull()),
+        ("bad_sex", ~normalized_sex("sex").isin("F", "M")),
+        ("missing_state", F.col("state").isNull()),
+        ("missing_name", _blank("name")),
+        ("missing_year", F.col("year").isNull()),
+    ]
 
 
 def flights_validation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean flights rows and quarantined ones (with the first failed
     check) in one pass; return the quarantined rows."""
     f = flights(spark, data_dir)
-    written = write_checked(f, FLIGHT_CHECKS, out_dir or output_folder(spark, "flights_checked"))
+    written = write_checked(f, flight_checks(), out_dir or output_folder(spark, "flights_checked"))
     return quarantined(written, f.columns)
 
 
@@ -53,7 +58,7 @@ def baby_names_validation_quarantine(spark: SparkSession, data_dir: str, out_dir
     """Write usable baby_names rows and quarantined ones with their reason;
     return the quarantined rows."""
     b = baby_names(spark, data_dir)
-    written = write_checked(b, BABY_NAME_CHECKS, out_dir or output_folder(spark, "baby_names_checked"))
+    written = write_checked(b, baby_name_checks(), out_dir or output_folder(spark, "baby_names_checked"))
     return quarantined(written, b.columns)
 
 
