@@ -32,14 +32,19 @@ def scan_csv(
     sep: str = ",",
     header: bool = True,
     schema: StructType | str | None = None,
+    escape: str = '"',
 ) -> DataFrame:
     """Read delimited text.
 
     Column names come from the header row. Without ``schema`` the types are
     inferred from the values. Unquoted empty fields read as null; quoted
-    fields keep embedded separators and surrounding blanks.
+    fields keep embedded separators and surrounding blanks. A quote inside
+    a quoted field is written twice, as in standard CSV, unless ``escape``
+    names another character.
     """
-    reader = spark.read.option("sep", sep).option("header", header).option("multiLine", False)
+    reader = (
+        spark.read.option("sep", sep).option("header", header).option("multiLine", False).option("escape", escape)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -47,7 +52,7 @@ def scan_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
+def write_csv(df: DataFrame, path: str, sep: str = ",", escape: str = '"') -> str:
     """Write ``df`` as delimited text with a header.
 
     Nulls and empty strings are both written as empty fields, and blanks at
@@ -56,6 +61,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     (
         df.write.mode("errorifexists")
         .option("sep", sep)
+        .option("escape", escape)
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
