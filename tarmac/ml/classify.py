@@ -24,7 +24,7 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Fit a binary logistic regression on ``label`` and ``features``.
 
-    The defaults are the original model's: an elastic-net penalty of 0.3
+    The defaults are those of the standard sex model: an elastic-net penalty of 0.3
     with 80% L1 share and at most ten iterations; MLlib adds an intercept
     and standardises features.
     """

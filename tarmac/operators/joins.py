@@ -1,9 +1,9 @@
 """Left outer equi-joins and dimension enrichment.
 
-A dimension is broadcast only after its row count has been checked against
-``max_broadcast_rows``; above that bound the join is left to Spark, which
-plans a sort-merge join whose skewed partitions (a hub airport) adaptive
-execution splits at run time.
+A dimension is broadcast only after its rows and bytes have been measured
+against a bound; above that bound the join is left to Spark, which plans a
+sort-merge join whose skewed partitions (a hub airport) adaptive execution
+splits at run time.
 """
 
 from __future__ import annotations
@@ -12,18 +12,57 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tarmac.operators.columns import quoted
 
-# Largest dimension, in rows, that is shipped whole to every executor.
+# Largest dimension shipped whole to every executor, in rows and in bytes
+# (text lengths plus the fixed width of other columns).
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Most report rows gathered to build a pushed-down dimension filter; larger
+# inputs are matched with a broadcast semi join instead.
+MAX_LOOKUP_ROWS = 100_000
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def _width(name: str, kind) -> Column:
+    """Approximate bytes of one value: text and nested values by their
+    length, everything else as eight bytes."""
+    c = quoted(name)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)) + F.lit(8)
+    return F.lit(8)
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes of ``df`` from one aggregate, combined
+    map-side, so only one small row per task is shuffled."""
+    widths = [_width(f.name, f.dataType) for f in df.schema.fields]
+    width = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("long")).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"] or 0)
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` is within both broadcast bounds."""
+    rows, size = measure(df)
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is within both bounds."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def join_left_on(
@@ -96,17 +135,18 @@ def enrich_roles(
 ) -> DataFrame:
     """Apply ``enrich`` once per ``{fact_key: prefix}`` role, in order.
 
-    The dimension's size is checked once; when small it is broadcast to
-    every role's join, so the fact table is read once and never shuffled.
+    The dimension's size is measured once; when within bounds it is
+    broadcast to every role's join, so the fact table is read once and
+    never shuffled.
     """
     gone = set(drop)
     out = fact.select(*[quoted(c) for c in fact.columns if c not in gone])
     sides = {
         fact_key: role_dimension(dim, dim_key, prefix, drop, rename) for fact_key, prefix in roles.items()
     }
-    small = all(
-        side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows for side in sides.values()
-    )
+    # Every role reads the same dimension rows, so one measurement serves all.
+    first = next(iter(sides.values()), None)
+    small = first is not None and fits_broadcast(first, max_broadcast_rows)
     for fact_key, side in sides.items():
         key = side.columns[0]
         right = F.broadcast(side) if small else side
@@ -120,17 +160,24 @@ def lookup_left(
     key: str,
     dim_key: str,
     columns: Sequence[str],
+    max_rows: int = MAX_LOOKUP_ROWS,
 ) -> DataFrame:
     """Left-join a few report rows to a possibly large dimension.
 
-    A broadcast join cannot build the preserved (left) side, so the
-    dimension is first cut to the keys that ``rows`` holds with a broadcast
-    semi join; the cut dimension is then as small as the report.
+    A report of at most ``max_rows`` rows (a top-k result) is computed once
+    and its keys become an ``IN`` filter on the dimension, which reaches the
+    Parquet scan; the input is not recomputed for the lookup. A larger input
+    cuts the dimension with a broadcast semi join on its distinct keys.
     """
-    keys = rows.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    cut = dim.join(F.broadcast(keys), dim[dim_key] == keys["_k"], "left_semi").select(
-        quoted(dim_key).alias("_lookup_key"), *[quoted(c) for c in columns]
-    )
+    taken = rows.limit(max_rows + 1).collect()
+    if len(taken) <= max_rows:
+        keys = sorted({r[key] for r in taken if r[key] is not None})
+        rows = rows.sparkSession.createDataFrame(taken, rows.schema)
+        cut = dim.where(quoted(dim_key).isin(keys))
+    else:
+        distinct = rows.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        cut = dim.join(F.broadcast(distinct), dim[dim_key] == distinct["_k"], "left_semi")
+    cut = cut.select(quoted(dim_key).alias("_lookup_key"), *[quoted(c) for c in columns])
     return rows.join(cut, rows[key] == cut["_lookup_key"], "left").drop("_lookup_key")
 
 

@@ -105,7 +105,7 @@ def _train(spark: SparkSession, data_dir: str) -> dict:
 
 
 def train_sex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the original model (ten iterations, penalty 0.3, 80% L1) and
+    """Fit the standard model (ten iterations, penalty 0.3, 80% L1) and
     report its exact training AUC with the fitted intercept."""
     m = _train(spark, data_dir)
     schema = (
@@ -120,7 +120,7 @@ def train_sex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbinned training AUC of the original model with the class sizes."""
+    """Unbinned training AUC of the standard model with the class sizes."""
     m = _train(spark, data_dir)
     return spark.createDataFrame(
         [(m["area_under_roc"], m["positive_rows"], m["negative_rows"])],
@@ -129,7 +129,7 @@ def training_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_sex_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original model's coefficient at every feature position, plus the
+    """The standard model's coefficient at every feature position, plus the
     intercept as a row with a null position."""
     m = _train(spark, data_dir)
     coefficients = spark.createDataFrame(

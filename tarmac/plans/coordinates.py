@@ -119,7 +119,7 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference parse of one coordinates piece: the same decimal-number guard.
+# SQL form of the parse of one coordinates piece, with the same decimal-number guard.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -167,3 +167,30 @@ FROM (
   LEFT JOIN airport_codes o ON f.origin_airport_code = o.iata_code
   LEFT JOIN airport_codes d ON f.destination_airport_code = d.iata_code)
 """
+
+ROUTE_DISTANCE_CHECK_SQL = f"""
+WITH r AS (
+  SELECT origin_airport_code, destination_airport_code, min(distance) AS min_reported, max(distance) AS max_reported
+  FROM flights
+  WHERE origin_airport_code IS NOT NULL AND destination_airport_code IS NOT NULL
+  GROUP BY 1, 2),
+a AS (
+  SELECT iata_code, any_value(lat) AS lat, any_value(lon) AS lon
+  FROM (SELECT iata_code, {_piece_sql('coordinates', 1)} AS lat, {_piece_sql('coordinates', 2)} AS lon
+        FROM airport_codes WHERE iata_code IS NOT NULL)
+  GROUP BY 1
+  HAVING count(*) = 1 AND any_value(lat) IS NOT NULL AND any_value(lon) IS NOT NULL),
+g AS (
+  SELECT r.*,
+         2 * 3958.8 * asin(sqrt(
+           pow(sin((radians(d.lat) - radians(o.lat)) / 2), 2)
+           + cos(radians(o.lat)) * cos(radians(d.lat)) * pow(sin((radians(d.lon) - radians(o.lon)) / 2), 2)))
+           AS great_circle_miles
+  FROM r
+  JOIN a o ON r.origin_airport_code = o.iata_code
+  JOIN a d ON r.destination_airport_code = d.iata_code)
+SELECT origin_airport_code, destination_airport_code, great_circle_miles, min_reported, max_reported,
+       CASE WHEN great_circle_miles <> 0 THEN (max_reported - great_circle_miles) / great_circle_miles END
+         AS relative_gap
+FROM g
+"""

@@ -1,6 +1,6 @@
 """Ranked traffic reports.
 
-``top_k_report`` answers the reference's question, the ten busiest
+``top_k_report`` answers the headline question, the ten busiest
 destination airports of a year, in one pass: filter, one aggregate for sum,
 row count and mean, a distributed top-k, a rank over at most k rows, and a
 name lookup against an airport table cut to those k codes. Ties are broken
@@ -112,8 +112,9 @@ def top_destinations_each_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_destinations_after_enrichment(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The destination report computed on the enriched table, as the original
-    script did: a code held by two airport rows counts its flights twice."""
+    """The destination report computed on the enriched table, as an aggregate
+    over the joined rows does: a code held by two airport rows counts its
+    flights twice."""
     airports = airport_codes(spark, data_dir)
     enriched = enrich_flights(flights(spark, data_dir), airports)
     return top_k_report(enriched, airports, "destination_airport_code", where=F.col("flight_year") == year)

@@ -10,7 +10,7 @@ FLIGHTS = "flights"
 AIRPORT_CODES = "airport_codes"
 BABY_NAMES = "baby_names"
 
-# Reporting year of the reference's top-ten destination report.
+# Default reporting year of the top-ten destination report.
 REPORT_YEAR = 2008
 
 # Columns removed when airport details are added to flights: the flights

@@ -35,7 +35,7 @@ def destination_passenger_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def destination_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per destination code (the original report's 'Total Inbound Flights')."""
+    """Rows per destination code (shown as 'Total Inbound Flights' in the destination report)."""
     return group_count(flights(spark, data_dir), [DEST])
 
 

@@ -65,7 +65,7 @@ def test_training_frame_layout_matches_positions(spark):
         assert layout[width - 1] == ("year", None)
 
 
-def test_reference_model_is_constant_and_intercept_is_log_odds(spark):
+def test_default_model_is_constant_and_intercept_is_log_odds(spark):
     folder = data_dir("sf0.01")
     m = classifier.train_sex_classifier(spark, folder).first()
     counts = duck(folder).sql(

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared with DuckDB over whole tables.
+"""Every job whose result has a SQL statement, compared with DuckDB over whole tables.
 
 Run on the smallest scale and on the odd copy, which carries nulls,
 repeated rows and repeated keys.
