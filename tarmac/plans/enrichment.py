@@ -98,6 +98,28 @@ def duplicate_iata_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched codes with the airport code they most likely mean.
+
+    For every role and non-null code that matches no iata_code exactly,
+    repaired_code is the iata_code equal to the code trimmed and
+    upper-cased, when exactly one airport row holds it; otherwise null.
+    rows counts the flights rows carrying the code in that role.
+    """
+    unmatched = unmatched_airport_codes(spark, data_dir)
+    held = (
+        airport_codes(spark, data_dir)
+        .where(F.col("iata_code").isNotNull())
+        .groupBy("iata_code")
+        .agg(F.count(F.lit(1)).alias("_holders"))
+        .where(F.col("_holders") == 1)
+        .select(F.col("iata_code").alias("repaired_code"))
+    )
+    candidate = unmatched.withColumn("_candidate", F.upper(F.trim(F.col("code"))))
+    joined = candidate.join(held, candidate["_candidate"] == held["repaired_code"], "left")
+    return joined.select("role", "code", "repaired_code", "rows")
+
+
 _AIRPORT_ATTRS = [
     ("type", "airport_type"),
     ("name", "airport_name"),
@@ -176,3 +198,17 @@ WHERE iata_code IS NOT NULL
 GROUP BY iata_code
 HAVING count(*) >= 2
 """
+
+UNMATCHED_CODE_REPAIRS_SQL = """
+WITH r AS (
+  SELECT 'origin' AS role, origin_airport_code AS code FROM flights
+  UNION ALL
+  SELECT 'destination', destination_airport_code FROM flights),
+u AS (
+  SELECT role, code, count(*) AS rows FROM r
+  WHERE code IS NOT NULL AND code NOT IN (SELECT iata_code FROM airport_codes WHERE iata_code IS NOT NULL)
+  GROUP BY 1, 2),
+h AS (SELECT iata_code FROM airport_codes WHERE iata_code IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+SELECT u.role, u.code, h.iata_code AS repaired_code, u.rows
+FROM u LEFT JOIN h ON upper(trim(u.code)) = h.iata_code
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import daily_rate, ratio
+from tarmac.operators.columns import rename_columns, select_columns
 from tarmac.operators.joins import lookup_left
 from tarmac.operators.ranking import rank_rows, top_k, top_k_per_group
 from tarmac.plans.enrichment import enrich_flights
@@ -93,6 +94,24 @@ def top_destination_airports_report(spark: SparkSession, data_dir: str, year: in
     )
 
 
+# Display headers of the destination report, in column order.
+DISPLAY_HEADERS = {
+    "rank": "Rank (1-10)",
+    "name": "Name",
+    "iata_code": "IATA code",
+    "total_inbound_passengers": "Total Inbound Passengers",
+    "total_inbound_flights": "Total Inbound Flights",
+    "average_daily_passengers": "Average Daily Passengers",
+    "average_inbound_flights": "Average Inbound Flights",
+}
+
+
+def top_destination_airports_display(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The destination report under its display headers, sorted by rank."""
+    report = top_destination_airports_report(spark, data_dir, year)
+    return select_columns(rename_columns(report, DISPLAY_HEADERS), list(DISPLAY_HEADERS.values()))
+
+
 def top_origin_airports_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The ten origin airports with the most outbound passengers in ``year``."""
     f = flights(spark, data_dir)
@@ -203,6 +222,13 @@ WHERE r.rank <= 10
 
 TOP_DESTINATION_AIRPORTS_REPORT_SQL = _report_sql("destination_airport_code", "inbound", "flight_year = 2008")
 
+TOP_DESTINATION_AIRPORTS_DISPLAY_SQL = f"""
+SELECT rank AS "Rank (1-10)", name AS "Name", iata_code AS "IATA code",
+       total_inbound_passengers AS "Total Inbound Passengers", total_inbound_flights AS "Total Inbound Flights",
+       average_daily_passengers AS "Average Daily Passengers", average_inbound_flights AS "Average Inbound Flights"
+FROM ({TOP_DESTINATION_AIRPORTS_REPORT_SQL})
+"""
+
 TOP_ORIGIN_AIRPORTS_REPORT_SQL = _report_sql("origin_airport_code", "outbound", "flight_year = 2008")
 
 TOP_DESTINATIONS_EACH_YEAR_SQL = _report_sql(

@@ -195,6 +195,48 @@ def destination_concentration_by_year(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+
+def airport_traffic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound and outbound passengers per airport code and year.
+
+    Each flights row counts inbound for its destination code and outbound
+    for its origin code; both roles are read in one scan and combined
+    map-side, so a hub's rows never meet in one task.
+    Columns: airport_code, flight_year, inbound_passengers,
+    outbound_passengers (sums of non-null passengers, null if none),
+    inbound_rows, outbound_rows, net_passengers (inbound minus outbound,
+    a missing side counting 0). Null codes are left out.
+    """
+    none = F.lit(None).cast("bigint")
+    sides = F.explode(
+        F.array(
+            F.struct(
+                F.col(DEST).alias("airport_code"), F.col("passengers").alias("inbound"),
+                none.alias("outbound"), F.lit(1).alias("is_inbound"),
+            ),
+            F.struct(
+                F.col("origin_airport_code").alias("airport_code"), none.alias("inbound"),
+                F.col("passengers").alias("outbound"), F.lit(0).alias("is_inbound"),
+            ),
+        )
+    )
+    per_side = (
+        flights(spark, data_dir)
+        .select("flight_year", sides.alias("s"))
+        .select("flight_year", "s.*")
+        .where(F.col("airport_code").isNotNull())
+    )
+    g = per_side.groupBy("airport_code", "flight_year").agg(
+        F.sum("inbound").alias("inbound_passengers"),
+        F.sum("outbound").alias("outbound_passengers"),
+        F.sum("is_inbound").cast("bigint").alias("inbound_rows"),
+        F.sum(1 - F.col("is_inbound")).cast("bigint").alias("outbound_rows"),
+    )
+    return g.withColumn(
+        "net_passengers",
+        F.coalesce(F.col("inbound_passengers"), F.lit(0)) - F.coalesce(F.col("outbound_passengers"), F.lit(0)),
+    )
+
 LOAD_FLIGHTS_PARQUET_SQL = "SELECT * FROM flights"
 
 FLIGHTS_YEAR_CONTAINS_SQL = "SELECT * FROM flights WHERE contains(CAST(flight_year AS VARCHAR), '2008')"
@@ -305,3 +347,18 @@ SELECT flight_year, CAST(total AS BIGINT) AS total_passengers, destinations, top
        CAST(squares AS DOUBLE) / (CAST(total AS DOUBLE) * CAST(total AS DOUBLE)) AS herfindahl
 FROM y WHERE total > 0
 """
+
+AIRPORT_TRAFFIC_BALANCE_SQL = """
+WITH s AS (
+  SELECT destination_airport_code AS airport_code, flight_year, passengers AS inbound,
+         CAST(NULL AS BIGINT) AS outbound, 1 AS is_inbound
+  FROM flights
+  UNION ALL
+  SELECT origin_airport_code, flight_year, NULL, passengers, 0 FROM flights)
+SELECT airport_code, flight_year, CAST(sum(inbound) AS BIGINT) AS inbound_passengers,
+       CAST(sum(outbound) AS BIGINT) AS outbound_passengers,
+       CAST(sum(is_inbound) AS BIGINT) AS inbound_rows, CAST(sum(1 - is_inbound) AS BIGINT) AS outbound_rows,
+       CAST(coalesce(sum(inbound), 0) - coalesce(sum(outbound), 0) AS BIGINT) AS net_passengers
+FROM s WHERE airport_code IS NOT NULL
+GROUP BY 1, 2
+"""
