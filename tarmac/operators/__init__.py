@@ -20,6 +20,7 @@ from tarmac.operators.joins import (
     lookup_left,
     top_k_detail,
 )
+from tarmac.operators.layout import spread_small_input
 from tarmac.operators.quality import exact_dedup, first_failed_check, write_checked
 from tarmac.operators.ranking import (
     global_row_number,
@@ -51,6 +52,7 @@ __all__ = [
     "rename_columns",
     "select_columns",
     "sort_desc",
+    "spread_small_input",
     "top_k",
     "top_k_detail",
     "top_k_per_group",

@@ -1,0 +1,22 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input yields fewer partitions
+    than the session has cores.
+
+    A file written as one row group is read by one task however many cores
+    there are, and heavy per-row work after it (joins, parsing, Python
+    functions, writes) then runs serially. Such an input is small, so the
+    round-robin shuffle that spreads it is cheap. An input already split into
+    at least as many partitions as cores, as any large table is, comes back
+    unchanged and never pays for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

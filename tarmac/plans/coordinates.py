@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import haversine_miles, latitude, longitude, parse_double, split_pieces
-from tarmac.operators.joins import broadcast_if_small
-from tarmac.plans.enrichment import enrich_flights
-from tarmac.plans.tables import airport_codes, flights
+from tarmac.operators.joins import broadcast_if_small, enrich_roles
+from tarmac.operators.layout import spread_small_input
+from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, ROLES, airport_codes, flights
 from tarmac.sources.storage import output_folder
 from tarmac.sources.tables import write_table
 
@@ -74,12 +74,34 @@ def coordinate_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_with_coordinates(fact: DataFrame, airports: DataFrame, order: str = "lat_lon") -> DataFrame:
+    """The enriched flights table with numeric coordinates for both roles:
+    the 26 enriched columns, then destination longitude and latitude, then
+    origin longitude and latitude.
+
+    Coordinates are parsed once per airport row, before the join, and ride
+    along as two more airport attributes; the result equals
+    ``add_coordinates`` applied to the enriched table.
+    """
+    if order not in ("lat_lon", "lon_lat"):
+        raise ValueError("order must be 'lat_lon' or 'lon_lat'")
+    first, second = latitude("coordinates"), longitude("coordinates")
+    lat, lon = (first, second) if order == "lat_lon" else (second, first)
+    located = airports.withColumns({"_latitude": lat, "_longitude": lon})
+    rename = {**ENRICH_RENAME, "_latitude": "airport_latitude", "_longitude": "airport_longitude"}
+    enriched = enrich_roles(fact, located, ROLES, "iata_code", ENRICH_DROP, rename)
+    numbers = [
+        f"{prefix}airport_{axis}" for prefix in ("destination_", "origin_") for axis in ("longitude", "latitude")
+    ]
+    return enriched.select(*[c for c in enriched.columns if c not in numbers], *numbers)
+
+
 def add_airport_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched flights table with numeric coordinates for both
     roles (30 columns) and return it as written."""
-    enriched = enrich_flights(flights(spark, data_dir), airport_codes(spark, data_dir))
+    fact = spread_small_input(flights(spark, data_dir))
     path = out_dir or output_folder(spark, "flights_with_coordinates")
-    write_table(add_coordinates(enriched), path)
+    write_table(enrich_with_coordinates(fact, airport_codes(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 

@@ -7,10 +7,11 @@ reopen exactly their own month, and an interrupted run (whose files stay in
 a hidden staging folder) is repaired by running it again. Rows without a
 year or month land in Spark's default partition for nulls.
 
-Before the write, rows are rebalanced on the partition columns: each month
-then comes from a few tasks instead of every task (which would leave one
-small file per task and month), and adaptive execution splits a month too
-large for one task into several files.
+Rows are rebalanced on the partition columns before they are enriched (the
+broadcast joins keep that layout): each month then comes from a few tasks
+instead of every task, which would leave one small file per task and month,
+and adaptive execution splits a month too large for one task into several
+files.
 """
 
 from __future__ import annotations
@@ -45,8 +46,7 @@ def load_months(
             return
         fact = fact.where(picked)
     (
-        enrich_flights(fact, airports)
-        .hint("rebalance", *PARTITIONS)
+        enrich_flights(fact.hint("rebalance", *PARTITIONS), airports)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

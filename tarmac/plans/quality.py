@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import normalized_sex
 from tarmac.functions.udfs import apply_udf
+from tarmac.operators.layout import spread_small_input
 from tarmac.operators.quality import exact_dedup, quarantined, write_checked
 from tarmac.plans.tables import AIRPORT_CODES, BABY_NAMES, FLIGHTS, airport_codes, baby_names, flights
 from tarmac.sources.profile import schema_profiles
@@ -49,7 +50,7 @@ def baby_name_checks() -> list:
 def flights_validation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean flights rows and quarantined ones (with the first failed
     check) in one pass; return the quarantined rows."""
-    f = flights(spark, data_dir)
+    f = spread_small_input(flights(spark, data_dir))
     written = write_checked(f, flight_checks(), out_dir or output_folder(spark, "flights_checked"))
     return quarantined(written, f.columns)
 
@@ -87,7 +88,8 @@ def load_factor_function():
 
 def flight_load_factor_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with a load_factor column from a per-row Python function."""
-    return apply_udf(flights(spark, data_dir), load_factor_function(), "double", ["passengers", "seats"], "load_factor")
+    f = spread_small_input(flights(spark, data_dir))
+    return apply_udf(f, load_factor_function(), "double", ["passengers", "seats"], "load_factor")
 
 
 def table_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,17 @@ def test_haversine_quarter_meridian(spark):
     df = spark.createDataFrame([(0.0, 0.0, 90.0, 0.0)], "a double, b double, c double, d double")
     miles = df.select(haversine_miles("a", "b", "c", "d")).first()[0]
     assert math.isclose(miles, math.pi / 2 * 3958.8, rel_tol=1e-12)
+
+
+def test_coordinates_parsed_before_the_join_equal_parsed_after(spark):
+    from tarmac.plans.coordinates import add_coordinates, enrich_with_coordinates
+    from tarmac.plans.enrichment import enrich_flights
+    from tarmac.plans.tables import airport_codes, flights
+    from tests.conftest import as_multiset, data_dir
+
+    folder = data_dir("odd")
+    f, a = flights(spark, folder), airport_codes(spark, folder)
+    before = enrich_with_coordinates(f, a)
+    after = add_coordinates(enrich_flights(f, a))
+    assert before.columns == after.columns
+    assert as_multiset(before.collect()) == as_multiset(after.collect())

@@ -126,3 +126,44 @@ def test_first_failed_check_order(spark):
     df = spark.createDataFrame([(None, -1), (5, -1), (5, 1)], "a int, b int")
     checks = [("missing_a", F.col("a").isNull()), ("negative_b", F.col("b") < 0)]
     assert [r[0] for r in df.select(first_failed_check(checks)).collect()] == ["missing_a", "negative_b", None]
+
+
+def test_spread_small_input_only_spreads_coarse_inputs(spark):
+    from tarmac.operators import spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    spread = spread_small_input(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_small_input(wide) is wide
+
+
+def test_lookup_left_small_and_large_paths_agree(spark):
+    from tarmac.operators.joins import lookup_left
+
+    rows = spark.createDataFrame([("A", 1), ("B", 2), (None, 3), ("Z", 4)], "k string, v int")
+    # Two dimension rows share code B; Z has none.
+    dim = spark.createDataFrame([("A", "a"), ("B", "b1"), ("B", "b2"), ("C", "c"), (None, "n")], "code string, name string")
+    small = lookup_left(rows, dim, "k", "code", ["name"]).collect()
+    large = lookup_left(rows, dim, "k", "code", ["name"], max_rows=1).collect()
+    expected = [("A", 1, "a"), ("B", 2, "b1"), ("B", 2, "b2"), ("Z", 4, None), (None, 3, None)]
+
+    def key(r):
+        return (r[0] is None, r[0] or "", r[2] or "")
+
+    assert sorted(map(tuple, small), key=key) == expected
+    assert sorted(map(tuple, large), key=key) == expected
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from tarmac.operators.joins import fits_broadcast, measure
+
+    df = spark.createDataFrame([("abcd", 1.0), (None, 2.0)], "s string, x double")
+    rows, size = measure(df)
+    assert rows == 2
+    assert size == (4 + 8 + 8) + (0 + 8 + 8)
+    assert fits_broadcast(df, max_rows=2, max_bytes=36)
+    assert not fits_broadcast(df, max_rows=1)
+    assert not fits_broadcast(df, max_rows=2, max_bytes=35)
