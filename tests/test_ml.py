@@ -111,3 +111,88 @@ def test_initial_closed_form_equals_fitted_model(spark):
     model = LogisticRegression(regParam=0.0, maxIter=200, tol=1e-12).fit(frame)
     scored = model.transform(frame).select(vector_to_array("probability")[1].alias("score"), "label")
     assert rank_auc(scored) == pytest.approx(closed.area_under_roc, abs=1e-3)
+
+
+def _brute_vocab(values):
+    """Categories by descending count, ties by code-point order."""
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    return [v for v, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))]
+
+
+def test_declared_stage_frame_equals_brute_force(spark):
+    folder = data_dir("sf0.001")
+    kept = [
+        r for r in classifier.training_rows(classifier.baby_names(spark, folder)).collect() if r["count"] is not None
+    ]
+    names, states = _brute_vocab([r["name"] for r in kept]), _brute_vocab([r["state"] for r in kept])
+    sexes = _brute_vocab([r["sex"] for r in kept])
+    wn, ws = len(names) - 1, len(states) - 1
+    expected = []
+    for r in kept:
+        v = [0.0] * (wn + ws + 2)
+        i, j = names.index(r["name"]), states.index(r["state"])
+        if i < wn:
+            v[i] = 1.0
+        if j < ws:
+            v[wn + j] = 1.0
+        v[wn + ws], v[wn + ws + 1] = float(r["year"]), float(r["count"])
+        expected.append((float(sexes.index(r["sex"])), tuple(v)))
+    frame = classifier.declared_stage_training_frame(spark, folder)
+    got = [(r.label, tuple(r.v)) for r in frame.select("label", vector_to_array("features").alias("v")).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_fit_coefficients_follow_the_layout(spark):
+    folder = data_dir("sf0.001")
+    table = classifier.fit_sex_logistic(spark, folder)
+    assert table.columns == ["position", "source_column", "category", "coefficient"]
+    rows = table.collect()
+    layout = classifier.feature_vector_layout(spark, folder).collect()
+    per_position = {r.position: r for r in rows if r.position is not None}
+    assert sorted(per_position) == list(range(len(layout)))
+    for r in layout:
+        assert (per_position[r.position].source_column, per_position[r.position].category) == (r.source_column, r.category)
+    intercepts = [r for r in rows if r.position is None]
+    assert len(intercepts) == 1 and intercepts[0].source_column == "intercept"
+    frame = classifier.build_sex_training_frame(spark, folder)
+    model = fit_logistic(frame)
+    assert [per_position[i].coefficient for i in range(len(layout))] == pytest.approx(
+        model.coefficients.toArray().tolist(), abs=1e-9
+    )
+    assert intercepts[0].coefficient == pytest.approx(model.intercept, abs=1e-9)
+
+
+def test_training_auc_equals_pair_count(spark):
+    folder = data_dir("sf0.001")
+    got = classifier.training_auc_exact(spark, folder).first()
+    frame = classifier.build_sex_training_frame(spark, folder)
+    model = fit_logistic(frame)
+    scored = model.transform(frame).select(vector_to_array("probability")[1].alias("s"), "label").collect()
+    pos = [r.s for r in scored if r.label == 1.0]
+    neg = sorted(r.s for r in scored if r.label == 0.0)
+    import bisect
+
+    wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+    assert got.positive_rows == len(pos) and got.negative_rows == len(neg)
+    assert got.area_under_roc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_classifier_on_built_rows_with_odd_values(spark):
+    from tarmac.ml.classify import train_classifier
+
+    # Made-up rows: a null sex, a lower-case sex, a blank-padded sex and a
+    # missing state, next to rows a model can separate by name.
+    rows = [
+        ("CA", "F", 2000, "Ann", 5), ("CA", "f", 2001, "Ann", 7), ("NY", " F ", 2000, "Ann", 9),
+        ("NY", "M", 2000, "Bob", 5), ("CA", "M", 2001, "Bob", 6), ("NY", "M", 2002, "Bob", 8),
+        ("CA", None, 2000, "Ann", 5), ("NY", "x", 2000, "Bob", 5), (None, "F", 2000, "Ann", 5),
+    ]
+    b = spark.createDataFrame(rows, "state string, sex string, year int, name string, count int")
+    kept = classifier.training_rows(b)
+    assert kept.count() == 6
+    _, m = train_classifier(kept, ["name", "state"], ["year"], "sex", reg=0.0, max_iter=100)
+    assert m["training_rows"] == 6 and m["positive_rows"] == 3
+    assert m["feature_width"] == 1 + 1 + 1
+    assert m["area_under_roc"] == 1.0
