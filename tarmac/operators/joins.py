@@ -23,7 +23,7 @@ DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Most report rows gathered to build a pushed-down dimension filter; larger
 # inputs are matched with a broadcast semi join instead.
-MAX_LOOKUP_ROWS = 100_000
+MAX_LOOKUP_ROWS = 10_000
 
 
 def _width(name: str, kind) -> Column:
@@ -75,9 +75,10 @@ def join_left_on(
     """Left join on ``left[left_key] == right[right_key]``, keeping both keys.
 
     Null keys never match. A left row matching k right rows appears k times;
-    an unmatched one appears once with nulls on the right.
+    an unmatched one appears once with nulls on the right. Right rows with a
+    null key are dropped before the size check, since they cannot match.
     """
-    right = broadcast_if_small(right, max_broadcast_rows)
+    right = broadcast_if_small(right.where(right[right_key].isNotNull()), max_broadcast_rows)
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
