@@ -169,6 +169,30 @@ def busiest_routes_report(spark: SparkSession, data_dir: str, year: int = REPORT
     ).orderBy("rank")
 
 
+def top_destination_cities_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, k: int = 10) -> DataFrame:
+    """The ``k`` destination metro areas with the most inbound passengers in
+    ``year``; several airports can serve one city.
+
+    Columns: rank, destination_city (as stored, null one group),
+    total_inbound_passengers (sum of non-null passengers),
+    total_inbound_flights (row count), airports (distinct non-null
+    destination codes), average_daily_passengers (total / 365). Ties go to
+    the ascending city, null last.
+    """
+    f = flights(spark, data_dir).where(F.col("flight_year") == year)
+    cities = f.groupBy("destination_city").agg(
+        F.sum("passengers").alias("total_inbound_passengers"),
+        F.count(F.lit(1)).alias("total_inbound_flights"),
+        F.countDistinct("destination_airport_code").alias("airports"),
+    )
+    order = [F.col("total_inbound_passengers").desc_nulls_last(), F.col("destination_city").asc_nulls_last()]
+    ranked = rank_rows(top_k(cities, order, k), order)
+    return ranked.select(
+        "rank", "destination_city", "total_inbound_passengers", "total_inbound_flights", "airports",
+        daily_rate("total_inbound_passengers").alias("average_daily_passengers"),
+    ).orderBy("rank")
+
+
 def destination_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound passengers and rows per destination region and year, over the
     enriched table."""
@@ -268,6 +292,20 @@ SELECT rank, origin_airport_code, destination_airport_code, passengers, seats, r
 FROM r WHERE rank <= 10
 """
 
+TOP_DESTINATION_CITIES_REPORT_SQL = """
+WITH g AS (
+  SELECT destination_city, CAST(sum(passengers) AS BIGINT) AS total_inbound_passengers,
+         count(*) AS total_inbound_flights, count(DISTINCT destination_airport_code) AS airports
+  FROM flights WHERE flight_year = 2008 GROUP BY 1),
+r AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY total_inbound_passengers DESC NULLS LAST,
+                                    destination_city ASC NULLS LAST) AS INTEGER) AS rank
+  FROM g)
+SELECT rank, destination_city, total_inbound_passengers, total_inbound_flights, airports,
+       CAST(total_inbound_passengers AS DOUBLE) / 365 AS average_daily_passengers
+FROM r WHERE rank <= 10
+"""
+
 _ENRICHED_DESTINATION = """
   (SELECT f.*, d.iso_region AS destination_airport_region, d.type AS destination_airport_type
    FROM flights f
