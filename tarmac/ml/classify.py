@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.ml.features import feature_stages
+from tarmac.ml.features import feature_stages, fitted_layout
 
 
 def fit_logistic(
@@ -96,7 +96,8 @@ def train_classifier(
     Returns the fitted pipeline (indexers, encoder, assembler, classifier)
     and a dict with positive_class, training_rows, positive_rows,
     negative_rows, feature_width, area_under_roc, nonzero_coefficients,
-    intercept and the coefficient array.
+    intercept, the coefficient array and the layout of the feature vector
+    as (position, source column, category) triples.
     """
     stages = feature_stages(categorical, numeric, label)
     features = Pipeline(stages=stages).fit(df)
@@ -112,6 +113,7 @@ def train_classifier(
             "nonzero_coefficients": int(sum(1 for c in model.coefficients.toArray() if c != 0.0)),
             "intercept": float(model.intercept),
             "coefficients": model.coefficients.toArray().tolist(),
+            "layout": fitted_layout(features.stages[0], categorical, numeric),
         }
     finally:
         frame.unpersist()

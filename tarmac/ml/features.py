@@ -122,3 +122,18 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select(
         "column_name", "column_position", "value", "rows", (F.col("_rank") - 1).cast("double").alias("value_index")
     )
+
+
+def fitted_layout(index_model, categorical: Sequence[str], numeric: Sequence[str]) -> list[tuple[int, str, str | None]]:
+    """(position, source column, category) of every feature-vector slot,
+    read from the fitted multi-column indexer of ``feature_stages``.
+
+    Each categorical block holds its categories in index order without the
+    last one (encoded as all zeros); numeric columns follow, one slot each.
+    The vocabularies already live in the fitted model, so this reads no data.
+    """
+    slots: list[tuple[int, str, str | None]] = []
+    for column, labels in zip(categorical, index_model.labelsArray):
+        slots.extend((len(slots), column, value) for value in labels[:-1])
+    slots.extend((len(slots), column, None) for column in numeric)
+    return slots

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarmac.functions.scalars import normalized_sex
 from tarmac.ml.classify import rank_auc_grouped, train_classifier
@@ -130,19 +130,16 @@ def training_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_sex_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard model's coefficient at every feature position, plus the
-    intercept as a row with a null position."""
+    intercept as a row with a null position.
+
+    Positions, columns and categories come from the fitted indexer of the
+    same pipeline, so each coefficient sits beside the slot it was fitted
+    for; the table has one row per model parameter.
+    """
     m = _train(spark, data_dir)
-    coefficients = spark.createDataFrame(
-        list(enumerate(m["coefficients"])),
-        StructType([StructField("position", IntegerType()), StructField("coefficient", DoubleType())]),
-    )
-    layout = feature_vector_layout(spark, data_dir)
-    per_position = layout.join(coefficients, "position", "left")
-    intercept = spark.createDataFrame(
-        [(None, "intercept", None, m["intercept"])],
-        "position int, source_column string, category string, coefficient double",
-    )
-    return per_position.select("position", "source_column", "category", "coefficient").unionByName(intercept)
+    rows = [(position, column, category, m["coefficients"][position]) for position, column, category in m["layout"]]
+    rows.append((None, "intercept", None, m["intercept"]))
+    return spark.createDataFrame(rows, "position int, source_column string, category string, coefficient double")
 
 
 def name_initial_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
