@@ -33,25 +33,27 @@ def load_months(
     airports: DataFrame,
     table: str,
     months: Iterable[tuple[int | None, int | None]] | None = None,
-) -> None:
+) -> list[str] | None:
     """Enrich the flights rows of ``months`` and replace those partitions of
     ``table``. ``None`` loads every month; a pair holding ``None`` selects
-    rows with a null year or month."""
+    rows with a null year or month. Returns the enriched column order, or
+    None when no month was given."""
     if months is not None:
         picked = None
         for year, month in months:
             cond = F.col("flight_year").eqNullSafe(F.lit(year)) & F.col("flight_month").eqNullSafe(F.lit(month))
             picked = cond if picked is None else picked | cond
         if picked is None:
-            return
+            return None
         fact = fact.where(picked)
+    enriched = enrich_flights(fact.hint("rebalance", *PARTITIONS), airports)
     (
-        enrich_flights(fact.hint("rebalance", *PARTITIONS), airports)
-        .write.mode("overwrite")
+        enriched.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
+    return enriched.columns
 
 
 def read_loaded(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
@@ -65,6 +67,5 @@ def incremental_month_load(spark: SparkSession, data_dir: str, out_dir: str | No
     """Load every month of flights into a fresh partitioned table, then
     return the table."""
     table = out_dir or output_folder(spark, "monthly_enriched")
-    fact, airports = flights(spark, data_dir), airport_codes(spark, data_dir)
-    load_months(fact, airports, table)
-    return read_loaded(spark, table, enrich_flights(fact, airports).columns)
+    columns = load_months(flights(spark, data_dir), airport_codes(spark, data_dir), table)
+    return read_loaded(spark, table, columns)
