@@ -18,6 +18,7 @@ def _coords(spark, texts):
 
 
 def test_coordinates_edge_cases(spark):
+    # Made-up coordinates texts, most of them malformed on purpose.
     texts = ["1.5, -2.5", "12.5", "1,2,", "", None, "n/a, 4.5", "1d, 2", "  43.201 ,  -120.5 ", "45,1798, -106,7320",
              "nan, inf", "0x1p3, 1", "1e3, -2E-2", "+.5, 5.", "47.9 -109.0", "1.5, 2.5E"]
     assert _coords(spark, texts) == [

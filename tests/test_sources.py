@@ -9,6 +9,7 @@ from tarmac.sources import scan_csv, schema_profile, write_csv
 
 def test_csv_inference_and_quoting(spark, scratch):
     path = os.path.join(scratch, "t.csv")
+    # A made-up file with quoted separators, doubled quotes and empty fields.
     with open(path, "w") as out:
         out.write('a,b,c,d\n"1.5, 2.5",NA,007,\n"x ""q""",NA,12,\n')
     df = scan_csv(spark, path)
