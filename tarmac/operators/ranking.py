@@ -9,8 +9,8 @@ Three shapes, each planned to stay distributed:
   a third of all rows ships at most k rows per task.
 * ``global_row_number``: numbering every row of a table in one order. A
   window without ``partitionBy`` would move all rows into one task; instead
-  rows are range-partitioned on the order, numbered within each range, and
-  shifted by the sizes of the earlier ranges.
+  rows are range-partitioned on the order, numbered in place within each
+  range, and shifted by the sizes of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -58,6 +58,26 @@ def top_k_per_group(
     return ranked.where(F.col(name) <= k)
 
 
+def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, with the partition
+    number ``_range`` and the 0-based position inside it ``_local``.
+
+    The position is read from ``monotonically_increasing_id`` right after
+    the sort in the same task, whose low 33 bits count the partition's rows
+    in output order; with a total order a retried task numbers its rows the
+    same way.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id()
+    return (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+    )
+
+
 def global_row_number(
     df: DataFrame,
     order: Sequence[Column],
@@ -67,22 +87,17 @@ def global_row_number(
     """Number all rows 1..n in ``order`` without a single-task window.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbers to be deterministic. Only one count per range partition reaches
-    a small broadcast table.
+    numbers to be deterministic. Rows are shuffled once, into range
+    partitions; only one count per range partition reaches a small
+    broadcast table of offsets.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    local = Window.partitionBy("_range").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_range", "_offset", "_local")
     )
 
@@ -92,25 +107,35 @@ def row_number_within(
     partition: Sequence[str],
     order: Sequence[Column],
     name: str = "rank",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n in ``order`` within each ``partition`` group, with no
     limit on group size.
 
     A partitioned window sorts each group in one task, so a group holding a
     third of the table would hold a third of the work. Here rows are
-    numbered over the whole table in (group, order) order, which range
-    partitioning spreads evenly, and each group's first number is
-    subtracted. ``order`` must make the order total within a group.
+    range-partitioned on (group, order), which spreads a large group over
+    many partitions, and numbered in place. A small table holds, per
+    (partition, group), the group's rows in earlier partitions; it has at
+    most one row per partition plus one per group, so even a hot group adds
+    only one row per partition it spans. ``order`` must make the order total
+    within a group.
     """
     full = [F.col(c).asc_nulls_last() for c in partition] + list(order)
-    numbered = global_row_number(df, full, "_global")
-    starts = numbered.groupBy(*partition).agg(F.min("_global").alias("_start"))
-    starts = starts.select(*[F.col(c).alias(f"_g_{c}") for c in partition], "_start")
+    ranged = _ranged(df, full, partitions)
+    keys = ["_range", *partition]
+    pieces = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        *[F.col(c).alias(f"_g{c}") for c in keys],
+        "_first",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+    )
     cond = None
-    for c in partition:
-        eq = numbered[c].eqNullSafe(starts[f"_g_{c}"])
+    for c in keys:
+        eq = ranged[c].eqNullSafe(offsets[f"_g{c}"])
         cond = eq if cond is None else cond & eq
-    joined = numbered.join(starts, cond, "inner")
-    return joined.withColumn(name, F.col("_global") - F.col("_start") + 1).drop(
-        "_global", "_start", *[f"_g_{c}" for c in partition]
+    joined = ranged.join(offsets, cond, "inner")
+    return joined.withColumn(name, F.col("_local") - F.col("_first") + F.col("_before") + 1).drop(
+        "_range", "_local", "_first", "_before", *[f"_g{c}" for c in keys]
     )

@@ -167,3 +167,20 @@ def test_broadcast_bound_counts_rows_and_bytes(spark):
     assert fits_broadcast(df, max_rows=2, max_bytes=36)
     assert not fits_broadcast(df, max_rows=1)
     assert not fits_broadcast(df, max_rows=2, max_bytes=35)
+
+
+def test_numbering_does_not_depend_on_partition_count(spark):
+    # Made-up rows: one group holds most of them, some values repeat and
+    # one group key is null.
+    rows = [(i, "hot" if i % 5 else ("cold" if i % 2 else None), (i * 37) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    order = [F.col("v").desc(), F.col("id")]
+    expected = {
+        (r.id, r.rank)
+        for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+    }
+    for n in (1, 3, 17):
+        got = {(r.id, r.rank) for r in row_number_within(df, ["g"], order, partitions=n).collect()}
+        assert got == expected
+        numbered = global_row_number(df, [*order], partitions=n).collect()
+        assert sorted(r.position for r in numbered) == list(range(1, 401))
