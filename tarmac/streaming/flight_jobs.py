@@ -157,14 +157,15 @@ def monthly_counts(stream: DataFrame, lateness: str = "92 days") -> DataFrame:
     A row's event time is the first day of its month. The watermark trails
     the newest month seen by ``lateness``; a month is emitted once the
     watermark passes it, and rows for months behind the watermark are
-    dropped. Rows without a valid year and month have no event time and
-    are left out.
+    dropped. Rows without a valid year and month (or with a year outside
+    the calendar) have no event time and are left out.
     """
-    valid = stream.where(F.col("flight_year").isNotNull() & F.col("flight_month").between(1, 12))
-    month_start = F.make_timestamp(
+    month_start = F.try_make_timestamp(
         F.col("flight_year").cast("int"), F.col("flight_month").cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    timed = valid.withColumn("month_start", month_start).withWatermark("month_start", lateness)
+    valid = stream.where(F.col("flight_year").isNotNull() & F.col("flight_month").between(1, 12))
+    timed = valid.withColumn("month_start", month_start).where(F.col("month_start").isNotNull())
+    timed = timed.withWatermark("month_start", lateness)
     return timed.groupBy(DEST, "month_start", "flight_year", "flight_month").agg(
         F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("row_count")
     )
