@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -184,3 +187,26 @@ def test_numbering_does_not_depend_on_partition_count(spark):
         assert got == expected
         numbered = global_row_number(df, [*order], partitions=n).collect()
         assert sorted(r.position for r in numbered) == list(range(1, 401))
+
+
+def test_enrichment_above_the_broadcast_bound_gives_the_same_rows(spark):
+    from tarmac.operators import enrich_roles
+    from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, ROLES, airport_codes, flights
+    from tests.conftest import as_multiset, data_dir
+
+    folder = data_dir("odd")
+    f, a = flights(spark, folder), airport_codes(spark, folder)
+    small = enrich_roles(f, a, ROLES, "iata_code", ENRICH_DROP, ENRICH_RENAME)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = enrich_roles(f, a, ROLES, "iata_code", ENRICH_DROP, ENRICH_RENAME, max_broadcast_rows=0)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            large.explain()
+        assert "SortMergeJoin" in plan.getvalue()
+        got = as_multiset(large.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert large.columns == small.columns
+    assert got == as_multiset(small.collect())
