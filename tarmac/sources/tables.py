@@ -7,6 +7,7 @@ one extra pass over the file; production jobs should pass ``schema``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,18 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a data folder laid out as ``<name>.parquet``."""
-    return scan_parquet(spark, table_path(data_dir, name))
+    """Read table ``name`` of a data folder.
+
+    The table is ``<name>.parquet`` with its stored schema. A folder that
+    holds the table only as delimited text, ``<name>.csv`` with a header
+    row, is read with header names and inferred types instead.
+    """
+    try:
+        return scan_parquet(spark, table_path(data_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return scan_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv")
 
 
 def scan_csv(

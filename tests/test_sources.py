@@ -38,3 +38,23 @@ def test_csv_round_trip_of_quotes(spark, scratch):
     df = spark.createDataFrame([('say "hi", then go',), ('\\"',)], "t string")
     back = scan_csv(spark, write_csv(df, os.path.join(scratch, "q")))
     assert sorted(r.t for r in back.collect()) == sorted(['say "hi", then go', '\\"'])
+
+
+def test_a_table_given_as_csv_is_read_with_header_names(spark, scratch):
+    import shutil
+
+    from tarmac.plans.reports import top_destination_airports_report
+    from tarmac.sources import read_table
+    from tests.conftest import as_multiset, data_dir
+
+    source = data_dir("odd")
+    folder = os.path.join(scratch, "data")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(source, "flights.parquet"), folder)
+    airports = read_table(spark, source, "airport_codes")
+    write_csv(airports, os.path.join(folder, "airport_codes.csv"))
+    as_text = read_table(spark, folder, "airport_codes")
+    assert as_text.columns == airports.columns
+    assert dict(as_text.dtypes)["elevation_ft"] == "double"
+    expected = top_destination_airports_report(spark, source).collect()
+    assert as_multiset(top_destination_airports_report(spark, folder).collect()) == as_multiset(expected)
