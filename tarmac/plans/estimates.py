@@ -13,8 +13,10 @@ from tarmac.plans.tables import baby_names, flights
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY, ten
+# times tighter than the 1% the quantile job promises. One summary is kept
+# per group, and its size grows with the accuracy.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_routes_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +41,23 @@ def approx_distinct_names_per_state(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def group_quantiles(df: DataFrame, key: str, value: str, probabilities: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Exact count and approximate quantiles of non-null ``value`` per ``key``.
+
+    Columns: key, n, then one column per probability named p<percent>.
+    Each reported value occurs in its group, and its rank is within
+    n / QUANTILE_ACCURACY of the exact rank.
+    """
+    g = df.where(F.col(value).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, list(probabilities), QUANTILE_ACCURACY).alias("_q"),
+    )
+    return g.select(
+        key, "n", *[F.col("_q")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(probabilities)]
+    )
+
+
 def approx_passenger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of passengers per row for each
     destination code, with the exact number of values."""
-    f = flights(spark, data_dir).where(F.col("passengers").isNotNull())
-    g = f.groupBy("destination_airport_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("passengers", [0.5, 0.9], QUANTILE_ACCURACY).alias("q"),
-    )
-    return g.select("destination_airport_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    return group_quantiles(flights(spark, data_dir), "destination_airport_code", "passengers")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans.estimates import (
     approx_distinct_names_per_state,
@@ -58,3 +60,23 @@ def test_quantiles_within_rank_error(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_quantiles_of_a_hot_group_within_rank_error(spark):
+    from tarmac.plans.estimates import group_quantiles
+
+    # Made-up values: one key holds 300,000 of them, others a handful,
+    # and some values are null.
+    hot = spark.range(300_000).select(F.lit("hub").alias("k"), ((F.col("id") * 7919) % 100_003).alias("v"))
+    few = spark.createDataFrame([("a", 5), ("a", None), ("b", 1), ("b", 2), ("b", 3)], "k string, v long")
+    got = {r.k: r for r in group_quantiles(hot.unionByName(few), "k", "v").collect()}
+    ordered = sorted(((i * 7919) % 100_003) for i in range(300_000))
+    n = len(ordered)
+    assert got["hub"].n == n
+    for q, value in ((0.5, got["hub"].p50), (0.9, got["hub"].p90)):
+        lo, hi = bisect.bisect_left(ordered, value) + 1, bisect.bisect_right(ordered, value)
+        target = math.ceil(q * n)
+        assert lo <= hi
+        assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+    assert (got["a"].n, got["a"].p50, got["a"].p90) == (1, 5, 5)
+    assert (got["b"].n, got["b"].p50, got["b"].p90) == (3, 2, 3)
