@@ -51,9 +51,17 @@ def fits_broadcast(
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> bool:
-    """True when ``df`` is within both broadcast bounds."""
-    rows, size = measure(df)
-    return rows <= max_rows and size <= max_bytes
+    """True when ``df`` is within both broadcast bounds.
+
+    Rows are counted first, which reads no attribute columns (Parquet
+    answers from its footers when there is no filter); only a table within
+    the row bound has its bytes summed, so a large table is never read whole
+    just to be turned down.
+    """
+    if df.count() > max_rows:
+        return False
+    _, size = measure(df)
+    return size <= max_bytes
 
 
 def broadcast_if_small(
