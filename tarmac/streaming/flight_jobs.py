@@ -114,23 +114,28 @@ def stream_destination_totals(spark: SparkSession, data_dir: str, out_dir: str |
     return latest_snapshot(spark, f"{out}/snapshots")
 
 
-def stream_top_destinations_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain each year's ten busiest destination codes as rows arrive.
+def run_top_destinations(stream: DataFrame, airports: DataFrame, out_dir: str, k: int = 10, trigger: dict | None = None) -> None:
+    """Keep each year's ``k`` busiest destination codes of ``stream`` as
+    snapshots under ``out_dir``.
 
     The state holds one row per (year, code); each batch ranks that small
-    table and names the codes against the airport table.
+    table and names the codes against ``airports``.
     """
-    out = out_dir or output_folder(spark, "stream_top_destinations")
-    stream = _data_stream(spark, data_dir).where(F.col("flight_year").isNotNull())
-    grouped = stream.groupBy("flight_year", DEST).agg(
+    grouped = stream.where(F.col("flight_year").isNotNull()).groupBy("flight_year", DEST).agg(
         F.sum("passengers").alias("_total"), F.count(F.lit(1)).alias("_rows"), F.avg("flights").alias("_mean")
     )
-    airports = airport_codes(spark, data_dir)
 
     def report(batch: DataFrame) -> DataFrame:
-        return rank_and_name(batch, airports, DEST, partition=["flight_year"])
+        return rank_and_name(batch, airports, DEST, k=k, partition=["flight_year"])
+
+    run_totals(grouped, out_dir, trigger, transform=report)
 
-    run_totals(grouped, out, transform=report)
+
+def stream_top_destinations_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Maintain each year's ten busiest destination codes as rows arrive;
+    returns the latest ranking."""
+    out = out_dir or output_folder(spark, "stream_top_destinations")
+    run_top_destinations(_data_stream(spark, data_dir), airport_codes(spark, data_dir), out)
     return latest_snapshot(spark, f"{out}/snapshots")
 
 

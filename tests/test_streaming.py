@@ -91,3 +91,22 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
     # January closed at 10 before the late 100 arrived, which is dropped;
     # August is within the lateness limit of September and still counts.
     assert got == {(1, 10), (2, 5), (8, 3)}
+
+
+def test_yearly_top_destinations_resume_after_restart(spark, scratch):
+    from tarmac.plans.reports import top_destinations_each_year
+    from tarmac.streaming.flight_jobs import run_top_destinations
+
+    source = data_dir("odd")
+    f, a = flights(spark, source), airport_codes(spark, source)
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    os.makedirs(inbox)
+    # Late rows: the later years arrive first, the earlier ones after a restart.
+    _feed(spark, inbox, f.where(F.col("flight_year") >= 2000), 2)
+    run_top_destinations(flights_stream(spark, inbox, "batch-*.parquet", f.schema, 1), a, out)
+    _feed(spark, inbox, f.where((F.col("flight_year") < 2000) | F.col("flight_year").isNull()), 2, start=2)
+    run_top_destinations(flights_stream(spark, inbox, "batch-*.parquet", f.schema, 1), a, out)
+    got = latest_snapshot(spark, os.path.join(out, "snapshots"))
+    expected = top_destinations_each_year(spark, source)
+    assert got.columns == expected.columns
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
