@@ -58,3 +58,17 @@ def test_a_table_given_as_csv_is_read_with_header_names(spark, scratch):
     assert dict(as_text.dtypes)["elevation_ft"] == "double"
     expected = top_destination_airports_report(spark, source).collect()
     assert as_multiset(top_destination_airports_report(spark, folder).collect()) == as_multiset(expected)
+
+
+def test_command_line_runs_a_job_into_a_new_folder(spark, scratch, capsys):
+    from tarmac.__main__ import jobs, main
+    from tests.conftest import data_dir
+
+    assert "top_destination_airports_report" in jobs()
+    assert main(["--list"]) == 0
+    assert "enrich_flights_with_airports" in capsys.readouterr().out.split()
+    out = os.path.join(scratch, "report")
+    assert main(["top_destination_airports_report", data_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    # A code held by two airport rows gives two rows of the same rank.
+    assert sorted({r["rank"] for r in written.collect()}) == list(range(1, 11))
