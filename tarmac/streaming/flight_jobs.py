@@ -6,9 +6,12 @@ left off. Sinks are exactly-once:
 * Appended rows go to a Parquet file sink, whose commit log lists only the
   files of finished micro-batches.
 * Running totals are kept in Spark's state store and re-emitted whole each
-  micro-batch; ``foreachBatch`` writes them as the partition ``batch_id=N``
-  with dynamic overwrite, so a replayed batch rewrites its own partition
-  instead of adding a second copy. Readers take the newest partition.
+  micro-batch. ``foreachBatch`` writes batch N, tagged with N, into one of
+  a few rotating slots (``slot = N mod keep``) with dynamic overwrite. A
+  replayed batch rewrites its own slot instead of adding a second copy,
+  storage holds ``keep`` snapshots however long the stream runs, and while
+  one slot is being replaced the others still hold complete snapshots.
+  Readers take the snapshot with the highest batch number.
 
 By default a job drains what is available and stops (``availableNow``);
 pass another trigger to keep it running.
@@ -55,16 +58,21 @@ def _data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights_stream(spark, data_dir, file_glob=path.rsplit("/", 1)[1])
 
 
-def snapshot_writer(path: str):
-    """A ``foreachBatch`` function writing each batch as partition
-    ``batch_id=N`` of ``path``; replaying batch N rewrites the same partition."""
+def snapshot_writer(path: str, keep: int = 2):
+    """A ``foreachBatch`` function writing batch N, with a ``batch_id``
+    column, as partition ``slot=N % keep`` of ``path``; replaying batch N
+    rewrites the same slot. ``keep`` is at least 2, so a complete snapshot
+    is always readable."""
+    if keep < 2:
+        raise ValueError("keep must be at least 2")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumn("slot", F.lit(batch_id % keep).cast("int"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("slot")
             .parquet(path)
         )
 
@@ -75,7 +83,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_writer``."""
     snapshots = spark.read.parquet(path)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id", "slot")
 
 
 def run_totals(

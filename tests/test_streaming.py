@@ -110,3 +110,18 @@ def test_yearly_top_destinations_resume_after_restart(spark, scratch):
     expected = top_destinations_each_year(spark, source)
     assert got.columns == expected.columns
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_snapshots_rotate_through_a_fixed_number_of_slots(spark, scratch):
+    from tarmac.streaming.flight_jobs import snapshot_writer
+
+    path = os.path.join(scratch, "snapshots")
+    write = snapshot_writer(path, keep=2)
+    for batch_id in range(5):
+        write(spark.createDataFrame([(batch_id, "x")], "v int, k string"), batch_id)
+    # Replaying the newest batch rewrites its own slot.
+    write(spark.createDataFrame([(4, "x")], "v int, k string"), 4)
+    slots = sorted(name for name in os.listdir(path) if name.startswith("slot="))
+    assert slots == ["slot=0", "slot=1"]
+    assert [tuple(r) for r in latest_snapshot(spark, path).collect()] == [(4, "x")]
+    assert sorted(r.batch_id for r in spark.read.parquet(path).collect()) == [3, 4]
