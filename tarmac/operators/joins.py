@@ -176,7 +176,8 @@ def lookup_left(
     A report of at most ``max_rows`` rows (a top-k result) is computed once
     and its keys become an ``IN`` filter on the dimension, which reaches the
     Parquet scan; the input is not recomputed for the lookup. A larger input
-    cuts the dimension with a broadcast semi join on its distinct keys.
+    cuts the dimension with a semi join on its distinct keys, broadcast when
+    they are within the broadcast bounds.
     """
     taken = rows.limit(max_rows + 1).collect()
     if len(taken) <= max_rows:
@@ -185,7 +186,7 @@ def lookup_left(
         cut = dim.where(quoted(dim_key).isin(keys))
     else:
         distinct = rows.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        cut = dim.join(F.broadcast(distinct), dim[dim_key] == distinct["_k"], "left_semi")
+        cut = dim.join(broadcast_if_small(distinct), dim[dim_key] == distinct["_k"], "left_semi")
     cut = cut.select(quoted(dim_key).alias("_lookup_key"), *[quoted(c) for c in columns])
     return rows.join(cut, rows[key] == cut["_lookup_key"], "left").drop("_lookup_key")
 
