@@ -67,3 +67,12 @@ def test_coordinates_parsed_before_the_join_equal_parsed_after(spark):
     after = add_coordinates(enrich_flights(f, a))
     assert before.columns == after.columns
     assert as_multiset(before.collect()) == as_multiset(after.collect())
+
+
+def test_split_field_needs_the_exact_piece_count(spark):
+    from tarmac.functions import split_field
+
+    # Made-up pipe-separated texts, some with too few or too many pieces.
+    df = spark.createDataFrame([("a|b|c",), ("a|b",), ("a||c",), (None,)], "t string")
+    got = [r.m for r in df.select(split_field("t", 1, parts=3, sep="|").alias("m")).collect()]
+    assert got == ["b", None, "", None]

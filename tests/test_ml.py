@@ -196,3 +196,23 @@ def test_classifier_on_built_rows_with_odd_values(spark):
     assert m["training_rows"] == 6 and m["positive_rows"] == 3
     assert m["feature_width"] == 1 + 1 + 1
     assert m["area_under_roc"] == 1.0
+
+
+def test_index_all_except_assemble_and_training_frame(spark):
+    from tarmac.ml import assemble_features, index_all_except, training_frame
+
+    # Made-up rows with one repeated category per column.
+    df = spark.createDataFrame(
+        [("x", "p", 1.0, 0), ("y", "p", 2.0, 1), ("x", "q", 3.0, 1)], "c1 string, c2 string, n double, y int"
+    )
+    indexed = index_all_except(df, ["n", "y"])
+    assert indexed.columns == ["c1", "c2", "n", "y", "c1_index", "c2_index"]
+    ours = {(r.column_name, r.value): r.value_index for r in category_index(df, ["c1", "c2"]).collect()}
+    for r in indexed.collect():
+        assert r.c1_index == ours[("c1", r.c1)] and r.c2_index == ours[("c2", r.c2)]
+    encoded = one_hot(indexed, ["c1_index", "c2_index"])
+    assembled = assemble_features(encoded, ["c1_index_encoded", "c2_index_encoded", "n"])
+    frame = training_frame(assembled, "y")
+    assert frame.columns == ["label", "features"]
+    got = sorted((r.label, tuple(r.v)) for r in frame.select("label", vector_to_array("features").alias("v")).collect())
+    assert got == [(0.0, (1.0, 1.0, 1.0)), (1.0, (0.0, 1.0, 2.0)), (1.0, (1.0, 0.0, 3.0))]

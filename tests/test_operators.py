@@ -210,3 +210,20 @@ def test_enrichment_above_the_broadcast_bound_gives_the_same_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert large.columns == small.columns
     assert got == as_multiset(small.collect())
+
+
+def test_join_using_derive_and_sort(spark):
+    from tarmac.operators import derive_columns, join_left_using, sort_desc
+
+    left = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "k string, x int")
+    right = spark.createDataFrame([("A", 10), ("A", 11), (None, 12)], "k string, y int")
+    joined = join_left_using(left, right, "k")
+    assert joined.columns == ["k", "x", "y"]
+    assert sorted(joined.collect(), key=lambda r: (r.x, r.y or 0)) == [
+        ("A", 1, 10), ("A", 1, 11), ("B", 2, None), (None, 3, None),
+    ]
+    derived = derive_columns(left, {"x2": F.col("x") * 2, "k_low": F.lower("k")})
+    assert derived.columns == ["k", "x", "x2", "k_low"]
+    scores = spark.createDataFrame([("a", 2), ("b", None), ("c", 5), ("d", 2)], "k string, v int")
+    ordered = sort_desc(scores, "v", [F.col("k").desc()]).collect()
+    assert [r.k for r in ordered] == ["c", "d", "a", "b"]
