@@ -1,6 +1,6 @@
 """Feature preparation and binary classification with MLlib."""
 
-from tarmac.ml.classify import area_under_roc, fit_logistic, rank_auc, train_classifier
+from tarmac.ml.classify import area_under_roc, fit_classifier, fit_logistic, rank_auc, train_classifier
 from tarmac.ml.features import (
     assemble_features,
     category_index,
@@ -18,6 +18,7 @@ __all__ = [
     "category_index",
     "feature_pipeline",
     "feature_stages",
+    "fit_classifier",
     "fit_logistic",
     "index_all_except",
     "one_hot",

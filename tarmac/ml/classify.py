@@ -83,7 +83,7 @@ def _label_counts(frame: DataFrame) -> dict:
     return {"training_rows": row["rows"], "positive_rows": positives, "negative_rows": row["rows"] - positives}
 
 
-def train_classifier(
+def fit_classifier(
     df: DataFrame,
     categorical: Sequence[str],
     numeric: Sequence[str],
@@ -91,7 +91,7 @@ def train_classifier(
     **params,
 ) -> tuple[PipelineModel, dict]:
     """From a raw table to a fitted feature pipeline plus logistic regression
-    and its training metrics.
+    and its training metrics, as Python values.
 
     Returns the fitted pipeline (indexers, encoder, assembler, classifier)
     and a dict with positive_class, training_rows, positive_rows,
@@ -118,3 +118,28 @@ def train_classifier(
     finally:
         frame.unpersist()
     return PipelineModel(stages=[*features.stages, model]), metrics
+
+
+# Scalar training metrics in the order ``train_classifier`` reports them.
+METRICS_SCHEMA = (
+    "positive_class string, training_rows bigint, positive_rows bigint, negative_rows bigint, "
+    "feature_width int, area_under_roc double, nonzero_coefficients int, intercept double"
+)
+
+
+def train_classifier(
+    df: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    label: str,
+    **params,
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the feature pipeline and logistic regression on ``df``; return the
+    fitted pipeline and one row of training metrics (``METRICS_SCHEMA``).
+
+    ``params`` go to ``fit_logistic`` (max_iter, reg, elastic_net, ...).
+    """
+    model, m = fit_classifier(df, categorical, numeric, label, **params)
+    names = [field.split()[0] for field in METRICS_SCHEMA.split(", ")]
+    row = tuple(m[n] for n in names)
+    return model, df.sparkSession.createDataFrame([row], METRICS_SCHEMA)

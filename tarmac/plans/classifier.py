@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarmac.functions.scalars import normalized_sex
-from tarmac.ml.classify import rank_auc_grouped, train_classifier
+from tarmac.ml.classify import fit_classifier, rank_auc_grouped
 from tarmac.ml.features import category_index, feature_pipeline, feature_stages, training_frame
 from tarmac.plans.names import kept_flag
 from tarmac.plans.tables import baby_names
@@ -100,7 +100,7 @@ def declared_stage_training_frame(spark: SparkSession, data_dir: str) -> DataFra
 
 def _train(spark: SparkSession, data_dir: str) -> dict:
     kept = training_rows(baby_names(spark, data_dir))
-    _, metrics = train_classifier(kept, CATEGORICAL, NUMERIC, LABEL)
+    _, metrics = fit_classifier(kept, CATEGORICAL, NUMERIC, LABEL)
     return metrics
 
 

@@ -180,7 +180,7 @@ def test_training_auc_equals_pair_count(spark):
 
 
 def test_classifier_on_built_rows_with_odd_values(spark):
-    from tarmac.ml.classify import train_classifier
+    from tarmac.ml.classify import fit_classifier, train_classifier
 
     # Made-up rows: a null sex, a lower-case sex, a blank-padded sex and a
     # missing state, next to rows a model can separate by name.
@@ -192,10 +192,14 @@ def test_classifier_on_built_rows_with_odd_values(spark):
     b = spark.createDataFrame(rows, "state string, sex string, year int, name string, count int")
     kept = classifier.training_rows(b)
     assert kept.count() == 6
-    _, m = train_classifier(kept, ["name", "state"], ["year"], "sex", reg=0.0, max_iter=100)
+    _, m = fit_classifier(kept, ["name", "state"], ["year"], "sex", reg=0.0, max_iter=100)
     assert m["training_rows"] == 6 and m["positive_rows"] == 3
     assert m["feature_width"] == 1 + 1 + 1
     assert m["area_under_roc"] == 1.0
+    model, metrics = train_classifier(kept, ["name", "state"], ["year"], "sex", reg=0.0, max_iter=100)
+    row = metrics.first()
+    assert (row.positive_class, row.training_rows, row.feature_width, row.area_under_roc) == ("M", 6, 3, 1.0)
+    assert "probability" in model.transform(kept).columns
 
 
 def test_index_all_except_assemble_and_training_frame(spark):
