@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
+def schema_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """Describe every column of ``df``.
 
     Columns: table_name, position (1-based), column_name, data_type (Spark's
@@ -21,7 +21,7 @@ def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
     rows = F.array(
         *[
             F.struct(
-                F.lit(table_name).alias("table_name"),
+                F.lit(table_name).cast("string").alias("table_name"),
                 F.lit(i + 1).cast("int").alias("position"),
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
