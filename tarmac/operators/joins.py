@@ -182,7 +182,8 @@ def lookup_left(
     taken = rows.limit(max_rows + 1).collect()
     if len(taken) <= max_rows:
         keys = sorted({r[key] for r in taken if r[key] is not None})
-        rows = rows.sparkSession.createDataFrame(taken, rows.schema)
+        # One partition: the few rows need no shuffle to be sorted afterwards.
+        rows = rows.sparkSession.createDataFrame(taken, rows.schema).coalesce(1)
         cut = dim.where(quoted(dim_key).isin(keys))
     else:
         distinct = rows.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
