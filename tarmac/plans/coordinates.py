@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.scalars import haversine_miles, latitude, longitude, parse_double, split_pieces
+from tarmac.functions.scalars import haversine_miles, latitude, longitude, split_pieces
 from tarmac.operators.joins import broadcast_if_small, enrich_roles
 from tarmac.operators.layout import spread_small_input
 from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, ROLES, airport_codes, flights

@@ -6,7 +6,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.functions import daily_rate, haversine_miles, latitude, longitude, normalized_sex, parse_double, ratio
 
