@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Largest input, in rows, that is spread over all cores when it arrives in
+# too few partitions; a shuffle of this many rows is cheap.
+MAX_SPREAD_ROWS = 20_000_000
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input yields fewer partitions
+
+def spread_small_input(df: DataFrame, max_rows: int = MAX_SPREAD_ROWS) -> DataFrame:
+    """Spread a small input over every core when it yields fewer partitions
     than the session has cores.
 
     A file written as one row group is read by one task however many cores
-    there are, and heavy per-row work after it (joins, parsing, Python
-    functions, writes) then runs serially. Such an input is small, so the
-    round-robin shuffle that spreads it is cheap. An input already split into
-    at least as many partitions as cores, as any large table is, comes back
-    unchanged and never pays for an extra shuffle.
+    there are, and heavy per-row work after it (joins, parsing, writes) then
+    runs serially. Only an input proven small, at most ``max_rows`` rows, is
+    spread, since its round-robin shuffle is cheap. An input already split
+    into at least as many partitions as cores comes back unchanged without
+    being counted, and so does any larger input, however few its partitions.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    if df.count() > max_rows:
+        return df
     return df.repartition(cores)

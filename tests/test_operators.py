@@ -141,6 +141,7 @@ def test_spread_small_input_only_spreads_coarse_inputs(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(100))
     wide = spark.range(100).repartition(cores * 2)
     assert spread_small_input(wide) is wide
+    assert spread_small_input(one, max_rows=99) is one
 
 
 def test_lookup_left_small_and_large_paths_agree(spark):
