@@ -72,3 +72,14 @@ def test_command_line_runs_a_job_into_a_new_folder(spark, scratch, capsys):
     written = spark.read.parquet(out)
     # A code held by two airport rows gives two rows of the same rank.
     assert sorted({r["rank"] for r in written.collect()}) == list(range(1, 11))
+
+
+def test_output_folders_are_new_and_under_the_checkpoint_folder(spark):
+    from tarmac.sources import output_folder
+    from tarmac.sources.storage import checkpoint_root
+
+    root = checkpoint_root(spark)
+    assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    first, second = output_folder(spark, "job"), output_folder(spark, "job")
+    assert first != second
+    assert first.startswith(f"{root}/tarmac/job-") and second.startswith(f"{root}/tarmac/job-")
