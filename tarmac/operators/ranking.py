@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.sources.storage import checkpoint_root
+
 
 def sort_desc(df: DataFrame, column: str, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """Sort the whole table descending on ``column``, nulls last."""
@@ -60,22 +62,29 @@ def top_k_per_group(
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, with the partition
-    number ``_range`` and the 0-based position inside it ``_local``.
+    number ``_range`` and the 0-based position inside it ``_local``,
+    materialized with ``checkpoint``.
 
     The position is read from ``monotonically_increasing_id`` right after
     the sort in the same task, whose low 33 bits count the partition's rows
-    in output order; with a total order a retried task numbers its rows the
-    same way.
+    in output order. Range bounds come from sampling, so two evaluations of
+    the same plan (for instance the branch that counts partition sizes and
+    the branch that numbers rows) could draw different bounds. The
+    checkpoint writes the numbered rows once to the session's checkpoint
+    folder, so every later branch, and every retried task, reads the same
+    partitions and positions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id()
-    return (
+    numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_range", part)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
     )
+    return numbered.checkpoint(eager=True)
 
 
 def global_row_number(
@@ -88,8 +97,8 @@ def global_row_number(
 
     ``order`` must be a total order (end it with a unique key) for the
     numbers to be deterministic. Rows are shuffled once, into range
-    partitions; only one count per range partition reaches a small
-    broadcast table of offsets.
+    partitions, and written once by ``checkpoint``; only one count per
+    range partition reaches a small broadcast table of offsets.
     """
     ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -228,3 +228,20 @@ def test_join_using_derive_and_sort(spark):
     scores = spark.createDataFrame([("a", 2), ("b", None), ("c", 5), ("d", 2)], "k string, v int")
     ordered = sort_desc(scores, "v", [F.col("k").desc()]).collect()
     assert [r.k for r in ordered] == ["c", "d", "a", "b"]
+
+
+def test_numbering_is_exact_when_range_samples_could_differ(spark):
+    # Enough rows that each range sample sees only a fraction of them, and an
+    # extra column kept, so the counting and numbering branches differ.
+    n = 1_500_000
+    df = spark.range(n, numPartitions=8).select(
+        ((F.col("id") * 2654435761) % 1_000_003).alias("v"), "id", (F.col("id") % 7).alias("g")
+    )
+    out = global_row_number(df, [F.col("v"), F.col("id")], partitions=16)
+    r = out.agg(F.countDistinct("position").alias("d"), F.max("position").alias("m"), F.sum("g").alias("s")).first()
+    assert (r.d, r.m) == (n, n)
+    ranked = row_number_within(df, ["g"], [F.col("v"), F.col("id")], partitions=16)
+    per_group = ranked.groupBy("g").agg(
+        F.count(F.lit(1)).alias("c"), F.countDistinct("rank").alias("d"), F.max("rank").alias("m")
+    )
+    assert all(row.c == row.d == row.m for row in per_group.collect())
