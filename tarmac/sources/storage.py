@@ -21,15 +21,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     one gets a private temporary folder, since on a cluster every executor
     must see the same path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            # The folder was named in the session only; give it to
+            # DataFrame.checkpoint as well.
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = context.master
     if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
         return root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that write tables need a folder "
