@@ -60,3 +60,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark):
     births = b.groupBy("state", "year", "name").agg(F.sum("count").alias("births"))
     plan = plan_of(top_k_per_group(births, ["state", "year"], [F.col("births").desc(), F.col("name")], 5))
     assert "WindowGroupLimit" in plan
+
+
+def test_numbering_reads_its_checkpoint_without_another_shuffle(spark):
+    from tarmac.operators.ranking import global_row_number
+
+    df = spark.range(1000).select((F.col("id") % 37).alias("v"), "id")
+    plan = plan_of(global_row_number(df, [F.col("v"), F.col("id")]))
+    # The range shuffle ran once, inside the checkpoint; what remains reads
+    # the written rows and broadcasts one offset per range partition.
+    assert "Exchange rangepartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
