@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, ranges, row_slices
+from tarmac.llm.arrays import flat_bytes, ranges, row_slices, spare_name
 
 #: Labelled documents per language that the network learns from, at most.
 FIT_ROWS = 400
@@ -144,7 +144,7 @@ def fit(documents: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], Weig
     text, are ignored. The driver gets the first 64 KB of the chosen texts. With
     no row left there are no languages.
     """
-    known = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text <> ''")
+    known = documents.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL AND text <> ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= fit_rows)
     ids = F.broadcast(chosen.select(F.col("doc_id").alias("_doc")).distinct())
@@ -163,7 +163,8 @@ def document_languages(documents: DataFrame, languages: list[str], w: Weights) -
     a score of 0, as do all texts when there are no languages.
     """
     plain = documents.drop("lang_pred", "score")
-    plain = plain.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    letters = spare_name(plain, "_letters")
+    plain = plain.withColumn(letters, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     shape = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +186,10 @@ def document_languages(documents: DataFrame, languages: list[str], w: Weights) -
                     found = (position_probabilities(text, w) * inside[:, :, None]).sum(axis=0)
                     np.add.at(total, row[part], found)
             mean = total / np.maximum(sizes, 1)[:, None]
-            best, letters = mean.argmax(axis=1), batch.column("_letters").to_pylist()
-            sure = [bool(languages) and x for x in letters]
+            best, lettered = mean.argmax(axis=1), batch.column(letters).to_pylist()
+            sure = [bool(languages) and x for x in lettered]
             names = [languages[k] if x else "und" for k, x in zip(best, sure, strict=True)]
             score = np.where(sure, np.clip(mean.max(axis=1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(score)], shape.names)
 
-    return plain.mapInArrow(read, shape).drop("_letters")
+    return plain.mapInArrow(read, shape).drop(letters)

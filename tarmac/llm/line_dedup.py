@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, mixed, row_slices
+from tarmac.llm.arrays import flat_bytes, mixed, row_slices, spare_name
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
 
@@ -49,7 +49,11 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray, fewest: int = 2) -> tuple
     rolled = mixed(line * _ODD + np.append(np.uint64(0), line[:-1]))
     rolled[opens] = np.uint64(2**64 - 1)
     before, after = np.append(np.uint64(0), rolled[:-1]), np.append(rolled[1:], np.uint64(2**64 - 1))
-    begins = np.flatnonzero(opens | ((rolled < before) & (rolled < after)))
+    least = (rolled < before) & (rolled < after)
+    # No chunk of one line is left over at either end of a text.
+    least[1:] &= ~opens[:-1]
+    least &= ~np.append(opens[1:], True)
+    begins = np.flatnonzero(opens | least)
     lines = np.diff(np.append(begins, len(starts)))
     order = np.arange(len(starts)) - np.repeat(begins, lines)
     steps = np.ones(int(lines.max()), np.uint64)
@@ -110,11 +114,13 @@ def without_repeated_chunks(documents: DataFrame, fewest: int = 2) -> DataFrame:
     kept = first.select("first._doc", "first.at").distinct()
     gone = doubtful.join(kept, ["_doc", "at"], "left_anti")
     removed = gone.groupBy("_doc").agg(F.sort_array(F.collect_list(F.struct("at", "size", "lines"))).alias("_gone"))
+    doc, cuts = spare_name(documents, "_doc"), spare_name(documents, "_gone")
+    removed = removed.toDF(doc, cuts)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_gone").to_pylist()):
+            for i, spans in enumerate(batch.column(cuts).to_pylist()):
                 if spans:
                     whole, parts, at = texts[i].encode(), [], 0
                     for s in spans:
@@ -126,10 +132,10 @@ def without_repeated_chunks(documents: DataFrame, fewest: int = 2) -> DataFrame:
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    total = F.coalesce(F.aggregate("_gone", F.lit(0).cast("long"), lambda s, x: s + x["lines"]), F.lit(0).cast("long"))
+    total = F.coalesce(F.aggregate(cuts, F.lit(0).cast("long"), lambda s, x: s + x["lines"]), F.lit(0).cast("long"))
     plain = documents.drop("removed_lines", "removed_chunks")
-    joined = plain.join(broadcast_if_small(removed), plain["doc_id"] == removed["_doc"], "left").drop("_doc")
+    joined = plain.join(broadcast_if_small(removed), plain["doc_id"] == removed[doc], "left").drop(doc)
     joined = joined.withColumn("removed_lines", total).withColumn(
-        "removed_chunks", F.greatest(F.size(F.coalesce("_gone", F.array())), F.lit(0))
+        "removed_chunks", F.greatest(F.size(F.coalesce(cuts, F.array())), F.lit(0))
     )
-    return joined.mapInArrow(rest, joined.schema).drop("_gone")
+    return joined.mapInArrow(rest, joined.schema).drop(cuts)

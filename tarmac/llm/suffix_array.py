@@ -76,7 +76,7 @@ def _doubled(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes ordered by their first ``depth`` characters at least."""
     rank, width = text.astype(np.int64), 1
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         told = rank[order]
         new = np.append(0, np.cumsum(told[1:] != told[:-1]))
         if width >= depth or new[-1] == len(text) - 1:

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, unpacked
+from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, spare_name, unpacked
 from tarmac.llm.suffix_array import common_prefixes, suffix_array
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
@@ -333,16 +333,17 @@ def without_repeated_strings(documents: DataFrame, length: int = 50) -> DataFram
     not on what is left, and never cross documents. Rows that repeat a doc_id
     are treated alike.
     """
-    spans = repeated_ranges(documents, length).checkpoint()
+    own, listed = spare_name(documents, "_doc"), spare_name(documents, "_spans")
+    spans = repeated_ranges(documents, length).toDF(own, listed).checkpoint()
     plain = documents.drop("kept", "removed_bytes", "removed_spans")
-    joined = plain.join(broadcast_if_small(spans), plain["doc_id"] == spans["_doc"], "left").drop("_doc")
+    joined = plain.join(broadcast_if_small(spans), plain["doc_id"] == spans[own], "left").drop(own)
     shape = joined.withColumns({"kept": F.lit(b""), "removed_bytes": F.lit(0).cast("long"), "removed_spans": F.lit(0).cast("long")}).schema
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
             kept, removed, count = [], [], []
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.column(listed).to_pylist()):
                 whole, parts, at = data[offsets[i] : offsets[i + 1]].tobytes(), [], 0
                 for s in spans or []:
                     parts.append(whole[at : s["at"]])
@@ -353,4 +354,4 @@ def without_repeated_strings(documents: DataFrame, length: int = 50) -> DataFram
             columns = [*batch.columns, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(count, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, shape.names)
 
-    return joined.mapInArrow(rest, shape).drop("_spans")
+    return joined.mapInArrow(rest, shape).drop(listed)

@@ -155,7 +155,8 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Mo
     ).dropDuplicates(["_doc"])
     rows = max(1, known.count())
     share = F.pmod(F.xxhash64("_doc"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, fit_rows / rows))
-    sample = documents.where("text IS NOT NULL").join(F.broadcast(known.where(share)), F.col("doc_id") == F.col("_doc"))
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text")
+    sample = texts.join(F.broadcast(known.where(share)), F.col("doc_id") == F.col("_doc"))
     sample = sample.select("text", "toxic").persist()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
