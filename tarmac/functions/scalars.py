@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional point (or a
 # point followed by digits), optional exponent. Text such as 'nan', 'inf',
 # hex or a trailing letter does not match and parses to null.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Mean Earth radius in statute miles used for great-circle distances.
 EARTH_RADIUS_MILES = 3958.8
@@ -75,7 +75,8 @@ def haversine_miles(
     half_dlat = (p2 - p1) / 2
     half_dlon = (F.radians(_col(lon2)) - F.radians(_col(lon1))) / 2
     a = F.pow(F.sin(half_dlat), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(half_dlon), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(a))
+    # Rounding can lift the root a little above 1 for opposite points.
+    return F.lit(2 * radius) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
 def normalized_sex(sex: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -59,7 +60,8 @@ def rank_auc_grouped(groups: DataFrame, score: str, positives: str, negatives: s
 
     ``groups`` holds one row per group with its score and its positive and
     negative counts (for instance one per category of a saturated model).
-    Returns one row: area_under_roc, positive_rows, negative_rows. The
+    Returns one row: area_under_roc (null when one class is missing),
+    positive_rows, negative_rows. The
     input has one row per distinct score group, so it is small.
     """
     by_score = groups.groupBy(score).agg(F.sum(positives).alias("p"), F.sum(negatives).alias("n"))
@@ -68,9 +70,9 @@ def rank_auc_grouped(groups: DataFrame, score: str, positives: str, negatives: s
     )
     pairs = by_score.withColumn("below", below)
     return pairs.agg(
-        (
-            F.sum(F.col("p").cast("double") * (F.col("below").cast("double") + F.col("n").cast("double") / 2))
-            / (F.sum("p").cast("double") * F.sum("n").cast("double"))
+        F.try_divide(
+            F.sum(F.col("p").cast("double") * (F.col("below").cast("double") + F.col("n").cast("double") / 2)),
+            F.sum("p").cast("double") * F.sum("n").cast("double"),
         ).alias("area_under_roc"),
         F.sum("p").cast("bigint").alias("positive_rows"),
         F.sum("n").cast("bigint").alias("negative_rows"),
@@ -95,9 +97,8 @@ def fit_classifier(
 
     Returns the fitted pipeline (indexers, encoder, assembler, classifier)
     and a dict with positive_class, training_rows, positive_rows,
-    negative_rows, feature_width, area_under_roc, nonzero_coefficients,
-    intercept, the coefficient array and the layout of the feature vector
-    as (position, source column, category) triples.
+    negative_rows, feature_width, area_under_roc, nonzero_coefficients and
+    intercept. ``coefficient_table`` lists the coefficients.
     """
     stages = feature_stages(categorical, numeric, label)
     features = Pipeline(stages=stages).fit(df)
@@ -110,16 +111,29 @@ def fit_classifier(
             **_label_counts(frame),
             "feature_width": model.numFeatures,
             "area_under_roc": area_under_roc(model, frame),
-            "nonzero_coefficients": int(sum(1 for c in model.coefficients.toArray() if c != 0.0)),
+            "nonzero_coefficients": int(model.coefficients.numNonzeros()),
             "intercept": float(model.intercept),
-            "coefficients": model.coefficients.toArray().tolist(),
-            "layout": fitted_layout(features.stages[0], categorical, numeric),
         }
     finally:
         frame.unpersist()
     return PipelineModel(stages=[*features.stages, model]), metrics
 
 
+def coefficient_table(model: PipelineModel, categorical: Sequence[str], numeric: Sequence[str]) -> pa.Table:
+    """The coefficient of each position of the feature vector: position,
+    source_column, category, coefficient."""
+    layout = fitted_layout(model.stages[0], categorical, numeric)
+    position, column, category = zip(*layout, strict=True)
+    return pa.table(
+        {
+            "position": pa.array(position, pa.int32()),
+            "source_column": pa.array(column, pa.string()),
+            "category": pa.array(category, pa.string()),
+            "coefficient": pa.array(model.stages[-1].coefficients.toArray()[list(position)]),
+        }
+    )
+
+
 # Scalar training metrics in the order ``train_classifier`` reports them.
 METRICS_SCHEMA = (
     "positive_class string, training_rows bigint, positive_rows bigint, negative_rows bigint, "

@@ -17,10 +17,8 @@ from tarmac.operators.joins import (
     join_audit,
     join_left_on,
     join_left_using,
-    lookup_left,
     top_k_detail,
 )
-from tarmac.operators.layout import spread_small_input
 from tarmac.operators.quality import exact_dedup, first_failed_check, write_checked
 from tarmac.operators.ranking import (
     global_row_number,
@@ -47,12 +45,10 @@ __all__ = [
     "join_left_on",
     "join_left_using",
     "keep_columns",
-    "lookup_left",
     "rank_rows",
     "rename_columns",
     "select_columns",
     "sort_desc",
-    "spread_small_input",
     "top_k",
     "top_k_detail",
     "top_k_per_group",

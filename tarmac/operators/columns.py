@@ -34,14 +34,15 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once, keeping their positions.
 
     ``{a: b, b: c}`` on columns ``a, b`` gives ``b, c``. A result with two
-    columns of the same name is rejected.
+    columns of the same name, or of names that differ only in case, is
+    rejected.
     """
     new_names = [mapping.get(c, c) for c in df.columns]
     seen: set[str] = set()
     for name in new_names:
-        if name in seen:
+        if name.lower() in seen:
             raise ValueError(f"renaming would create two columns named {name!r}")
-        seen.add(name)
+        seen.add(name.lower())
     return df.toDF(*new_names)
 
 

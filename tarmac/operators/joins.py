@@ -14,17 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tarmac.operators.columns import quoted
+from tarmac.operators.columns import drop_columns, quoted
 
 # Largest dimension shipped whole to every executor, in rows and in bytes
 # (text lengths plus the fixed width of other columns).
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
-# Most report rows gathered to build a pushed-down dimension filter; larger
-# inputs are matched with a broadcast semi join instead.
-MAX_LOOKUP_ROWS = 10_000
-
 
 def _width(name: str, kind) -> Column:
     """Approximate bytes of one value: text and nested values by their
@@ -148,8 +144,7 @@ def enrich_roles(
     broadcast to every role's join, so the fact table is read once and
     never shuffled.
     """
-    gone = set(drop)
-    out = fact.select(*[quoted(c) for c in fact.columns if c not in gone])
+    out = drop_columns(fact, drop)
     sides = {
         fact_key: role_dimension(dim, dim_key, prefix, drop, rename) for fact_key, prefix in roles.items()
     }
@@ -163,35 +158,6 @@ def enrich_roles(
     return out
 
 
-def lookup_left(
-    rows: DataFrame,
-    dim: DataFrame,
-    key: str,
-    dim_key: str,
-    columns: Sequence[str],
-    max_rows: int = MAX_LOOKUP_ROWS,
-) -> DataFrame:
-    """Left-join a few report rows to a possibly large dimension.
-
-    A report of at most ``max_rows`` rows (a top-k result) is computed once
-    and its keys become an ``IN`` filter on the dimension, which reaches the
-    Parquet scan; the input is not recomputed for the lookup. A larger input
-    cuts the dimension with a semi join on its distinct keys, broadcast when
-    they are within the broadcast bounds.
-    """
-    taken = rows.limit(max_rows + 1).collect()
-    if len(taken) <= max_rows:
-        keys = sorted({r[key] for r in taken if r[key] is not None})
-        # One partition: the few rows need no shuffle to be sorted afterwards.
-        rows = rows.sparkSession.createDataFrame(taken, rows.schema).coalesce(1)
-        cut = dim.where(quoted(dim_key).isin(keys))
-    else:
-        distinct = rows.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        cut = dim.join(broadcast_if_small(distinct), dim[dim_key] == distinct["_k"], "left_semi")
-    cut = cut.select(quoted(dim_key).alias("_lookup_key"), *[quoted(c) for c in columns])
-    return rows.join(cut, rows[key] == cut["_lookup_key"], "left").drop("_lookup_key")
-
-
 def key_multiplicity(dim: DataFrame, dim_key: str) -> DataFrame:
     """Rows per non-null dimension key: one small row per key."""
     return (
@@ -219,6 +185,9 @@ def join_audit(
     )
     keyed = fact.select(per_role.alias("r")).select("r.role", "r._key")
     counts = keyed.groupBy("role", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    # A role of an empty fact still gets its row of zeros.
+    every = fact.sparkSession.createDataFrame([(role,) for role in roles.values()], "role string")
+    counts = counts.unionByName(every.select("role", F.lit(None).cast(counts.schema["_key"].dataType).alias("_key"), F.lit(0).cast("long").alias("_rows")))
     matches = broadcast_if_small(key_multiplicity(dim, dim_key))
     joined = counts.join(matches, "_key", "left")
     m = F.coalesce(F.col("_matches"), F.lit(0))
@@ -252,8 +221,3 @@ def top_k_detail(
     rest = [quoted(c) for c in df.columns if c != key]
     joined = df.join(F.broadcast(top), df[key].eqNullSafe(top["_top_key"]), "inner")
     return joined.select(quoted(key), *rest, F.col(total_name))
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    """Equality under which two nulls are equal."""
-    return a.eqNullSafe(b)

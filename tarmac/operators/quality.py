@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.columns import quoted
+from tarmac.sources.tables import write_table
 
 
 def first_failed_check(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -22,28 +23,17 @@ def first_failed_check(checks: Sequence[tuple[str, Column]]) -> Column:
     return reason
 
 
-def write_checked(df: DataFrame, checks: Sequence[tuple[str, Column]], path: str) -> DataFrame:
-    """Write clean and quarantined rows in one pass.
+def write_checked(df: DataFrame, checks: Sequence[tuple[str, Column]], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and quarantined rows as two tables, and return them.
 
-    Rows land in ``path/outcome=clean`` (without a reason) and
-    ``path/outcome=quarantine`` (with the first failed check as ``reason``),
-    two tables that each read back on their own. Returns the written data.
+    ``path/clean`` has the columns of ``df``; ``path/quarantine`` has the first
+    failed check as ``reason`` besides. An empty ``df`` gives two empty tables.
     """
-    tagged = df.withColumn("reason", first_failed_check(checks)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    )
-    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def quarantined(written: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Quarantined rows of a ``write_checked`` result with their reason."""
-    return written.where(F.col("outcome") == "quarantine").select(*[quoted(c) for c in columns], "reason")
-
-
-def clean(written: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of a ``write_checked`` result that passed every check."""
-    return written.where(F.col("outcome") == "clean").select(*[quoted(c) for c in columns])
+    reason = first_failed_check(checks)
+    write_table(df.where(reason.isNull()), f"{path}/clean")
+    write_table(df.withColumn("reason", reason).where(F.col("reason").isNotNull()), f"{path}/quarantine")
+    read = df.sparkSession.read
+    return read.parquet(f"{path}/clean"), read.parquet(f"{path}/quarantine")
 
 
 def exact_dedup(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
 
 
@@ -144,7 +145,7 @@ def row_number_within(
     for c in keys:
         eq = ranged[c].eqNullSafe(offsets[f"_g{c}"])
         cond = eq if cond is None else cond & eq
-    joined = ranged.join(offsets, cond, "inner")
+    joined = ranged.join(broadcast_if_small(offsets), cond, "inner")
     return joined.withColumn(name, F.col("_local") - F.col("_first") + F.col("_before") + 1).drop(
         "_range", "_local", "_first", "_before", *[f"_g{c}" for c in keys]
     )

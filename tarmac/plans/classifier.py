@@ -9,12 +9,14 @@ the sex index, so label 1 is the rarer sex.
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarmac.functions.scalars import normalized_sex
-from tarmac.ml.classify import fit_classifier, rank_auc_grouped
+from tarmac.ml.classify import coefficient_table, fit_classifier, rank_auc_grouped
 from tarmac.ml.features import category_index, feature_pipeline, feature_stages, training_frame
 from tarmac.plans.names import kept_flag
 from tarmac.plans.tables import baby_names
@@ -98,16 +100,14 @@ def declared_stage_training_frame(spark: SparkSession, data_dir: str) -> DataFra
     return training_frame(transformed, "label")
 
 
-def _train(spark: SparkSession, data_dir: str) -> dict:
-    kept = training_rows(baby_names(spark, data_dir))
-    _, metrics = fit_classifier(kept, CATEGORICAL, NUMERIC, LABEL)
-    return metrics
+def _train(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, dict]:
+    return fit_classifier(training_rows(baby_names(spark, data_dir)), CATEGORICAL, NUMERIC, LABEL)
 
 
 def train_sex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the standard model (ten iterations, penalty 0.3, 80% L1) and
     report its exact training AUC with the fitted intercept."""
-    m = _train(spark, data_dir)
+    _, m = _train(spark, data_dir)
     schema = (
         "positive_class string, training_rows bigint, feature_width int, area_under_roc double, "
         "nonzero_coefficients int, intercept double"
@@ -121,7 +121,7 @@ def train_sex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbinned training AUC of the standard model with the class sizes."""
-    m = _train(spark, data_dir)
+    _, m = _train(spark, data_dir)
     return spark.createDataFrame(
         [(m["area_under_roc"], m["positive_rows"], m["negative_rows"])],
         "area_under_roc double, positive_rows bigint, negative_rows bigint",
@@ -136,10 +136,10 @@ def fit_sex_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     same pipeline, so each coefficient sits beside the slot it was fitted
     for; the table has one row per model parameter.
     """
-    m = _train(spark, data_dir)
-    rows = [(position, column, category, m["coefficients"][position]) for position, column, category in m["layout"]]
-    rows.append((None, "intercept", None, m["intercept"]))
-    return spark.createDataFrame(rows, "position int, source_column string, category string, coefficient double")
+    model, m = _train(spark, data_dir)
+    table = coefficient_table(model, CATEGORICAL, NUMERIC)
+    last = pa.Table.from_pylist([{"source_column": "intercept", "coefficient": m["intercept"]}], table.schema)
+    return spark.createDataFrame(pa.concat_tables([table, last]))
 
 
 def name_initial_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import haversine_miles, latitude, longitude, split_pieces
+from tarmac.operators.columns import derive_columns, keep_columns
 from tarmac.operators.joins import broadcast_if_small, enrich_roles
-from tarmac.operators.layout import spread_small_input
+from tarmac.operators.quality import write_checked
 from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, ROLES, airport_codes, flights
 from tarmac.sources.storage import output_folder
 from tarmac.sources.tables import write_table
@@ -40,7 +41,7 @@ def add_coordinates(
         lat, lon = (first, second) if order == "lat_lon" else (second, first)
         new[f"{prefix}longitude"] = lon
         new[f"{prefix}latitude"] = lat
-    return df.withColumns(new)
+    return derive_columns(df, new)
 
 
 def parse_airport_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +53,18 @@ def parse_airport_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coordinate_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports whose coordinates do not give two numbers, with the reason:
-    'null' text, wrong number of 'pieces', or a piece that is no 'number'."""
+def coordinate_parse_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write airports with parsed coordinates and those without as two tables;
+    return the latter, with the reason: 'null' text, wrong number of 'pieces',
+    or a piece that is no 'number'."""
     a = airport_codes(spark, data_dir)
-    pieces = split_pieces("coordinates")
-    parsed = a.select(
-        "ident", "iata_code", "coordinates",
-        F.size(pieces).alias("_n"),
-        latitude("coordinates").alias("_lat"),
-        longitude("coordinates").alias("_lon"),
-    )
-    reason = (
-        F.when(F.col("coordinates").isNull(), "null")
-        .when(F.col("_n") != 2, "pieces")
-        .otherwise("number")
-    )
-    return parsed.where(F.col("_lat").isNull() | F.col("_lon").isNull()).select(
-        "ident", "iata_code", "coordinates", reason.alias("reason"),
-        F.when(F.col("coordinates").isNotNull(), F.col("_n")).cast("int").alias("pieces"),
-    )
+    pieces = F.size(split_pieces("coordinates"))
+    failed = latitude("coordinates").isNull() | longitude("coordinates").isNull()
+    checks = [("null", F.col("coordinates").isNull()), ("pieces", pieces != 2), ("number", failed)]
+    kept = keep_columns(a, ["ident", "iata_code", "coordinates"])
+    _, rejected = write_checked(kept, checks, out_dir or output_folder(spark, "coordinates_checked"))
+    count = F.when(F.col("coordinates").isNotNull(), pieces).cast("int")
+    return rejected.select("ident", "iata_code", "coordinates", "reason", count.alias("pieces"))
 
 
 def enrich_with_coordinates(fact: DataFrame, airports: DataFrame, order: str = "lat_lon") -> DataFrame:
@@ -87,7 +80,7 @@ def enrich_with_coordinates(fact: DataFrame, airports: DataFrame, order: str = "
         raise ValueError("order must be 'lat_lon' or 'lon_lat'")
     first, second = latitude("coordinates"), longitude("coordinates")
     lat, lon = (first, second) if order == "lat_lon" else (second, first)
-    located = airports.withColumns({"_latitude": lat, "_longitude": lon})
+    located = derive_columns(airports, {"_latitude": lat, "_longitude": lon})
     rename = {**ENRICH_RENAME, "_latitude": "airport_latitude", "_longitude": "airport_longitude"}
     enriched = enrich_roles(fact, located, ROLES, "iata_code", ENRICH_DROP, rename)
     numbers = [
@@ -99,7 +92,7 @@ def enrich_with_coordinates(fact: DataFrame, airports: DataFrame, order: str = "
 def add_airport_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched flights table with numeric coordinates for both
     roles (30 columns) and return it as written."""
-    fact = spread_small_input(flights(spark, data_dir))
+    fact = flights(spark, data_dir)
     path = out_dir or output_folder(spark, "flights_with_coordinates")
     write_table(enrich_with_coordinates(fact, airport_codes(spark, data_dir)), path)
     return spark.read.parquet(path)

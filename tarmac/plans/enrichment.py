@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import enrich, enrich_roles, join_audit, join_left_on
-from tarmac.operators.layout import spread_small_input
 from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, ROLES, airport_codes, flights
 from tarmac.sources.storage import output_folder
 from tarmac.sources.tables import write_table
@@ -48,7 +47,7 @@ def enrich_destination_role(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_flights_with_airports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched flights table and return it as written."""
     path = out_dir or output_folder(spark, "enriched_flights")
-    fact = spread_small_input(flights(spark, data_dir))
+    fact = flights(spark, data_dir)
     write_table(enrich_flights(fact, airport_codes(spark, data_dir)), path)
     return spark.read.parquet(path)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from tarmac.sources.storage import output_folder
 
 PARTITIONS = ["flight_year", "flight_month"]
 
+# The folder name that stands for a null partition value.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 def load_months(
     fact: DataFrame,
@@ -38,7 +42,10 @@ def load_months(
     ``table``. ``None`` loads every month; a pair holding ``None`` selects
     rows with a null year or month. Returns the enriched column order, or
     None when no month was given."""
+    stale = _loaded_months(fact.sparkSession, table)
     if months is not None:
+        months = list(months)
+        stale &= set(months)
         picked = None
         for year, month in months:
             cond = F.col("flight_year").eqNullSafe(F.lit(year)) & F.col("flight_month").eqNullSafe(F.lit(month))
@@ -46,6 +53,8 @@ def load_months(
         if picked is None:
             return None
         fact = fact.where(picked)
+    if stale:
+        stale -= {tuple(r) for r in fact.select(*PARTITIONS).distinct().collect()}
     enriched = enrich_flights(fact.hint("rebalance", *PARTITIONS), airports)
     (
         enriched.write.mode("overwrite")
@@ -53,9 +62,25 @@ def load_months(
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
+    # Dynamic overwrite leaves partitions alone that get no rows, so a month
+    # that has become empty is overwritten by itself.
+    for year, month in stale:
+        folder = "/".join(f"{name}={_NULL if v is None else v}" for name, v in zip(PARTITIONS, (year, month), strict=True))
+        enriched.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{table}/{folder}")
     return enriched.columns
 
 
+def _loaded_months(spark: SparkSession, table: str) -> set[tuple[int | None, int | None]]:
+    """The months that ``table`` holds rows of; none if it doesn't exist yet."""
+    try:
+        loaded = spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return set()
+    return {tuple(r) for r in loaded.select(*[F.col(c).cast("long") for c in PARTITIONS]).distinct().collect()}
+
+
 def read_loaded(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The loaded table with its columns in enriched order and the
     partition columns as bigint."""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import normalized_sex
 from tarmac.functions.udfs import apply_udf
-from tarmac.operators.layout import spread_small_input
-from tarmac.operators.quality import exact_dedup, quarantined, write_checked
+from tarmac.operators.quality import exact_dedup, write_checked
 from tarmac.plans.tables import AIRPORT_CODES, BABY_NAMES, FLIGHTS, airport_codes, baby_names, flights
 from tarmac.sources.profile import schema_profiles
 from tarmac.sources.storage import output_folder
@@ -49,18 +48,18 @@ def baby_name_checks() -> list:
 
 def flights_validation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean flights rows and quarantined ones (with the first failed
-    check) in one pass; return the quarantined rows."""
-    f = spread_small_input(flights(spark, data_dir))
-    written = write_checked(f, flight_checks(), out_dir or output_folder(spark, "flights_checked"))
-    return quarantined(written, f.columns)
+    check) as two tables; return the quarantined rows."""
+    f = flights(spark, data_dir)
+    _, quarantine = write_checked(f, flight_checks(), out_dir or output_folder(spark, "flights_checked"))
+    return quarantine
 
 
 def baby_names_validation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write usable baby_names rows and quarantined ones with their reason;
     return the quarantined rows."""
     b = baby_names(spark, data_dir)
-    written = write_checked(b, baby_name_checks(), out_dir or output_folder(spark, "baby_names_checked"))
-    return quarantined(written, b.columns)
+    _, quarantine = write_checked(b, baby_name_checks(), out_dir or output_folder(spark, "baby_names_checked"))
+    return quarantine
 
 
 def flights_exact_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

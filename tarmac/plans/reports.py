@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import daily_rate, ratio
-from tarmac.operators.columns import rename_columns, select_columns
-from tarmac.operators.joins import lookup_left
+from tarmac.operators.columns import quoted, rename_columns, select_columns
+from tarmac.operators.joins import broadcast_if_small, enrich_roles
 from tarmac.operators.ranking import rank_rows, top_k, top_k_per_group
-from tarmac.plans.enrichment import enrich_flights
-from tarmac.plans.tables import REPORT_YEAR, airport_codes, flights
+from tarmac.plans.tables import ENRICH_DROP, ENRICH_RENAME, REPORT_YEAR, ROLES, airport_codes, flights
 
 
 def top_k_report(
@@ -73,7 +72,8 @@ def rank_and_name(
         ranked = top_k_per_group(grouped, partition, order, k)
     else:
         ranked = rank_rows(top_k(grouped, order, k), order)
-    named = lookup_left(ranked, dim, key, dim_key, [name])
+    names = dim.where(quoted(dim_key).isNotNull()).select(quoted(dim_key).alias("_name_key"), quoted(name))
+    named = ranked.join(broadcast_if_small(names), ranked[key] == names["_name_key"], "left")
     return named.select(
         *partition,
         "rank",
@@ -135,8 +135,19 @@ def top_destinations_after_enrichment(spark: SparkSession, data_dir: str, year:
     over the joined rows does: a code held by two airport rows counts its
     flights twice."""
     airports = airport_codes(spark, data_dir)
-    enriched = enrich_flights(flights(spark, data_dir), airports)
-    return top_k_report(enriched, airports, "destination_airport_code", where=F.col("flight_year") == year)
+    routes = flights(spark, data_dir).where(F.col("flight_year") == year).groupBy(*ROLES).agg(
+        F.sum("passengers").alias("_total"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("flights").alias("_sum"),
+        F.count("flights").alias("_known"),
+    )
+    enriched = enrich_roles(routes, airports, ROLES, "iata_code", ENRICH_DROP, ENRICH_RENAME)
+    grouped = enriched.groupBy("destination_airport_code").agg(
+        F.sum("_total").alias("_total"),
+        F.sum("_rows").alias("_rows"),
+        ratio(F.sum("_sum"), F.sum("_known")).alias("_mean"),
+    )
+    return rank_and_name(grouped, airports, "destination_airport_code")
 
 
 def top_destination_detail_rows(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, k: int = 10) -> DataFrame:
@@ -193,31 +204,44 @@ def top_destination_cities_report(spark: SparkSession, data_dir: str, year: int
     ).orderBy("rank")
 
 
+def _enriched_routes(fact: DataFrame, airports: DataFrame) -> DataFrame:
+    """Passengers and rows per route and year, with airport details.
+
+    The fact table is grouped before it meets the airports, so what is joined
+    has a row per route and year. A code that several airports hold multiplies
+    these rows just as it multiplies flights.
+    """
+    routes = fact.groupBy(*ROLES, "flight_year").agg(
+        F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("row_count")
+    )
+    return enrich_roles(routes, airports, ROLES, "iata_code", ENRICH_DROP, ENRICH_RENAME)
+
+
 def destination_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbound passengers and rows per destination region and year, over the
-    enriched table."""
-    enriched = enrich_flights(flights(spark, data_dir), airport_codes(spark, data_dir))
+    """Inbound passengers and rows per destination region and year, as over
+    the enriched table."""
+    enriched = _enriched_routes(flights(spark, data_dir), airport_codes(spark, data_dir))
     return enriched.groupBy("destination_airport_region", "flight_year").agg(
-        F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("row_count")
+        F.sum("passengers").alias("passengers"), F.sum("row_count").alias("row_count")
     )
 
 
 def airport_type_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound passengers, rows and distinct airports by destination airport
-    type over all years, over the enriched table."""
-    enriched = enrich_flights(flights(spark, data_dir), airport_codes(spark, data_dir))
+    type over all years, as over the enriched table."""
+    enriched = _enriched_routes(flights(spark, data_dir), airport_codes(spark, data_dir))
     return enriched.groupBy("destination_airport_type").agg(
         F.sum("passengers").alias("passengers"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.sum("row_count").alias("row_count"),
         F.countDistinct("destination_airport_code").alias("airports"),
     )
 
 
 def region_top_airports(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, k: int = 3) -> DataFrame:
     """The ``k`` busiest destination airports of each region in ``year``."""
-    enriched = enrich_flights(flights(spark, data_dir), airport_codes(spark, data_dir))
+    fact = flights(spark, data_dir).where(F.col("flight_year") == year)
     per_airport = (
-        enriched.where((F.col("flight_year") == year) & F.col("destination_airport_region").isNotNull())
+        _enriched_routes(fact, airport_codes(spark, data_dir)).where(F.col("destination_airport_region").isNotNull())
         .groupBy("destination_airport_region", "destination_airport_code")
         .agg(F.sum("passengers").alias("passengers"))
     )

@@ -44,6 +44,7 @@ def scan_csv(
     header: bool = True,
     schema: StructType | str | None = None,
     escape: str = '"',
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text.
 
@@ -52,9 +53,12 @@ def scan_csv(
     fields keep embedded separators and surrounding blanks. A quote inside
     a quoted field is written twice, as in standard CSV, unless ``escape``
     names another character.
+
+    With ``multi_line`` a quoted field may hold line breaks. A file is then read
+    by one task, so leave it off for large files without such fields.
     """
     reader = (
-        spark.read.option("sep", sep).option("header", header).option("multiLine", False).option("escape", escape)
+        spark.read.option("sep", sep).option("header", header).option("multiLine", multi_line).option("escape", escape)
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -66,14 +70,15 @@ def scan_csv(
 def write_csv(df: DataFrame, path: str, sep: str = ",", escape: str = '"') -> str:
     """Write ``df`` as delimited text with a header.
 
-    Nulls and empty strings are both written as empty fields, and blanks at
-    either end of a value are kept (the writer would otherwise trim them).
+    Every field is quoted, so blanks at either end and line breaks survive.
+    Nulls and empty strings are both written as empty fields.
     """
     (
         df.write.mode("errorifexists")
         .option("sep", sep)
         .option("escape", escape)
         .option("header", True)
+        .option("quoteAll", True)
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -52,10 +52,18 @@ def flights_stream(
     return reader.parquet(folder)
 
 
-def _data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights table of a data folder read as a stream."""
+def _data_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The flights table of a data folder read as a stream, be it one file or
+    a folder of files.
+
+    Spark takes no single file as a stream's path, but it takes a pattern; one
+    letter in brackets makes the table's own path one.
+    """
     path = table_path(data_dir, FLIGHTS)
-    return flights_stream(spark, data_dir, file_glob=path.rsplit("/", 1)[1])
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def snapshot_writer(path: str, keep: int = 2):
@@ -185,12 +193,19 @@ def monthly_counts(stream: DataFrame, lateness: str = "92 days") -> DataFrame:
 
 
 def stream_monthly_watermark_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "92 days"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lateness: str = "92 days",
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Stream monthly passenger totals per destination into a folder,
-    closing each month after ``lateness`` and dropping rows later than that."""
+    closing each month after ``lateness`` and dropping rows later than that.
+
+    Lateness is judged between batches, so by default each file of the table
+    is a batch of its own."""
     out = out_dir or output_folder(spark, "stream_monthly_counts")
-    counts = monthly_counts(_data_stream(spark, data_dir), lateness)
+    counts = monthly_counts(_data_stream(spark, data_dir, max_files_per_trigger), lateness)
     query = (
         counts.writeStream.outputMode("append")
         .format("parquet")

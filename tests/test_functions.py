@@ -7,6 +7,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarmac.functions import scalars
 from tarmac.functions import daily_rate, haversine_miles, latitude, longitude, normalized_sex, parse_double, ratio
 
 
@@ -75,3 +76,15 @@ def test_split_field_needs_the_exact_piece_count(spark):
     df = spark.createDataFrame([("a|b|c",), ("a|b",), ("a||c",), (None,)], "t string")
     got = [r.m for r in df.select(split_field("t", 1, parts=3, sep="|").alias("m")).collect()]
     assert got == ["b", None, "", None]
+
+
+def test_number_followed_by_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("1.5\n",), ("\n1.5",), (" 1.5 ",)], "t string")
+    assert [r[0] for r in df.select(scalars.parse_double("t")).collect()] == [None, None, 1.5]
+
+
+def test_distance_of_opposite_points_is_half_the_circumference(spark):
+    points = [(float(a), float(b), float(-a), float(b - 180)) for a in range(-80, 81, 7) for b in range(0, 180, 7)]
+    df = spark.createDataFrame(points, "a double, b double, c double, d double")
+    for (miles,) in df.select(scalars.haversine_miles("a", "b", "c", "d")).collect():
+        assert abs(miles - 3.141592653589793 * scalars.EARTH_RADIUS_MILES) < 1e-3

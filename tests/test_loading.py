@@ -42,3 +42,17 @@ def test_late_rows_reopen_their_month(spark, scratch):
     load_months(f, a, table, months)
     expected = enrich_flights(f, a)
     assert as_multiset(read_loaded(spark, table, expected.columns).collect()) == as_multiset(expected.collect())
+
+
+def test_a_month_that_became_empty_loses_its_rows(spark, scratch):
+    folder, table = data_dir("sf0.001"), f"{scratch}/table"
+    fact, airports = flights(spark, folder), airport_codes(spark, folder)
+    load_months(fact, airports, table)
+    year, month = fact.select("flight_year", "flight_month").first()
+    gone = (F.col("flight_year") == year) & (F.col("flight_month") == month)
+    rest = fact.where(~gone)
+    load_months(rest, airports, table, [(year, month)])
+    loaded = spark.read.parquet(table)
+    assert loaded.where(gone).count() == 0
+    load_months(rest.where(F.col("flight_year") != year), airports, table)
+    assert spark.read.parquet(table).where(F.col("flight_year") == year).count() == 0

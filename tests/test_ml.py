@@ -220,3 +220,10 @@ def test_index_all_except_assemble_and_training_frame(spark):
     assert frame.columns == ["label", "features"]
     got = sorted((r.label, tuple(r.v)) for r in frame.select("label", vector_to_array("features").alias("v")).collect())
     assert got == [(0.0, (1.0, 1.0, 1.0)), (1.0, (0.0, 1.0, 2.0)), (1.0, (1.0, 0.0, 3.0))]
+
+
+def test_auc_of_one_class_is_null(spark):
+    from tarmac.ml.classify import rank_auc_grouped
+
+    groups = spark.createDataFrame([(0.5, 3, 0), (0.7, 2, 0)], "s double, p long, n long")
+    assert tuple(rank_auc_grouped(groups, "s", "p", "n").first()) == (None, 5, 0)

@@ -131,36 +131,6 @@ def test_first_failed_check_order(spark):
     assert [r[0] for r in df.select(first_failed_check(checks)).collect()] == ["missing_a", "negative_b", None]
 
 
-def test_spread_small_input_only_spreads_coarse_inputs(spark):
-    from tarmac.operators import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    spread = spread_small_input(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_small_input(wide) is wide
-    assert spread_small_input(one, max_rows=99) is one
-
-
-def test_lookup_left_small_and_large_paths_agree(spark):
-    from tarmac.operators.joins import lookup_left
-
-    rows = spark.createDataFrame([("A", 1), ("B", 2), (None, 3), ("Z", 4)], "k string, v int")
-    # Two dimension rows share code B; Z has none.
-    dim = spark.createDataFrame([("A", "a"), ("B", "b1"), ("B", "b2"), ("C", "c"), (None, "n")], "code string, name string")
-    small = lookup_left(rows, dim, "k", "code", ["name"]).collect()
-    large = lookup_left(rows, dim, "k", "code", ["name"], max_rows=1).collect()
-    expected = [("A", 1, "a"), ("B", 2, "b1"), ("B", 2, "b2"), ("Z", 4, None), (None, 3, None)]
-
-    def key(r):
-        return (r[0] is None, r[0] or "", r[2] or "")
-
-    assert sorted(map(tuple, small), key=key) == expected
-    assert sorted(map(tuple, large), key=key) == expected
-
-
 def test_broadcast_bound_counts_rows_and_bytes(spark):
     from tarmac.operators.joins import fits_broadcast, measure
 
@@ -245,3 +215,43 @@ def test_numbering_is_exact_when_range_samples_could_differ(spark):
         F.count(F.lit(1)).alias("c"), F.countDistinct("rank").alias("d"), F.max("rank").alias("m")
     )
     assert all(row.c == row.d == row.m for row in per_group.collect())
+
+
+def test_renaming_rejects_names_that_differ_only_in_case(spark):
+    from tarmac.operators import rename_columns
+
+    with pytest.raises(ValueError):
+        rename_columns(spark.createDataFrame([(1, 2)], "a int, b int"), {"a": "B"})
+
+
+def test_join_audit_of_an_empty_fact_has_every_role(spark):
+    from tarmac.operators.joins import join_audit
+
+    fact = spark.createDataFrame([], "o string, d string")
+    dim = spark.createDataFrame([("A",)], "code string")
+    rows = join_audit(fact, dim, {"o": "origin", "d": "destination"}, "code").collect()
+    assert sorted(tuple(r) for r in rows) == [("destination", 0, 0, 0, 0, 0), ("origin", 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("values", [[(1,), (-1,), (None,)], []])
+def test_checked_rows_are_two_tables(spark, scratch, values):
+    from tarmac.operators.quality import write_checked
+
+    df = spark.createDataFrame(values, "a int")
+    clean, quarantine = write_checked(df, [("missing", F.col("a").isNull()), ("negative", F.col("a") < 0)], f"{scratch}/out")
+    assert clean.columns == ["a"] and quarantine.columns == ["a", "reason"]
+    assert sorted(map(tuple, quarantine.collect()), key=str) == ([(-1, "negative"), (None, "missing")] if values else [])
+    assert clean.count() + quarantine.count() == len(values)
+
+
+def test_numbering_within_groups_does_not_shuffle_the_rows_again(spark):
+    from tarmac.operators.ranking import row_number_within
+    from tests.test_plans import plan_of
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        df = spark.range(5000).select((F.col("id") % 7).alias("g"), "id")
+        assert "SortMergeJoin" not in plan_of(row_number_within(df, ["g"], [F.col("id")]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,12 +33,15 @@ def test_top_k_is_a_distributed_take_ordered(spark):
     assert "ReadSchema: struct<destination_airport_code:string,passengers:bigint,flight_year:bigint>" in plan
 
 
-def test_report_names_come_from_a_pushed_down_key_filter(spark):
-    plan = plan_of(reports.top_destination_airports_report(spark, data_dir("sf0.001")))
-    # The fact table was aggregated once, before this plan; only the
-    # airport table is read here, cut to the report's codes at the scan.
-    assert "flights.parquet" not in plan
-    assert "PushedFilters: [In(iata_code" in plan
+def test_building_a_report_runs_nothing_on_flights_and_scans_it_once(spark):
+    folder = data_dir("sf0.001")
+    # Reading a single row of this fact table fails.
+    broken = flights(spark, folder).withColumn("passengers", F.raise_error(F.lit("read")).cast("long"))
+    reports.top_k_report(broken, airport_codes(spark, folder), "destination_airport_code")
+    df = reports.top_destination_airports_report(spark, folder)
+    plan = plan_of(df)
+    assert len(re.findall(r"Location: .*flights\.parquet", plan)) == 1
+    assert "BroadcastHashJoin LeftOuter" in plan
 
 
 def test_enrichment_broadcasts_and_never_shuffles_the_fact(spark):

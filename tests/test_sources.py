@@ -83,3 +83,12 @@ def test_output_folders_are_new_and_under_the_checkpoint_folder(spark):
     first, second = output_folder(spark, "job"), output_folder(spark, "job")
     assert first != second
     assert first.startswith(f"{root}/tarmac/job-") and second.startswith(f"{root}/tarmac/job-")
+
+
+def test_csv_keeps_line_breaks_and_outer_blanks(spark, scratch):
+    from tarmac.sources.tables import scan_csv, write_csv
+
+    # Made-up values that are hard to write as delimited text.
+    rows = [(" a ", 1), ("two\nlines", 2), ('quote " and, comma', 3), (None, 4)]
+    path = write_csv(spark.createDataFrame(rows, "t string, n int"), f"{scratch}/csv")
+    assert sorted(map(tuple, scan_csv(spark, path, multi_line=True).collect()), key=lambda r: r[1]) == rows

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans.enrichment import enrich_flights
 from tarmac.plans.tables import airport_codes, flights
-from tarmac.streaming import flights_stream
+from tarmac.streaming import flight_jobs, flights_stream
 from tarmac.streaming.flight_jobs import destination_totals, latest_snapshot, monthly_counts, run_totals
 from tests.conftest import as_multiset, data_dir
 
@@ -125,3 +126,30 @@ def test_snapshots_rotate_through_a_fixed_number_of_slots(spark, scratch):
     assert slots == ["slot=0", "slot=1"]
     assert [tuple(r) for r in latest_snapshot(spark, path).collect()] == [(4, "x")]
     assert sorted(r.batch_id for r in spark.read.parquet(path).collect()) == [3, 4]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_jobs_read_a_table_of_one_or_many_files(spark, scratch, files):
+    import shutil
+
+    source = data_dir("sf0.001")
+    for table in ("flights", "airport_codes"):
+        shutil.copy(f"{source}/{table}.parquet", f"{scratch}/{table}.parquet")
+    folder = scratch
+    if files > 1:
+        folder = f"{scratch}/many"
+        spark.read.parquet(f"{source}/flights.parquet").repartition(files).write.parquet(f"{folder}/flights.parquet")
+        shutil.copy(f"{source}/airport_codes.parquet", f"{folder}/airport_codes.parquet")
+    rows = spark.read.parquet(f"{source}/flights.parquet")
+    totals = flight_jobs.stream_destination_totals(spark, folder, f"{scratch}/totals")
+    assert totals.agg(F.sum("row_count")).first()[0] == rows.count()
+    if files > 1:
+        # A restart goes on with the files that are new.
+        rows.limit(5).write.mode("append").parquet(f"{folder}/flights.parquet")
+        totals = flight_jobs.stream_destination_totals(spark, folder, f"{scratch}/totals")
+        assert totals.agg(F.sum("row_count")).first()[0] == rows.count() + 5
+    assert flight_jobs.stream_enrich_to_folder(spark, folder, f"{scratch}/rich").count() >= rows.count()
+    years = rows.where("flight_year IS NOT NULL").select("flight_year").distinct().count()
+    top = flight_jobs.stream_top_destinations_by_year(spark, folder, f"{scratch}/top")
+    assert top.select("flight_year").distinct().count() == years
+    assert flight_jobs.stream_monthly_watermark_counts(spark, folder, f"{scratch}/monthly").columns[0] == "destination_airport_code"
