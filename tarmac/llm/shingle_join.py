@@ -241,12 +241,17 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
             first[1:] = key[1:] != key[:-1]
             least = doc[first][np.cumsum(first) - 1]
             pairs = np.unique(np.stack([doc, least], axis=1)[doc != least], axis=0)
-            key = np.concatenate([key[first], np.zeros(len(pairs), np.uint64)])
-            near = np.concatenate([doc[first], pairs[:, 1]])
-            doc = np.concatenate([doc[first], pairs[:, 0]])
-            at = np.where(doc == near, key, mixed(doc.astype(np.uint64)))
+            # In the order of documents, and with half of each key, they take
+            # a third of the room. Keys that are equal by chance cost a comparison.
+            key, doc = key[first], doc[first]
+            order = np.argsort(doc, kind="stable")
+            key, doc = key[order], doc[order]
+            at = np.concatenate([key, mixed(pairs[:, 0].astype(np.uint64))])
             bucket = (((at >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-            out = packed(bucket, {"keys": key, "docs": doc, "near": near})
+            none = np.zeros(len(pairs), np.uint32)
+            near = np.concatenate([doc, pairs[:, 1]]) - np.concatenate([doc, pairs[:, 0]])
+            columns = {"keys": np.concatenate([key.astype(np.uint32), none]), "docs": np.concatenate([doc, pairs[:, 0]])}
+            out = packed(bucket, columns | {"near": near})
             rows = [pa.nulls(out.num_rows, pa.int64())] * 4 + out.columns
             yield pa.RecordBatch.from_arrays(rows, names)
 
@@ -255,8 +260,8 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
     sets = read.where("bucket IS NULL").select("doc_id", "n_shingles", "left", "right")
 
     def met(group: pa.Table) -> pa.Table:
-        key, doc, near = (unpacked(group[n], k) for n, k in (("keys", np.uint64), ("docs", np.int64), ("near", np.int64)))
-        alone = doc == near
+        key, doc, near = (unpacked(group[n], k) for n, k in (("keys", np.uint32), ("docs", np.int64), ("near", np.int64)))
+        alone, near = near == 0, near + doc
         key, own = key[alone], doc[alone]
         order = np.lexsort([own, key])
         key, own = key[order], own[order]

@@ -152,16 +152,19 @@ def _asked(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int,
         own = doc[order]
         several = np.minimum.reduceat(own, begins) != np.maximum.reduceat(own, begins)
         shared = np.repeat(several, np.diff(np.append(begins, len(order))))
-    sent = np.concatenate([order[~shared | new], order[shared]])
+    # In the order of the texts, places take little room.
+    sent = np.concatenate([np.sort(order[~shared | new]), np.sort(order[shared])])
     told = anchor[sent]
     told[len(sent) - int(shared.sum()) :] = 0
     bucket = _bucket(np.where(told == 0, doc[sent].astype(np.uint64), told), buckets)
+    # Half an anchor does: those that are equal by chance are told apart later.
+    told = np.where(told == 0, np.uint64(0), told | np.uint64(1)).astype(np.uint32)
     return packed(bucket, {"anchor": told, "doc": doc[sent], "at": at[sent], "size": windows[sent].astype(np.int64) + length - 1})
 
 
 def _answered(group: pa.Table, buckets: int) -> pa.Table:
     """Spans of the blocks whose anchor stands in several documents, packed by document."""
-    anchor = unpacked(group["anchor"], np.uint64)
+    anchor = unpacked(group["anchor"], np.uint32)
     doc, at, size = (unpacked(group[name], kind) for name, kind in _SPAN.items())
     order = np.argsort(anchor, kind="stable")
     new = np.ones(len(order), bool)
@@ -220,6 +223,8 @@ def _sent(
     order, new = _same(anchor, told, doc)
     anchor, told, doc, at, windows, place = (x[order] for x in (anchor, told, doc, at, windows, place))
     repeat = doc != doc[new][np.cumsum(new) - 1] if len(doc) else new
+    order = np.argsort(place)
+    anchor, told, doc, at, windows, place, repeat = (x[order] for x in (anchor, told, doc, at, windows, place, repeat))
     bucket = _bucket(np.where(repeat, doc.astype(np.uint64), anchor), buckets)
     order = np.argsort(bucket, kind="stable")
     size = np.where(repeat, 0, windows.astype(np.int64) + length - 1)[order]
