@@ -31,6 +31,9 @@ BLOCK_ROWS = 512
 #: Fragments in which overlaps are counted separately.
 FRAGMENTS = 8
 
+#: Chance that a pair right at the threshold shares no key, at most.
+MISS = 1e-6
+
 #: Orders of the n-grams by which sets with empty pieces are cut.
 RECUTS = 4
 
@@ -93,13 +96,36 @@ def _size_level(size: np.ndarray, threshold: float) -> np.ndarray:
     return np.floor(np.log(np.maximum(size, 1)) / -np.log(threshold) + 1e-9).astype(np.int64)
 
 
+def _cuts(differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces for sets that differ in at most ``differ`` n-grams, and the fewest
+    n-grams that a piece needs for a key.
+
+    One piece more than that is always enough. The n-grams that differ fall into
+    pieces at random, though, so many are spared; larger sets get fewer, larger
+    pieces, which others hardly share by chance. The chance that no piece with a
+    key is spared stays below ``MISS``.
+    """
+    few = np.zeros(len(differ), np.int64) + 1
+    most = differ + 1
+    large = most > 40
+    while True:
+        middle = np.maximum((few + most) // 2, 1)
+        spared = 0.9 * np.exp(-differ / middle)
+        enough = middle * np.log1p(-spared) <= np.log(MISS)
+        if (few >= most).all():
+            break
+        most, few = np.where(enough, middle, most), np.where(enough, few, middle + 1)
+        few = np.minimum(few, most)
+    return np.where(large, most, differ + 1).astype(np.uint64), np.where(large, 3, 1)
+
+
 def piece_keys(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the pieces of each set, and the number of the set that each
     belongs to.
 
-    Sets of one level or the next are cut into one piece more than the
-    n-grams in which they can differ, so two of them that reach the threshold
-    share a piece. Each set is cut for its own level and for the one above.
+    Sets of one level or the next are cut into as many pieces as ``_cuts``
+    tells, so two of them that reach the threshold share a piece. Each set is
+    cut for its own level and for the one above.
     The shared piece may be empty and give no key; sets with an empty piece
     are therefore cut once more, by another order of the n-grams, and in the
     end get a key for having one.
@@ -109,7 +135,7 @@ def piece_keys(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[
     keys, owners = [], []
     for up in (0, 1):
         largest = threshold ** -(level + up + 1.0)
-        pieces = np.floor(2 * largest * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.uint64) + np.uint64(1)
+        pieces, fewest = _cuts(np.floor(2 * largest * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64))
         gram, own = grams, owner
         for turn in range(RECUTS):
             if not len(gram):
@@ -123,10 +149,12 @@ def piece_keys(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[
             cut[1:] = (piece[1:] != piece[:-1]) | (own[1:] != own[:-1])
             at = np.flatnonzero(cut)
             which = piece[at] + ((level[own[at]] + up) * RECUTS + turn).astype(np.uint64) * np.uint64(1 << 32)
-            keys.append(mixed(np.add.reduceat(mixed(gram), at) + mixed(which)))
-            owners.append(own[at])
+            key = mixed(np.add.reduceat(mixed(gram), at) + mixed(which))
+            held = np.diff(np.append(at, len(gram))) >= fewest[own[at]]
+            keys.append(key[held])
+            owners.append(own[at][held])
             full = np.bincount(own[at], minlength=len(sizes)).astype(np.uint64)
-            empty = (full > 0) & (full < pieces)
+            empty = (full > 0) & (full < pieces) & (fewest == 1)
             again = empty[own]
             gram, own = gram[again], own[again]
         else:
@@ -281,7 +309,7 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
         own = owners.select(F.col("doc_id").alias(name), F.col("class").alias("_class"))
         candidates = candidates.join(own, name, "left").withColumn(name, F.coalesce("_class", name)).drop("_class")
     groups = component_ids(candidates, "a", "b")
-    links = _verified(docs, groups, words, above, below)
+    links = _verified(docs, groups, sets.select("doc_id", "n_shingles"), words, above, below)
     found = component_ids(links, "a", "b").withColumnRenamed("node", "class")
     known = sets.join(owners, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
     return known.join(found, "class", "left").select(
@@ -289,28 +317,30 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
     )
 
 
-def _verified(docs: DataFrame, groups: DataFrame, words: int, above: int, below: int) -> DataFrame:
+def _verified(docs: DataFrame, groups: DataFrame, sizes: DataFrame, words: int, above: int, below: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of each candidate group."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.column(2)
+            groups, blocks = batch.column(2), batch.column(3)
             at = 0
             for ids, grams, sizes in _sets(batch, words):
                 ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 rows = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams.view(np.int64)))
-                own = groups.slice(at, len(ids))
+                own = [x.slice(at, len(ids)) for x in (groups, blocks)]
                 at += len(ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), own, rows], ["doc_id", "component_id", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *own, rows], ["doc_id", "component_id", "blocks", "grams"])
 
-    held = docs.join(broadcast_if_small(groups), docs["doc_id"] == groups["node"]).select("doc_id", "text", "component_id")
-    sets = held.mapInArrow(listed, "doc_id long, component_id long, grams array<long>")
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
-    total = sets.groupBy("component_id").agg(F.count("*").alias("rows"), F.sum(F.size("grams")).alias("total"))
+    known = groups.join(sizes, groups["node"] == sizes["doc_id"]).select("node", "component_id", "n_shingles").checkpoint()
+    total = known.groupBy("component_id").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("total") / BLOCK_GRAMS)).cast("int")
+    members = known.join(total.select("component_id", blocks.alias("blocks")), "component_id").select("node", "component_id", "blocks")
+    members = members.distinct().checkpoint()
+    held = docs.join(broadcast_if_small(members), docs["doc_id"] == members["node"])
+    held = held.select("doc_id", "text", "component_id", "blocks")
     # A large group is cut into blocks, and each pair of blocks is a task of its own.
     pairs = (
-        sets.join(total.select("component_id", blocks.alias("blocks")), "component_id")
+        held.mapInArrow(listed, "doc_id long, component_id long, blocks int, grams array<long>")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "with"))
