@@ -45,6 +45,14 @@ def row_slices(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``column``, so that
+    what a task holds at once doesn't depend on how long texts are."""
+    for batch in batches:
+        for a, b in row_slices(flat_bytes(batch.column(column))[1], most):
+            yield batch.slice(a, b - a)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All integers of the ranges ``[start, start + length)``, end to end."""
     lengths = np.asarray(lengths, np.int64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, ranges, row_slices, spare_name
+from tarmac.llm.arrays import flat_bytes, ranges, row_slices, small_batches, spare_name
 
 #: Labelled documents per language that the network learns from, at most.
 FIT_ROWS = 400
@@ -168,7 +168,7 @@ def document_languages(documents: DataFrame, languages: list[str], w: Weights) -
     shape = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             total = np.zeros((batch.num_rows, max(1, len(languages))))
             data, offsets = flat_bytes(batch.column("text"))
             sizes = np.diff(offsets)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, mixed, row_slices, spare_name
+from tarmac.llm.arrays import flat_bytes, mixed, row_slices, small_batches, spare_name
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
 
@@ -95,7 +95,7 @@ def without_repeated_chunks(documents: DataFrame, fewest: int = 2) -> DataFrame:
     places = doubtful.groupBy("_doc").agg(F.collect_list(F.struct("at", "size", "lines", "told")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             data, offsets = flat_bytes(batch.column(1))
             rows = []
             for doc, start, spans in zip(batch.column(0).to_pylist(), offsets.tolist(), batch.column(2).to_pylist()):
@@ -118,7 +118,7 @@ def without_repeated_chunks(documents: DataFrame, fewest: int = 2) -> DataFrame:
     removed = removed.toDF(doc, cuts)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts = batch.column("text").to_pylist()
             for i, spans in enumerate(batch.column(cuts).to_pylist()):
                 if spans:

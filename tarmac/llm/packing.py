@@ -28,10 +28,10 @@ from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
 
 #: Bytes of text whose words are looked up at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Distinct words whose tokens a worker remembers, at most.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 700_000
 
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 

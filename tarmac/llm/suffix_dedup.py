@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, spare_name, unpacked
+from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, small_batches, spare_name, unpacked
 from tarmac.llm.suffix_array import common_prefixes, suffix_array
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
@@ -29,7 +29,7 @@ ANCHOR_BYTES = 24
 #: Bytes of text that are cut into blocks at once, whose blocks are sent
 #: together, that share a task, and whose suffixes are sorted at once.
 SLICE_BYTES = 1 << 18
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
@@ -217,7 +217,7 @@ def _sent(
         for s in own:
             inside[begin + s["at"] : begin + s["at"] + s["size"]] = 1
     anchor, told, doc, at, windows, place = _blocks(ids, data, offsets, length)
-    outside = np.append(0, np.cumsum(inside == 0))
+    outside = np.append(np.int32(0), np.cumsum(inside == 0, dtype=np.int32))
     held = outside[place + windows + length - 1] == outside[place]
     anchor, told, doc, at, windows, place = (x[held] for x in (anchor, told, doc, at, windows, place))
     order, new = _same(anchor, told, doc)
@@ -345,7 +345,7 @@ def without_repeated_strings(documents: DataFrame, length: int = 50) -> DataFram
     shape = joined.withColumns({"kept": F.lit(b""), "removed_bytes": F.lit(0).cast("long"), "removed_spans": F.lit(0).cast("long")}).schema
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             data, offsets = flat_bytes(batch.column("text"))
             kept, removed, count = [], [], []
             for i, spans in enumerate(batch.column(listed).to_pylist()):

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.arrays import small_batches
+
 #: Labelled documents that the model is fitted on, at most about.
 FIT_ROWS = 12_000
 
@@ -160,7 +162,7 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Mo
     sample = sample.select("text", "toxic").persist()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             count = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 count[toxic].update(terms(text))
@@ -204,7 +206,7 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = Matcher(model.patterns)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             odds = [model.bias + model.weights[np.array(match(t or ""), np.int64)].sum() for t in batch.column("text").to_pylist()]
             score = 1 / (1 + np.exp(-np.clip(np.array(odds, np.float64), -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], shape.names)
