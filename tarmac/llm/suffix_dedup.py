@@ -31,7 +31,7 @@ ANCHOR_BYTES = 24
 SLICE_BYTES = 1 << 18
 BATCH_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
