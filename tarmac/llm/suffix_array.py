@@ -26,11 +26,18 @@ def smaller_types(text: np.ndarray) -> np.ndarray:
     return np.repeat(rises[told] > 0, np.diff(np.append(-1, told)))
 
 
-def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, letters: int) -> np.ndarray:
-    """All suffixes in the order that ``leftmost``, in its given order, implies."""
-    count = np.bincount(text, minlength=letters)
+def _induced(text: np.ndarray, kinds: np.ndarray, leftmost: np.ndarray, letters: int) -> np.ndarray:
+    """The suffixes that ``leftmost``, in its given order, implies, in order.
+
+    ``kinds`` is 1 for suffixes of type S and 0 for type L; those that are
+    neither are left out.
+    """
+    count = np.bincount(text[kinds < 2], minlength=letters)
+    seeds = leftmost[::-1]
+    # Seeds whose own order isn't asked for need room as well.
+    count += np.bincount(text[seeds[kinds[seeds] == 2]], minlength=letters)
     ends = np.cumsum(count)
-    heads, order = ends - count, np.full(len(text), -1, np.int32)
+    heads, order = ends - count, np.full(int(ends[-1]), -1, np.int32)
 
     def place(found: np.ndarray, letter: np.ndarray, at: np.ndarray, step: int) -> None:
         """Put suffixes next to each other from ``at[letter]`` on, in their order."""
@@ -42,7 +49,7 @@ def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, letter
         at += step * own
 
     # Seeds stand at the right end of their letter's part.
-    seeds, last = leftmost[::-1], ends - 1
+    last = ends - 1
     place(seeds, text[seeds], last, -1)
     seeded, filled = last + 1, heads.copy()
     for up in (True, False):
@@ -56,41 +63,60 @@ def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, letter
                 if now != done:
                     part = order[done:now] if up else order[now + 1 : done + 1][::-1]
                     done = now
-                elif part_left := (up and seeded[letter] < ends[letter]) or (not up and larger[letter] > heads[letter]):
+                elif (up and seeded[letter] < ends[letter]) or (not up and larger[letter] > heads[letter]):
                     part = order[seeded[letter] : ends[letter]] if up else order[heads[letter] : larger[letter]][::-1]
                     done = None
                 else:
                     break
                 before = part[part > 0] - 1
-                before = before[smaller[before] != up]
+                before = before[kinds[before] == (0 if up else 1)]
                 if len(before):
                     place(before, text[before], filled, step)
                 if done is None:
                     break
         if up:
             larger = filled.copy()
-    return order
+            # Seeds are found anew from above, all but the end of the text.
+            order[ranges(seeded[1:], ends[1:] - seeded[1:])] = -1
+    return order[order >= 0]
 
 
-def _doubled(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes ordered by their first ``depth`` characters at least."""
-    rank, width = text.astype(np.int64), 1
+def _doubled(order: np.ndarray, new: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Leftmost places ordered by ``depth`` characters at least.
+
+    ``order`` has their numbers, sorted by the substring up to the next place,
+    and ``new`` where that substring differs from the one before. Only groups
+    that are still equal and too short are sorted further, each time by as many
+    ranks as one number holds.
+    """
+    order, place, width = order.copy(), np.arange(len(order)), 1
+    bits = len(order).bit_length()
+    rank = np.empty(len(order), np.int64)
+    own = order
     while True:
-        order = np.argsort(rank)
-        told = rank[order]
-        new = np.append(0, np.cumsum(told[1:] != told[:-1]))
-        if width >= depth or new[-1] == len(text) - 1:
+        rank[own] = np.maximum.accumulate(np.where(new, place, 0))
+        equal = ~new
+        equal[:-1] |= ~new[1:]
+        place = place[equal]
+        own = order[place]
+        short = starts[own + width] - starts[own] < depth
+        place, own = place[short], own[short]
+        if not len(own):
             return order
-        rank = np.empty(len(text), np.int64)
-        rank[order] = new + 1
-        after = np.zeros(len(text), np.int64)
-        after[:-width] = rank[width:]
-        rank = rank * (len(text) + 1) + after
-        width *= 2
+        key = rank[own]
+        for step in range(1, 63 // bits):
+            # What lies beyond the end never decides: the end is unlike all else.
+            key = (key << bits) | rank.take(own + step * width, mode="clip")
+        turn = np.argsort(key)
+        own, key = own[turn], key[turn]
+        order[place] = own
+        new = np.ones(len(own), bool)
+        new[1:] = key[1:] != key[:-1]
+        width *= 63 // bits
 
 
-def suffix_array(text: np.ndarray, letters: int, depth: int | None = None) -> np.ndarray:
-    """Starts of all suffixes of ``text`` in order.
+def suffix_array(text: np.ndarray, letters: int, depth: int | None = None, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of all suffixes of ``text``, or at least the ``wanted`` ones, in order.
 
     ``text`` holds whole numbers below ``letters`` and ends with a 0 that
     stands nowhere else. With ``depth``, suffixes that share that many
@@ -99,32 +125,40 @@ def suffix_array(text: np.ndarray, letters: int, depth: int | None = None) -> np
     depth = depth or len(text)
     if len(text) < 3:
         return np.arange(len(text))[::-1]
-    smaller = smaller_types(text)
-    starts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    order = _induced(text, smaller, starts, letters)
-    first = np.zeros(len(text), bool)
-    first[starts] = True
-    ordered = order[first[order]]
+    kinds = smaller_types(text).view(np.int8)
+    starts = np.flatnonzero(kinds[1:] > kinds[:-1]) + 1
+    order = _induced(text, kinds, starts, letters)
+    number = np.full(len(text), -1, np.int32)
+    number[starts] = np.arange(len(starts))
+    order = number[order]
+    order = order[order >= 0]
     # Equal substrings, from one leftmost place to the next, get equal names.
-    length = np.zeros(len(text), np.int64)
-    length[starts] = np.append(np.diff(starts), 0) + 1
-    a, b = ordered[:-1], ordered[1:]
+    length = np.append(np.diff(starts), 0) + 1
+    a, b = order[:-1], order[1:]
     same = length[a] == length[b]
     at = np.flatnonzero(same)
     size = length[a[at]]
     if len(at):
-        equal = text[ranges(a[at], size)] == text[ranges(b[at], size)]
+        equal = text[ranges(starts[a[at]], size)] == text[ranges(starts[b[at]], size)]
         same[at] = np.logical_and.reduceat(equal, np.cumsum(size) - size)
-    names = np.zeros(len(text), np.int64)
-    names[ordered] = np.append(0, np.cumsum(~same))
-    reduced = names[starts]
-    kinds = int(reduced.max()) + 1
-    if kinds < len(starts):
+    new = np.append(True, ~same)
+    names = int(new.sum())
+    if names < len(starts) and names > INDUCED_ALPHABET:
+        order = _doubled(order, new, starts, depth)
+    elif names < len(starts):
+        reduced = np.empty(len(starts), np.int64)
+        reduced[order] = np.cumsum(new) - 1
         # Each name covers two characters at least, besides the one it shares.
-        needed = -(-depth // 2) + 1
-        inner = suffix_array(reduced, kinds, needed) if kinds <= INDUCED_ALPHABET else _doubled(reduced, needed)
-        ordered = starts[inner]
-    return _induced(text, smaller, ordered, letters)
+        order = suffix_array(reduced, names, -(-depth // 2) + 1)
+    if wanted is not None:
+        # A suffix follows from the next leftmost place after it.
+        bounds = np.append(0, starts)
+        asked = np.logical_or.reduceat(wanted, bounds)
+        # The end of the text follows from nothing, and must be a seed.
+        asked[-2] = True
+        kinds = np.where(np.repeat(asked, np.diff(np.append(bounds, len(text)))), kinds, np.int8(2))
+        order = order[asked[order]]
+    return _induced(text, kinds, starts[order], letters)
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
@@ -143,8 +177,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
         equal = differ == 0
         end = left[~equal]
         low = differ[~equal]
-        low &= ~low + np.uint64(1)
-        shared[end] = at + (np.log2(low.astype(np.float64)).astype(np.int64) >> 3)
+        # The bits below the lowest one set, eight for each equal byte.
+        shared[end] = at + (np.bitwise_count(~low & (low - np.uint64(1))) >> 3)
         left = left[equal]
     shared[left] = most
     return np.minimum(shared, most)[order]

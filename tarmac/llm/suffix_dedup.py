@@ -11,6 +11,7 @@ the first document of every window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,19 @@ ANCHOR_BYTES = 24
 SLICE_BYTES = 1 << 18
 BATCH_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of the odd base that text hashes use."""
+    powers = np.ones(1 << bits, np.uint64)
+    np.multiply.accumulate(np.full(len(powers) - 1, _ODD), out=powers[1:])
+    return powers
+
+
 def window_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Blocks of windows with one smallest hash: anchor, first byte, windows, text hash.
 
@@ -71,24 +80,25 @@ def window_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     keep = starts + length <= offsets[row + 1]
     starts, windows = starts[keep], windows[keep]
     # The text hash reads each block as a number in an odd base.
-    powers = np.ones(len(data) + 1, np.uint64)
-    np.multiply.accumulate(np.full(len(data), _ODD), out=powers[1:])
+    powers = _powers(len(data).bit_length())
     letter = mixed(np.arange(1, 257, dtype=np.uint64))
-    total = np.append(np.uint64(0), np.cumsum(letter[data] * powers[:-1]))
+    total = np.append(np.uint64(0), np.cumsum(letter[data] * powers[: len(data)]))
     text = (total[starts + windows + length - 1] - total[starts]) * powers[len(data) - starts]
     return least[starts], starts, windows, mixed(text + windows.astype(np.uint64))
 
 
 def first_documents(texts: np.ndarray, sizes: np.ndarray, windows: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """The smallest document that has each window, for all windows of all blocks."""
-    spaced = np.zeros(int(sizes.sum()) + len(sizes) + 1, np.int16)
+    # UTF-8 has no bytes above 247, so that one byte is enough for its text.
+    kind = np.uint8 if texts.max(initial=0) < 254 else np.int16
+    spaced = np.zeros(int(sizes.sum()) + len(sizes) + 1, kind)
     begins = np.cumsum(sizes + 1) - sizes - 1
-    spaced[ranges(begins, sizes)] = texts.astype(np.int16) + 2
+    spaced[ranges(begins, sizes)] = texts.astype(kind) + kind(2)
     spaced[begins + sizes] = 1
     at = ranges(begins, windows)
-    number = np.full(len(spaced), -1, np.int64)
+    number = np.full(len(spaced), -1, np.int32)
     number[at] = np.arange(len(at))
-    order = suffix_array(spaced, 258, length)
+    order = suffix_array(spaced, 258, length, number >= 0)
     order = order[number[order] >= 0].astype(np.int64)
     plain = np.zeros(len(spaced) + length + 16, np.uint8)
     plain[ranges(begins, sizes)] = texts

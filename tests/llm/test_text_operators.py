@@ -52,6 +52,18 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text, 4).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+@pytest.mark.parametrize("alphabet", [0, 1024])
+def test_some_suffixes_are_sorted_by_their_beginnings(monkeypatch, alphabet):
+    monkeypatch.setattr("tarmac.llm.suffix_array.INDUCED_ALPHABET", alphabet)
+    random = np.random.default_rng(5)
+    for size in range(1, 150):
+        text = np.append(random.integers(1, 4, size), 0)
+        wanted, depth = random.random(len(text)) < 0.3, int(random.integers(1, 20))
+        found = [i for i in suffix_array(text, 4, depth, wanted).tolist() if wanted[i]]
+        begins = [text[i : i + depth].tolist() for i in found]
+        assert sorted(found) == np.flatnonzero(wanted).tolist() and begins == sorted(begins)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     texts = odd_texts()
     got = {r.doc_id: r for r in without_repeated_strings(table(spark, texts).repartition(5), 50).collect()}
