@@ -2,10 +2,9 @@
 
 Only the histogram of piece lengths decides how many sequences are needed. A
 linear program over ways to fill a sequence covers it: multiplicative weights
-raise the price of lengths that lag behind, dynamic programming finds the
-fullest sequence at these prices, and it is used in whole numbers until one of
-its lengths runs out. The last few pieces are placed by best fit. Each piece
-then finds its place by its number among pieces of its length.
+raise the price of lengths that lag behind until a solution in fractions covers
+every length. It is rounded down, and the other pieces are placed by best fit.
+Each piece then finds its place by its number among pieces of its length.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +33,12 @@ SLICE_BYTES = 4 << 20
 #: Distinct words whose tokens a worker remembers, at most.
 KNOWN_WORDS = 700_000
 
+#: How strongly the solution in fractions avoids sequences beyond the fewest.
+SHARPNESS = 100.0
+
+#: Ways that stand for the solution in fractions when it is rounded, at most.
+DRAWN_WAYS = 20_000
+
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
@@ -122,73 +128,119 @@ def word_tokens(definition: str) -> WordTokens:
     return _TOKENS[key]
 
 
-def fill_plan(counts: np.ndarray, rate: float = 0.5, steps: int = 400) -> list[tuple[list[int], int]]:
-    """Ways to fill a sequence, each as its lengths and how often it is used.
+def covering_mix(counts: np.ndarray, steps: int = 400) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The covering program over all ways to fill a sequence, in fractions.
 
-    ``counts[n]`` is the number of pieces of length n, up to the capacity
-    ``len(counts) - 1``. The ways use up all pieces exactly. Each step uses a way
-    for the share ``rate`` of what the scarcest of its lengths allows.
+    Each length has a weight, and a way is used as often as the product of its
+    pieces' weights tells. Each step multiplies the weights by how far a length
+    is from its count, to the power of its share of a sequence; with these powers the
+    steps always converge. ``SHARPNESS`` keeps the use of more sequences than
+    needed low. Returns the number of sequences, and what ``_drawn`` needs: the
+    weight of each length, the summed weight of all ways to fill each room, and
+    that of leaving it empty.
     """
     capacity = len(counts) - 1
-    left, plan = counts.astype(np.int64).copy(), []
-    plan_full = int(left[capacity])
-    if plan_full:
-        plan.append(([capacity], plan_full))
-        left[capacity] = 0
+    lengths = np.flatnonzero(counts)
+    need, share = np.log(counts[lengths]), lengths / capacity
+    # At first, pieces follow each other as if drawn from all.
+    tilt = (SHARPNESS + np.log(counts[lengths] @ share)) / capacity
+    weight = need - np.log(counts.sum()) + tilt * lengths
     for _ in range(steps):
-        lengths = np.flatnonzero(left)
-        if left.sum() <= 2 * len(lengths) or not len(lengths):
-            break
-        # The weight of a length falls by a factor with each share of it that is placed.
-        price = np.full(capacity + 1, -np.inf)
-        price[lengths] = lengths * np.exp(0.15 * left[lengths] / counts[lengths])
-        # The best value for each room, stored from the right, so that both sides are plain slices.
-        best, taken = np.zeros(capacity + 2), np.zeros(capacity + 1, np.int64)
-        for room in range(int(lengths[0]), capacity + 1):
-            gain = best[capacity - room + 2 :] + price[1 : room + 1]
-            pick = int(gain.argmax())
-            more = gain[pick] > best[capacity - room + 2]
-            best[capacity - room + 1] = gain[pick] if more else best[capacity - room + 2]
-            taken[room] = pick + 1 if more else 0
-        room, way, own = capacity, [], {}
-        while room > 0:
-            length = int(taken[room])
-            if not length:
-                room -= 1
-            elif own.get(length, 0) < left[length]:
-                way.append(length)
-                own[length] = own.get(length, 0) + 1
-                room -= length
+        # Weights are taken relative to exp(tilt) a token, so that sums stay in range.
+        while True:
+            price = np.zeros(capacity + 1)
+            price[lengths] = np.exp(weight - tilt * lengths)
+            back, exact = price[::-1].copy(), np.zeros(capacity + 1)
+            exact[0] = 1
+            for size in range(int(lengths[0]), capacity + 1):
+                exact[size] = back[capacity - size : capacity] @ exact[:size]
+                if exact[size] > 1e100:
+                    break
             else:
-                # No more pieces of this length: the rest is filled by best fit.
                 break
-        way = _topped_up(way, own, left, capacity)
-        own = {n: way.count(n) for n in set(way)}
-        times = min(max(1, int(left[n] / k * rate)) for n, k in own.items())
-        for n, k in own.items():
-            left[n] -= k * times
-        plan.append((way, times))
-    while left.any():
-        way = _topped_up([], {}, left, capacity)
-        times = min(int(left[n]) // way.count(n) for n in set(way))
-        for n in way:
-            left[n] -= times
-        plan.append((way, times))
-    return plan
-
-
-def _topped_up(way: list[int], own: dict[int, int], left: np.ndarray, capacity: int) -> list[int]:
-    """``way`` with the longest pieces that still fit, one after another."""
-    free = left.copy()
-    for n, k in own.items():
-        free[n] -= k
-    way, room = list(way), capacity - sum(way)
-    while room > 0 and len(fits := np.flatnonzero(free[: room + 1])):
-        length = int(fits[-1])
-        way.append(length)
-        free[length] -= 1
-        room -= length
-    return way
+            tilt += np.log(exact[size]) / size
+        empty = np.exp(-tilt * np.arange(capacity + 1))
+        rooms = np.convolve(exact, empty)[: capacity + 1]
+        used = price[lengths] * np.convolve(exact, rooms)[capacity - lengths] / rooms[capacity]
+        total = np.log(rooms[capacity]) + tilt * capacity
+        sequences = total - SHARPNESS
+        lag = need - np.log(np.maximum(used, 1e-300)) - sequences
+        if np.abs(lag).max() < 1e-3:
+            break
+        weight += share * lag
+        tilt = total / capacity
+    return float(np.exp(sequences)), price, rooms, empty
+
+
+def _drawn(number: int, price: np.ndarray, rooms: np.ndarray, empty: np.ndarray) -> list[list[int]]:
+    """``number`` ways in the proportions of ``covering_mix``, spread evenly."""
+    random, capacity = np.random.default_rng(0), len(price) - 1
+    room, ways = np.full(number, capacity), [[] for _ in range(number)]
+    for size in range(capacity, 0, -1):
+        at = np.flatnonzero(room == size)
+        if len(at):
+            chance = np.cumsum(np.append(empty[size], price[1 : size + 1] * rooms[size - 1 :: -1][:size]))
+            taken = np.searchsorted(chance, (np.arange(len(at)) + random.random()) / len(at) * chance[-1], side="right")
+            taken = np.minimum(taken, size)
+            room[at] = np.where(taken > 0, size - taken, 0)
+            for i, length in zip(at.tolist(), taken.tolist(), strict=True):
+                if length:
+                    ways[i].append(length)
+    return ways
+
+
+def _best_fit(plan: list[tuple[list[int], int]], left: np.ndarray) -> list[tuple[list[int], int]]:
+    """``plan`` with the pieces ``left``, longest first, each where the least room is left."""
+    capacity = len(left) - 1
+    groups: list[list] = [[] for _ in range(capacity + 1)]
+    for way, times in plan:
+        groups[capacity - sum(way)].append((way, times))
+    held = np.array([bool(g) for g in groups])
+    for length in np.flatnonzero(left)[::-1].tolist():
+        rest = int(left[length])
+        while rest:
+            room = length + int(held[length:].argmax())
+            way, times = groups[room].pop() if held[room] else ([], rest)
+            room = capacity - sum(way)
+            # A sequence that still has room for one more has the least room.
+            pieces = min(room // length, rest)
+            used = min(times, rest // pieces)
+            if way and used < times:
+                groups[room].append((way, times - used))
+            held[room] = bool(groups[room])
+            room -= pieces * length
+            groups[room].append((way + [length] * pieces, used))
+            held[room] = True
+            rest -= pieces * used
+    return [x for group in groups for x in group]
+
+
+def fill_plan(counts: np.ndarray, steps: int = 400) -> list[tuple[list[int], int]]:
+    """Ways to fill a sequence, each as its lengths and how often it is used.
+
+    ``counts[n]`` is the number of pieces of length n, up to the capacity
+    ``len(counts) - 1``. The ways use up all pieces exactly. If best fit alone
+    leaves room for a whole sequence, the solution in fractions is rounded down and
+    best fit places the rest; the plan with fewer sequences is taken.
+    """
+    capacity = len(counts) - 1
+    plain = _best_fit([], counts)
+    if sum(n for _, n in plain) * capacity - int(counts @ np.arange(capacity + 1)) < capacity:
+        return plain
+    # Pieces as long as a sequence fill it alone.
+    sequences, *mix = covering_mix(np.append(counts[:-1], 0), steps)
+    times = max(1, -(-int(sequences) // DRAWN_WAYS))
+    left, plan = counts.tolist(), Counter()
+    for way in _drawn(int(sequences) // times, *mix):
+        held = []
+        for length in way:
+            if left[length] >= times:
+                left[length] -= times
+                held.append(length)
+        if held:
+            plan[tuple(sorted(held, reverse=True))] += times
+    solved = _best_fit([(list(way), n) for way, n in plan.items()], np.array(left))
+    return min(solved, plain, key=lambda plan: sum(n for _, n in plan))
 
 
 def _slots(plan: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:

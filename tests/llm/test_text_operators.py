@@ -123,6 +123,22 @@ def test_fill_plan_uses_every_piece_once():
     assert (placed == counts).all()
 
 
+@pytest.mark.parametrize(
+    ("capacity", "pieces", "fewest", "most"),
+    [(2048, {1200: 1000, 409: 2000}, 1000, 1000), (100, {51: 600, 27: 600, 26: 600, 23: 1200}, 900, 909)],
+)
+def test_long_pieces_get_the_short_ones_they_need(capacity, pieces, fewest, most):
+    counts = np.bincount(list(pieces), list(pieces.values()), capacity + 1).astype(int)
+    plan = fill_plan(counts)
+    placed = np.zeros(capacity + 1, int)
+    for way, times in plan:
+        assert sum(way) <= capacity
+        np.add.at(placed, way, times)
+    assert (placed == counts).all()
+    # Best fit alone needs 1,100 in the second case.
+    assert fewest <= sum(times for _, times in plan) <= most
+
+
 def test_packed_pieces_restore_the_ids(spark):
     from tokenizers import Tokenizer
 
