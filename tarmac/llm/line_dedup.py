@@ -73,10 +73,11 @@ def without_repeated_chunks(documents: DataFrame, fewest: int = 2) -> DataFrame:
     comes first. Adds removed_lines and removed_chunks, which replace columns of
     these names. Chunks of fewer than ``fewest`` lines always stay. Null and
     empty texts stay as they are; a text that loses all its lines is empty.
-    Rows that repeat a doc_id are treated alike.
+    Rows that repeat a doc_id are treated alike. Rows with a null doc_id stay as
+    they are and count as no one's earlier copy.
     """
     checkpoint_root(documents.sparkSession)
-    docs = documents.select(F.col("doc_id").cast("long").alias("_doc"), F.col("text").alias("_text"))
+    docs = documents.select(F.col("doc_id").cast("long").alias("_doc"), F.col("text").alias("_text")).where("_doc IS NOT NULL")
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

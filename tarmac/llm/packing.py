@@ -264,6 +264,7 @@ def packed_pieces(
     """Tokenise documents and give each piece a place in a sequence.
 
     Reads doc_id and text; other columns are ignored, and a null text is empty.
+    A document with a null doc_id is packed like any other.
     A document's ids are the tokenizer's without special tokens, then
     ``end_id``. Only documents longer than ``capacity`` are cut, into pieces of
     that length and a rest. Columns: doc_id, piece (from 0), start, length,
@@ -284,7 +285,7 @@ def packed_pieces(
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1)
+            ids, texts = batch.column(0), batch.column(1)
             for a, b in row_slices(flat_bytes(texts)[1], SLICE_BYTES):
                 flat, sizes = tokens.encode(texts.slice(a, b - a))
                 flat = np.insert(flat, np.cumsum(sizes), end_id).astype("<u4")
@@ -304,7 +305,7 @@ def packed_pieces(
                 place[order] = ranges(seen, count)
                 seen += count
                 columns = {
-                    "doc_id": pa.array(ids[a:b][row]),
+                    "doc_id": ids.slice(a, b - a).take(pa.array(row)),
                     "piece": pa.array(number.astype(np.int32)),
                     "start": pa.array(start),
                     "length": pa.array(length),

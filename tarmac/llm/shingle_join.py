@@ -231,13 +231,15 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
     (size of its set) and component_id (smallest doc_id of its group). Texts
     that are null or have no words have an empty set and link with nothing.
     Repeated doc_ids each give a row, and share a group when they are alike.
+    Rows with a null doc_id link with nothing, and their component_id is null.
 
     N-grams are compared by 64-bit hashes. ``threshold`` is taken in percent
     points, and the comparison itself is in whole numbers.
     """
     checkpoint_root(documents.sparkSession)
     above, below = round(threshold * 100), 100
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    every = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = every.where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
 
@@ -312,10 +314,22 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
     links = _verified(docs, groups, sets.select("doc_id", "n_shingles"), words, above, below)
     found = component_ids(links, "a", "b").withColumnRenamed("node", "class")
     known = sets.join(owners, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    return known.join(found, "class", "left").select(
+    grouped = known.join(found, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class").alias("component_id")
     )
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch.column(0))
+            for a, b in row_slices(offsets, SLICE_BYTES):
+                own = offsets[a : b + 1]
+                sizes = shingle_sets(data[own[0] : own[-1]], own - own[0], words)[1]
+                none = pa.nulls(b - a, pa.int64())
+                yield pa.RecordBatch.from_arrays([none, pa.array(sizes), none], ["doc_id", "n_shingles", "component_id"])
+
+    nameless = every.where("doc_id IS NULL").select("text")
+    return grouped.union(nameless.mapInArrow(counted, "doc_id long, n_shingles long, component_id long"))
+
 
 def _verified(docs: DataFrame, groups: DataFrame, sizes: DataFrame, words: int, above: int, below: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of each candidate group."""

@@ -309,7 +309,7 @@ def repeated_ranges(documents: DataFrame, length: int = 50) -> DataFrame:
     of theirs was found in another document, by its hash.
     """
     checkpoint_root(documents.sparkSession)
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
 
@@ -346,7 +346,8 @@ def without_repeated_strings(documents: DataFrame, length: int = 50) -> DataFram
     these names are replaced. Cuts can fall inside a character, so ``kept`` need
     not be valid UTF-8. A null text is empty. Strings are judged on the input,
     not on what is left, and never cross documents. Rows that repeat a doc_id
-    are treated alike.
+    are treated alike. Rows with a null doc_id keep all their bytes and count as
+    no one's earlier document.
     """
     own, listed = spare_name(documents, "_doc"), spare_name(documents, "_spans")
     spans = repeated_ranges(documents, length).toDF(own, listed).checkpoint()

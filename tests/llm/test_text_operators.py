@@ -113,6 +113,29 @@ def test_repeated_lines_leave_the_first_copy(spark):
     assert got[3].bucket == 7
 
 
+def test_rows_without_a_doc_id_are_kept(spark):
+    text = "\n".join(prose(random.Random(8), 9) for _ in range(12))
+    rows = [(None, text), (1, text), (2, text), (None, text), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+
+    def nameless(found, *columns):
+        return sorted((tuple(r[c] for c in columns) for r in found if r.doc_id is None), key=str)
+
+    strings = without_repeated_strings(docs).collect()
+    assert nameless(strings, "text", "kept", "removed_bytes") == sorted([(text, text.encode(), 0)] * 2 + [(None, b"", 0)], key=str)
+    assert {r.doc_id: r.kept for r in strings if r.doc_id} == {1: text.encode(), 2: b""}
+    lines = without_repeated_chunks(docs).collect()
+    assert nameless(lines, "text", "removed_chunks") == sorted([(text, 0)] * 2 + [(None, 0)], key=str)
+    assert {r.doc_id: r.text for r in lines if r.doc_id} == {1: text, 2: ""}
+    sets = near_duplicate_sets(docs).collect()
+    size = next(r.n_shingles for r in sets if r.doc_id == 1)
+    assert nameless(sets, "n_shingles", "component_id") == sorted([(size, None)] * 2 + [(0, None)], key=str)
+    assert {r.doc_id: r.component_id for r in sets if r.doc_id} == {1: 1, 2: 1}
+    pieces = packed_pieces(docs, tokenizer_path("word_bpe_49k.json")).collect()
+    ids = next(r.ids for r in pieces if r.doc_id == 1)
+    assert nameless(pieces, "ids") == sorted([(ids,)] * 2 + [([0],)], key=str)
+
+
 def test_fill_plan_uses_every_piece_once():
     counts = np.random.default_rng(1).integers(0, 9, 65)
     counts[0] = 0
