@@ -5,7 +5,8 @@ shorter strings in it, so equal windows meet in one task wherever they stand.
 Neighbouring windows with the same smallest hash travel as one block of text.
 Blocks with equal text are collapsed to their first document; each shard sorts
 the suffixes of the others by induction and compares neighbours, which gives
-the first document of every window.
+the first document of every window. Where a smallest hash is so common that its
+blocks are too much for one task, their windows are spread by a hash of each.
 """
 
 from __future__ import annotations
@@ -34,17 +35,31 @@ BATCH_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
 SHARD_BYTES = 1 << 19
 
+#: Bytes of blocks with one anchor that are sorted together, at most; the
+#: windows of more are spread over all tasks.
+CROWD_BYTES = 2 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> np.ndarray:
-    """The first ``2 ** bits`` powers of the odd base that text hashes use."""
+@lru_cache(maxsize=4)
+def _powers(bits: int, base: np.uint64) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base``."""
     powers = np.ones(1 << bits, np.uint64)
-    np.multiply.accumulate(np.full(len(powers) - 1, _ODD), out=powers[1:])
+    np.multiply.accumulate(np.full(len(powers) - 1, base), out=powers[1:])
     return powers
 
 
+def _text_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """A hash of each string, read as a number in an odd base, that is the same
+    wherever the string stands in whatever data."""
+    bits = len(data).bit_length()
+    letter = mixed(np.arange(1, 257, dtype=np.uint64))
+    total = np.append(np.uint64(0), np.cumsum(letter[data] * _powers(bits, _ODD)[: len(data)]))
+    return (total[starts + sizes] - total[starts]) * _powers(bits, _INVERSE)[starts]
+
+
 def window_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Blocks of windows with one smallest hash: anchor, first byte, windows, text hash.
 
@@ -79,11 +94,7 @@ def window_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     row = np.searchsorted(offsets, starts, side="right") - 1
     keep = starts + length <= offsets[row + 1]
     starts, windows = starts[keep], windows[keep]
-    # The text hash reads each block as a number in an odd base.
-    powers = _powers(len(data).bit_length())
-    letter = mixed(np.arange(1, 257, dtype=np.uint64))
-    total = np.append(np.uint64(0), np.cumsum(letter[data] * powers[: len(data)]))
-    text = (total[starts + windows + length - 1] - total[starts]) * powers[len(data) - starts]
+    text = _text_hashes(data, starts, windows + length - 1)
     return least[starts], starts, windows, mixed(text + windows.astype(np.uint64))
 
 
@@ -150,9 +161,11 @@ def _asked(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int,
     """Where anchors stand, packed by bucket, to find those of several documents.
 
     Of an anchor that several of these documents have, one goes to the anchor's
-    bucket; all go on as found, with an anchor of 0, spread by document.
+    bucket, with the bytes of all their texts; all go on as found, with an anchor
+    of 0, spread by document.
     """
-    anchor, _, doc, at, windows, _ = _blocks(ids, data, offsets, length)
+    anchor, text, doc, at, windows, _ = _blocks(ids, data, offsets, length)
+    size = windows.astype(np.int64) + length - 1
     order = np.argsort(anchor, kind="stable")
     new = np.ones(len(order), bool)
     new[1:] = anchor[order][1:] != anchor[order][:-1]
@@ -162,19 +175,32 @@ def _asked(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int,
         own = doc[order]
         several = np.minimum.reduceat(own, begins) != np.maximum.reduceat(own, begins)
         shared = np.repeat(several, np.diff(np.append(begins, len(order))))
+    # Texts that are equal count once.
+    every = np.zeros(len(order), np.int64)
+    if shared.any():
+        own = order[shared]
+        own = own[np.lexsort([text[own], anchor[own]])]
+        opens = np.diff(anchor[own], prepend=~anchor[own[:1]]) != 0
+        fresh = opens | (np.diff(text[own], prepend=text[own[:1]]) != 0)
+        every[order[shared & new]] = np.add.reduceat(np.where(fresh, size[own], 0), np.flatnonzero(opens))
     # In the order of the texts, places take little room.
     sent = np.concatenate([np.sort(order[~shared | new]), np.sort(order[shared])])
     told = anchor[sent]
-    told[len(sent) - int(shared.sum()) :] = 0
+    every = every[sent]
+    told[len(sent) - int(shared.sum()) :] = every[len(sent) - int(shared.sum()) :] = 0
     bucket = _bucket(np.where(told == 0, doc[sent].astype(np.uint64), told), buckets)
     # Half an anchor does: those that are equal by chance are told apart later.
     told = np.where(told == 0, np.uint64(0), told | np.uint64(1)).astype(np.uint32)
-    return packed(bucket, {"anchor": told, "doc": doc[sent], "at": at[sent], "size": windows[sent].astype(np.int64) + length - 1})
+    return packed(bucket, {"anchor": told, "doc": doc[sent], "at": at[sent], "size": size[sent], "every": every})
+
 
+def _answered(group: pa.Table, buckets: int, crowd: int) -> pa.Table:
+    """Spans of the blocks whose anchor stands in several documents, packed by document.
 
-def _answered(group: pa.Table, buckets: int) -> pa.Table:
-    """Spans of the blocks whose anchor stands in several documents, packed by document."""
-    anchor = unpacked(group["anchor"], np.uint32)
+    Anchors whose blocks have more than ``crowd`` bytes are listed among them, as
+    documents with a span of no bytes.
+    """
+    anchor, every = unpacked(group["anchor"], np.uint32), unpacked(group["every"], np.int64)
     doc, at, size = (unpacked(group[name], kind) for name, kind in _SPAN.items())
     order = np.argsort(anchor, kind="stable")
     new = np.ones(len(order), bool)
@@ -183,8 +209,13 @@ def _answered(group: pa.Table, buckets: int) -> pa.Table:
     if len(order):
         several = np.minimum.reduceat(doc[order], begins) != np.maximum.reduceat(doc[order], begins)
         several[0] |= anchor[order[0]] == 0
+        total = np.add.reduceat(np.maximum(size, every)[order], begins)
+        many = anchor[order][begins][several & (total > crowd)].astype(np.int64)
+        many = many[many > 0]
         order = order[np.repeat(several, np.diff(np.append(begins, len(order))))]
-    return _by_document(doc[order], at[order], size[order], buckets)
+        none = np.zeros(len(many), np.int64)
+        doc, at, size = (np.append(x[order], y) for x, y in ((doc, many), (at, none), (size, none)))
+    return _by_document(doc, at, size, buckets)
 
 
 def _by_document(doc: np.ndarray, at: np.ndarray, size: np.ndarray, buckets: int) -> pa.Table:
@@ -192,8 +223,13 @@ def _by_document(doc: np.ndarray, at: np.ndarray, size: np.ndarray, buckets: int
 
 
 def _merged(group: pa.Table) -> pa.Table:
-    """One row per document of a bucket, with spans that overlap or touch made one."""
+    """One row per document of a bucket, with spans that overlap or touch made one.
+
+    Entries of no bytes each give a row without spans.
+    """
     doc, at, size = (unpacked(group[name], kind) for name, kind in _SPAN.items())
+    apart = np.unique(doc[size == 0])
+    doc, at, size = (x[size > 0] for x in (doc, at, size))
     order = np.lexsort([at, doc])
     doc, at, size = doc[order], at[order], size[order]
     row = np.cumsum(np.diff(doc, prepend=doc[:1]) != 0)
@@ -208,19 +244,33 @@ def _merged(group: pa.Table) -> pa.Table:
     ids, count = np.unique(doc[first], return_counts=True)
     bounds = pa.array(np.append(0, np.cumsum(count)).astype(np.int32))
     spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["at", "size"]))
-    return pa.table({"_doc": pa.array(ids), "_spans": spans})
+    found = pa.table({"_doc": pa.array(ids), "_spans": spans})
+    return pa.concat_tables([found, pa.table({"_doc": pa.array(apart), "_spans": pa.nulls(len(apart), spans.type)})])
 
 
 _MERGED_SHAPE = "_doc long, _spans array<struct<at: long, size: long>>"
 
 
+def _window_hashes(data: np.ndarray, place: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each window of the blocks at ``place``."""
+    size = windows.astype(np.int64) + length - 1
+    found = [np.zeros(0, np.uint64)]
+    for a, b in row_slices(np.append(0, np.cumsum(size)), 4 * SLICE_BYTES):
+        own = size[a:b]
+        starts = ranges(np.cumsum(own) - own, windows[a:b])
+        found.append(mixed(_text_hashes(data[ranges(place[a:b], own)], starts, length)))
+    return np.concatenate(found)
+
+
 def _sent(
-    ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, spans: list, length: int, buckets: int
+    ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, spans: list, length: int, buckets: int, crowded: np.ndarray
 ) -> pa.RecordBatch:
     """The blocks of some documents that lie in their spans, packed by bucket.
 
     Of equal blocks only those of the smallest document take their text along.
-    The others, with no text, are known to be repeats.
+    The others, with no text, are known to be repeats. Blocks of ``crowded``
+    anchors are taken apart: each window goes where its own hash leads, without text
+    and with 0 as its number of windows.
     """
     inside = np.zeros(len(data) + 1, np.int8)
     for begin, own in zip(offsets.tolist(), spans, strict=False):
@@ -233,11 +283,23 @@ def _sent(
     order, new = _same(anchor, told, doc)
     anchor, told, doc, at, windows, place = (x[order] for x in (anchor, told, doc, at, windows, place))
     repeat = doc != doc[new][np.cumsum(new) - 1] if len(doc) else new
+    apart = ~repeat & np.isin((anchor | np.uint64(1)).astype(np.uint32), crowded)
+    if apart.any():
+        count = windows[apart]
+        one = [np.repeat(anchor[apart], count), _window_hashes(data, place[apart], count, length), np.repeat(doc[apart], count)]
+        one += [ranges(at[apart], count), np.zeros(int(count.sum()), np.int32), ranges(place[apart], count)]
+        order, new = _same(*one[:3])
+        one = [x[order] for x in one]
+        again = one[2] != one[2][new][np.cumsum(new) - 1]
+        one[4][again] = 1
+        whole = (anchor, told, doc, at, windows, place, repeat)
+        anchor, told, doc, at, windows, place, repeat = (np.append(x[~apart], y) for x, y in zip(whole, (*one, again), strict=True))
     order = np.argsort(place)
     anchor, told, doc, at, windows, place, repeat = (x[order] for x in (anchor, told, doc, at, windows, place, repeat))
-    bucket = _bucket(np.where(repeat, doc.astype(np.uint64), anchor), buckets)
+    single = windows == 0
+    bucket = _bucket(np.where(repeat, doc.astype(np.uint64), np.where(single, told, anchor)), buckets)
     order = np.argsort(bucket, kind="stable")
-    size = np.where(repeat, 0, windows.astype(np.int64) + length - 1)[order]
+    size = np.where(repeat | single, 0, windows.astype(np.int64) + length - 1)[order]
     text = data[ranges(place[order], size)].tobytes()
     told = np.where(repeat, np.uint64(0), told)
     cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
@@ -256,7 +318,8 @@ def _repeats(group: pa.Table, length: int, buckets: int) -> pa.Table:
     text = np.frombuffer(b"".join(unpress.decompress(x) for x in group["text"].to_pylist()), np.uint8)
     known = told == 0
     out = [(doc[known], at[known], windows[known].astype(np.int64) + length - 1)]
-    size = np.where(known, 0, windows.astype(np.int64) + length - 1)
+    single = windows == 0
+    size = np.where(known | single, 0, windows.astype(np.int64) + length - 1)
     begin = np.cumsum(size) - size
     rest = np.flatnonzero(~known)
     # Only anchors of several documents can hold repeats.
@@ -269,9 +332,10 @@ def _repeats(group: pa.Table, length: int, buckets: int) -> pa.Table:
     rest = rest[order]
     first = doc[rest][new][np.cumsum(new) - 1] if len(rest) else doc[rest]
     copy = rest[doc[rest] != first]
-    out.append((doc[copy], at[copy], size[copy]))
+    out.append((doc[copy], at[copy], np.where(single[copy], length, size[copy])))
     # Of each text the blocks of one document are left; an anchor with several texts is sorted.
-    rest, new = rest[doc[rest] == first], new[doc[rest] == first]
+    left = (doc[rest] == first) & ~single[rest]
+    rest, new = rest[left], new[left]
     opens = np.diff(anchor[rest], prepend=np.uint64(0)) != 0
     if len(rest):
         opens[0] = True
@@ -311,7 +375,7 @@ def repeated_ranges(documents: DataFrame, length: int = 50) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_BYTES))
+    buckets, crowd = max(1, -(-total // BUCKET_BYTES)), CROWD_BYTES
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,11 +391,14 @@ def repeated_ranges(documents: DataFrame, length: int = 50) -> DataFrame:
             data, offsets = flat_bytes(batch.column(1))
             for a, b in row_slices(offsets, BATCH_BYTES):
                 own, spans = offsets[a : b + 1], batch.column(2).slice(a, b - a).to_pylist()
-                yield _sent(ids[a:b], data[own[0] : own[-1]], own - own[0], spans, length, buckets)
-
-    asked = docs.mapInArrow(ask, "bucket int, anchor binary, doc binary, at binary, size binary")
-    shared = asked.groupBy("bucket").applyInArrow(lambda group: _answered(group, buckets), _SPAN_SHAPE)
-    places = shared.groupBy("bucket").applyInArrow(_merged, _MERGED_SHAPE).checkpoint()
+                yield _sent(ids[a:b], data[own[0] : own[-1]], own - own[0], spans, length, buckets, crowded)
+
+    asked = docs.mapInArrow(ask, "bucket int, anchor binary, doc binary, at binary, size binary, every binary")
+    shared = asked.groupBy("bucket").applyInArrow(lambda group: _answered(group, buckets, crowd), _SPAN_SHAPE)
+    answers = shared.groupBy("bucket").applyInArrow(_merged, _MERGED_SHAPE).checkpoint()
+    # Each of these anchors has megabytes of text, so there are few.
+    crowded = np.array([row["_doc"] for row in answers.where("_spans IS NULL").collect()], np.uint32)
+    places = answers.where("_spans IS NOT NULL")
     held = docs.join(broadcast_if_small(places), docs["doc_id"] == places["_doc"]).select("doc_id", "text", "_spans")
     blocks = held.mapInArrow(send, "bucket int, " + ", ".join(f"{name} binary" for name in [*_PARTS, "text"]))
     found = blocks.groupBy("bucket").applyInArrow(lambda group: _repeats(group, length, buckets), _SPAN_SHAPE)

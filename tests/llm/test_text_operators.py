@@ -16,12 +16,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import language_id, toxicity
+from tarmac.llm.arrays import flat_bytes, unpacked
 from tarmac.llm.line_dedup import without_repeated_chunks
 from tarmac.llm.packing import fill_plan, packed_pieces, tokenizer_path
 from tarmac.llm.piece_codec import decoded, encoded
 from tarmac.llm.shingle_join import near_duplicate_sets
 from tarmac.llm.suffix_array import suffix_array
-from tarmac.llm.suffix_dedup import without_repeated_strings
+from tarmac.llm.suffix_dedup import _sent, window_blocks, without_repeated_strings
 
 # Extra columns with names that the operators use inside.
 SHAPE = "doc_id long, text string, bucket int, _doc string"
@@ -64,7 +65,10 @@ def test_some_suffixes_are_sorted_by_their_beginnings(monkeypatch, alphabet):
         assert sorted(found) == np.flatnonzero(wanted).tolist() and begins == sorted(begins)
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [8 << 20, 2000, 0])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr("tarmac.llm.suffix_dedup.CROWD_BYTES", most)
+    monkeypatch.setattr("tarmac.llm.suffix_dedup.BUCKET_BYTES", (8 << 20) if most else 50_000)
     texts = odd_texts()
     got = {r.doc_id: r for r in without_repeated_strings(table(spark, texts).repartition(5), 50).collect()}
     seen: set[bytes] = set()
@@ -82,6 +86,20 @@ def test_repeated_strings_equal_brute_force(spark):
         assert (got[i].bucket, got[i]._doc) == (7, "x")
 
 
+def test_a_passage_in_many_documents_is_spread_over_tasks(spark, monkeypatch):
+    r = random.Random(4)
+    passage = prose(r, 12)
+    texts = [prose(r, 8) + passage + prose(r, 8) for _ in range(600)]
+    monkeypatch.setattr("tarmac.llm.suffix_dedup.CROWD_BYTES", 10_000)
+    assert without_repeated_strings(table(spark, texts), 50).where("removed_bytes >= 50").count() == 599
+    data, offsets = flat_bytes(pa.array(texts))
+    whole = [[{"at": 0, "size": len(t.encode())}] for t in texts]
+    anchors = np.unique(window_blocks(data, offsets, 50)[0] | np.uint64(1)).astype(np.uint32)
+    parts = _sent(np.arange(600), data, offsets, whole, 50, 16, anchors)
+    sizes = [len(unpacked(pa.chunked_array([[x]]), np.uint64)) for x in parts["told"].to_pylist()]
+    assert len(sizes) == 16 and max(sizes) < 0.1 * sum(sizes)
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 50)])
 def test_shingle_groups_equal_brute_force(spark, words, percent):
     texts = odd_texts()[:-2]
