@@ -64,8 +64,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents, placed in sequences of 2048 tokens."""
-    return packed_pieces(docs, tokenizer_path("word_bpe_49k.json"), capacity=2048, end_id=0, keep_ids=False)
+    """Token pieces of all documents with their ids, placed in sequences of 2048 tokens."""
+    return packed_pieces(docs, tokenizer_path("word_bpe_49k.json"), capacity=2048, end_id=0, keep_ids=True)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
 from tarmac.llm import language_id, toxicity
 from tarmac.llm.arrays import flat_bytes, unpacked
 from tarmac.llm.line_dedup import without_repeated_chunks
@@ -200,6 +201,11 @@ def test_packed_pieces_restore_the_ids(spark):
     assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 64 + 1
 
 
+def test_the_pipeline_ends_with_token_ids(spark):
+    rows = pack_sequences(spark, table(spark, ["ant bee", "cat"]), "").collect()
+    assert all(len(r.ids) == r.length and r.ids[-1] == 0 for r in rows) and len(rows) == 2
+
+
 def test_pieces_agree_with_the_original_library(spark):
     import sentencepiece
 
