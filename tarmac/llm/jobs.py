@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import language_id, toxicity
+from tarmac.llm.decontaminate import contamination
 from tarmac.llm.embedding_dedup import near_duplicates
 from tarmac.llm.exact_search import integer_vectors, top_k_products
+from tarmac.llm.hard_negatives import hard_negatives, labelled_vectors
 from tarmac.llm.line_dedup import without_repeated_chunks
 from tarmac.llm.packing import packed_pieces, tokenizer_path
+from tarmac.llm.phrases import collocations
 from tarmac.llm.piece_codec import encoded
 from tarmac.llm.shingle_join import near_duplicate_sets
 from tarmac.llm.suffix_dedup import without_repeated_strings
@@ -89,3 +92,32 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rows = encoded(docs, tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
     return rows.select("doc_id", F.size("ids").alias("n_ids"), "ids", "parity")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in runs of ten words, or whole shorter
+    items, of the benchmark."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination(documents, read_table(spark, data_dir, "benchmark"), words=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"), least=30, longest=4, covered=80, best=2000)
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. One label in seven is moved on
+    by one, so that some rows of one group carry different labels."""
+    table = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = labelled_vectors(table.withColumn("label", moved))
+    return hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0), positives=5, negatives=5, percent=80)
