@@ -7,9 +7,10 @@ without its first word have reached the least count, and then for one full
 round. So phrases of all lengths are counted side by side, and a phrase that
 can't be frequent hardly costs anything.
 
-When a phrase reached the least count is kept in a table of fixed size, which is
-broadcast to every scan. Phrases that share a slot of it share the earliest
-time; that lets a few rare phrases be counted as well, but never changes a count.
+These scans count hashes of phrases. When a hash reached the least count is kept
+in a table of fixed size, which is broadcast to every scan; hashes that share a
+slot of it share the earliest time. So every frequent phrase is found, and a few
+rare ones by chance. A last scan counts those found by their words.
 """
 
 from __future__ import annotations
@@ -38,11 +39,15 @@ SLICE_BYTES = 8 << 20
 
 NEVER = 255
 
-ENCODED = "shard int, lang string, words array<binary>, ids binary, size long"
+ENCODED = "shard int, lang string, words array<binary>, hashes binary, ids binary, size long"
 ENCODED_ARROW = pa.schema(
-    [("shard", pa.int32()), ("lang", pa.string()), ("words", pa.list_(pa.binary())), ("ids", pa.binary()), ("size", pa.int64())]
+    [("shard", pa.int32()), ("lang", pa.string()), ("words", pa.list_(pa.binary()))]
+    + [("hashes", pa.binary()), ("ids", pa.binary()), ("size", pa.int64())]
 )
-COUNTED = "lang string, phrase string, length int, slot int, last int, n long"
+COUNTED = "hash long, longest boolean, last int, n long"
+
+#: Rows that a scan returns at once.
+BATCH_ROWS = 1 << 17
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -76,9 +81,11 @@ def encoded_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.n
 
 
 def _encode(documents: DataFrame) -> DataFrame:
-    """Texts as rows (shard, lang, words, ids, size) of about ``SLICE_BYTES`` each.
+    """Texts as rows (shard, lang, words, hashes, ids, size) of about ``SLICE_BYTES``
+    or less.
 
-    ``ids`` holds ``size`` word numbers, inverted where a word opens a piece.
+    ``ids`` holds ``size`` word numbers, inverted where a word opens a piece;
+    ``hashes`` are those of the words in their language.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +97,10 @@ def _encode(documents: DataFrame) -> DataFrame:
             words, ids, opens = encoded_words(data, offsets)
             shard = xxhash.xxh64_intdigest(lang.encode() + data[:4096].tobytes()) % SHARDS
             ids = np.where(opens, ~ids, ids).astype(np.int32)
-            row = {"shard": shard, "lang": lang, "words": words.to_pylist(), "ids": ids.tobytes(), "size": len(ids)}
-            return pa.RecordBatch.from_pylist([row], ENCODED_ARROW)
+            seed, words = xxhash.xxh64_intdigest(lang.encode()), words.to_pylist()
+            hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+            row = {"shard": shard, "lang": lang, "words": words, "hashes": hashes.tobytes()}
+            return pa.RecordBatch.from_pylist([row | {"ids": ids.tobytes(), "size": len(ids)}], ENCODED_ARROW)
 
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string()).fill_null("")
@@ -109,76 +118,101 @@ def _encode(documents: DataFrame) -> DataFrame:
     return known.mapInArrow(encode, ENCODED)
 
 
-def active_phrases(
-    hashes: np.ndarray, ids: np.ndarray, opens: np.ndarray, reached: np.ndarray, step: int, longest: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The phrases to count in this step, by length: places, slots, and the step
-    that ends their round.
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
 
-    ``hashes`` are those of the words that ``ids`` numbers; ``reached`` holds for
-    each slot the step in which a phrase there became frequent.
-    """
-    shift = np.uint64(65 - len(reached).bit_length())
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    word = phrase = hashes[ids]
-    slots = (phrase >> shift).astype(np.int32)
-    if step < SHARDS:
-        yield 1, np.arange(len(ids)), slots, np.full(len(ids), SHARDS - 1, np.int32)
-    for length in range(2, longest + 1):
-        # A phrase without its last word and without its first: neighbours here.
-        since = reached[slots]
-        since = np.maximum(since[:-1], since[1:])
-        phrase = mixed(phrase[:-1] * odd + word[length - 1 :])
-        slots = (phrase >> shift).astype(np.int32)
-        last = since.astype(np.int32) + SHARDS
-        open_ = (since < step) & (last >= step)
-        for i in range(1, length):
-            open_ &= ~opens[i : i + len(phrase)]
-        found = np.flatnonzero(open_)
-        if len(found):
-            yield length, found, slots[found], last[found]
+
+def _phrases(row: dict, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All stretches of 1 to ``longest`` words of an encoded row, by length: their
+    hashes, and whether each lies within one piece."""
+    ids, opens = row["ids"], row["opens"]
+    word = np.frombuffer(row["hashes"], np.uint64)[ids]
+    phrase, inside = word, np.ones(len(ids), bool)
+    for length in range(1, min(longest, len(ids)) + 1):
+        if length > 1:
+            phrase = mixed(phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[length - 1 :])
+            inside = inside[:-1] & ~opens[length - 1 :]
+        yield length, phrase, inside
+
+
+def active_phrases(
+    found: Iterator[tuple[int, np.ndarray, np.ndarray]], reached: np.ndarray, step: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The phrases to count in this step, by length: hashes, and the step that ends
+    each one's round. ``reached`` holds for each slot the step in which it became
+    frequent."""
+    before = np.zeros(0, np.uint8)
+    for length, phrase, inside in found:
+        if length == 1:
+            last = np.full(len(phrase), SHARDS - 1, np.int32)
+            open_ = last >= step
+        else:
+            # A phrase without its last word and without its first: neighbours here.
+            since = np.maximum(before[:-1], before[1:])
+            last = since.astype(np.int32) + SHARDS
+            open_ = inside & (since < step) & (last >= step)
+        yield length, phrase[open_], last[open_]
+        before = reached[_slots(phrase, reached)]
 
 
 def _different(ids: np.ndarray, at: np.ndarray, length: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number in ``at`` of one place of each different phrase, and its count."""
+    """One place in ``ids`` of each different phrase that starts at ``at``, and its count."""
     key = ids[at].astype(np.int64)
     for i in range(1, length):
         if i > 1:
             key = np.unique(key, return_inverse=True)[1]
         key = key * words + ids[at + i]
-    return np.unique(key, return_index=True, return_counts=True)[1:]
+    _, first, count = np.unique(key, return_index=True, return_counts=True)
+    return at[first], count
+
+
+def _encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            ids = np.frombuffer(row["ids"], np.int32)
+            yield row | {"ids": np.where(ids < 0, ~ids, ids), "opens": ids < 0}
 
 
 def _scan(texts: DataFrame, reached: np.ndarray, step: int, longest: int) -> DataFrame:
-    """Counts of the phrases that are active in this step, in some of the texts."""
+    """Counts of the phrases that are active in this step, by hash."""
     table = texts.sparkSession.sparkContext.broadcast(reached)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                words, lang, ids = row["words"], row["lang"], np.frombuffer(row["ids"], np.int32)
-                opens = ids < 0
-                ids = np.where(opens, ~ids, ids)
-                seed = xxhash.xxh64_intdigest(lang.encode())
-                hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
-                known = pa.array(words, pa.binary()).cast(pa.string())
-                for length, at, slots, last in active_phrases(hashes, ids, opens, table.value, step, longest):
-                    first, count = _different(ids, at, length, len(words))
-                    for a in range(0, len(first), 100_000):
-                        own = first[a : a + 100_000]
-                        parts = [known.take(pa.array(ids[at[own] + i])) for i in range(length)]
-                        columns = [
-                            pa.array([lang] * len(own), pa.string()),
-                            pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0],
-                            pa.array(np.full(len(own), length, np.int32)),
-                            pa.array(slots[own]),
-                            pa.array(last[own]),
-                            pa.array(count[a : a + 100_000]),
-                        ]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "length", "slot", "last", "n"])
-
-    return texts.select("lang", "words", "ids").mapInArrow(scan, COUNTED)
+        for row in _encoded_rows(batches):
+            for length, phrase, last in active_phrases(_phrases(row, longest), table.value, step):
+                phrase, first, count = np.unique(phrase, return_index=True, return_counts=True)
+                final = pa.array(np.full(len(phrase), length == longest))
+                columns = [pa.array(phrase.view(np.int64)), final, pa.array(last[first]), pa.array(count)]
+                whole = pa.RecordBatch.from_arrays(columns, ["hash", "longest", "last", "n"])
+                yield from (whole.slice(a, BATCH_ROWS) for a in range(0, len(phrase), BATCH_ROWS))
+
+    return texts.select("hashes", "ids").mapInArrow(scan, COUNTED)
+
+
+def _by_words(texts: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
+    """Counts (lang, phrase, length, n) of all phrases whose slot is frequent."""
+    table = texts.sparkSession.sparkContext.broadcast(reached)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _encoded_rows(batches):
+            ids, known = row["ids"], pa.array(row["words"], pa.binary()).cast(pa.string())
+            for length, phrase, inside in _phrases(row, longest):
+                at = np.flatnonzero(inside & (table.value[_slots(phrase, table.value)] != NEVER))
+                first, count = _different(ids, at, length, len(known))
+                for a in range(0, len(first), BATCH_ROWS):
+                    own = first[a : a + BATCH_ROWS]
+                    parts = [known.take(pa.array(ids[own + i])) for i in range(length)]
+                    columns = [
+                        pa.array([row["lang"]] * len(own), pa.string()),
+                        pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0],
+                        pa.array(np.full(len(own), length, np.int32)),
+                        pa.array(count[a : a + BATCH_ROWS]),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "length", "n"])
+
+    found = texts.select("lang", "words", "hashes", "ids").mapInArrow(scan, "lang string, phrase string, length int, n long")
+    return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -200,21 +234,25 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     counts, step, newest = spark.createDataFrame([], COUNTED), 0, 0
     while step <= newest + SHARDS:
         new = _scan(texts.where(F.col("shard") == step % SHARDS), reached, step, longest)
-        total = counts.union(new).groupBy("lang", "phrase", "length", "slot", "last").agg(F.sum("n").alias("n"))
-        # After its round a phrase that is still rare stays so.
+        total = counts.union(new).groupBy("hash", "longest", "last").agg(F.sum("n").alias("n"))
+        # After its round a phrase is either frequent, and its slot says so, or rare.
         total.where((F.col("n") >= least) | (F.col("last") > step)).write.parquet(f"{folder}/step-{step}")
         counts = spark.read.schema(COUNTED).parquet(f"{folder}/step-{step}")
-        # One number for each slot of the table comes back, at most.
-        slots = counts.where((F.col("n") >= least) & (F.col("length") < longest)).select("slot").distinct()
-        slots = slots.toArrow().column(0).to_numpy()
-        fresh = slots[reached[slots] == NEVER]
-        if len(fresh):
+        # Two numbers for each slot of the table come back, at most.
+        slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS).cast("int").alias("slot")
+        found = counts.where(F.col("n") >= least).select(slot, "longest").distinct().toArrow()
+        slots, final = (found.column(i).to_numpy() for i in (0, 1))
+        fresh = reached[slots] == NEVER
+        if fresh.any():
             reached = reached.copy()
-            reached[fresh] = step
-            newest = step
+            reached[slots[fresh]] = step
+            # Nothing longer waits for the longest phrases.
+            newest = newest if final[fresh].all() else step
+        counts = counts.where(F.col("last") > step)
         step += 1
-    found = counts.where(F.col("n") >= least).select("lang", "phrase", "length", "n")
-    return found, texts.groupBy("lang").agg(F.sum("size").alias("n"))
+    path = f"{folder}/phrases"
+    _by_words(texts, reached, longest).where(F.col("n") >= least).write.parquet(path)
+    return spark.read.parquet(path), texts.groupBy("lang").agg(F.sum("size").alias("n"))
 
 
 def collocations(
