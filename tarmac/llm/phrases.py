@@ -8,9 +8,10 @@ round. So phrases of all lengths are counted side by side, and a phrase that
 can't be frequent hardly costs anything.
 
 These scans count hashes of phrases. When a hash reached the least count is kept
-in a table of fixed size, which is broadcast to every scan; hashes that share a
-slot of it share the earliest time. So every frequent phrase is found, and a few
-rare ones by chance. A last scan counts those found by their words.
+in a table of fixed size, which is broadcast to every scan. A hash has two slots
+there and counts as frequent from the later of their times on. So every frequent
+phrase is found, and a few rare ones by chance, whose slots others share. A last
+scan counts those found by their words.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tarmac.sources.storage import output_folder
 SHARDS = 3
 
 #: Slots of the table of frequent phrases (one byte each), as a power of two.
-SLOT_BITS = 23
+SLOT_BITS = 25
 
 #: Bytes of text that are encoded and counted together.
 SLICE_BYTES = 8 << 20
@@ -118,8 +119,11 @@ def _encode(documents: DataFrame) -> DataFrame:
     return known.mapInArrow(encode, ENCODED)
 
 
-def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
+def _since(hashes: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """The step in which each hash became frequent, by its two slots."""
+    bits = len(reached).bit_length() - 1
+    first = reached[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
+    return np.maximum(first, reached[(hashes << np.uint64(bits) >> np.uint64(64 - bits)).astype(np.int64)])
 
 
 def _phrases(row: dict, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -152,7 +156,7 @@ def active_phrases(
             last = since.astype(np.int32) + SHARDS
             open_ = inside & (since < step) & (last >= step)
         yield length, phrase[open_], last[open_]
-        before = reached[_slots(phrase, reached)]
+        before = _since(phrase, reached)
 
 
 def _different(ids: np.ndarray, at: np.ndarray, length: int, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,14 +195,14 @@ def _scan(texts: DataFrame, reached: np.ndarray, step: int, longest: int) -> Dat
 
 
 def _by_words(texts: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
-    """Counts (lang, phrase, length, n) of all phrases whose slot is frequent."""
+    """Counts (lang, phrase, length, n) of all phrases whose hash is frequent."""
     table = texts.sparkSession.sparkContext.broadcast(reached)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _encoded_rows(batches):
             ids, known = row["ids"], pa.array(row["words"], pa.binary()).cast(pa.string())
             for length, phrase, inside in _phrases(row, longest):
-                at = np.flatnonzero(inside & (table.value[_slots(phrase, table.value)] != NEVER))
+                at = np.flatnonzero(inside & (_since(phrase, table.value) != NEVER))
                 first, count = _different(ids, at, length, len(known))
                 for a in range(0, len(first), BATCH_ROWS):
                     own = first[a : a + BATCH_ROWS]
@@ -235,11 +239,12 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     while step <= newest + SHARDS:
         new = _scan(texts.where(F.col("shard") == step % SHARDS), reached, step, longest)
         total = counts.union(new).groupBy("hash", "longest", "last").agg(F.sum("n").alias("n"))
-        # After its round a phrase is either frequent, and its slot says so, or rare.
+        # After its round a phrase is either frequent, and its slots say so, or rare.
         total.where((F.col("n") >= least) | (F.col("last") > step)).write.parquet(f"{folder}/step-{step}")
         counts = spark.read.schema(COUNTED).parquet(f"{folder}/step-{step}")
         # Two numbers for each slot of the table come back, at most.
-        slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS).cast("int").alias("slot")
+        places = [F.shiftrightunsigned(h, 64 - SLOT_BITS) for h in (F.col("hash"), F.shiftleft("hash", SLOT_BITS))]
+        slot = F.explode(F.array(*places)).alias("slot")
         found = counts.where(F.col("n") >= least).select(slot, "longest").distinct().toArrow()
         slots, final = (found.column(i).to_numpy() for i in (0, 1))
         fresh = reached[slots] == NEVER
