@@ -65,13 +65,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(rows, np.int64)
-    # Words as numbers in an odd base, read from the left; spaces add nothing.
+    # Each letter at each place of a word has a value of its own, and these are summed.
     length = np.diff(np.append(starts, len(data)))
     place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.append(starts[0], length))
-    powers = np.ones(int(place.max()) + 1, np.uint64)
-    np.multiply.accumulate(np.full(len(powers) - 1, _ODD), out=powers[1:])
-    letter = mixed(np.arange(1, 257, dtype=np.uint64))[_LOWER[data]]
-    word = mixed(np.add.reduceat(np.where(solid, letter * powers[place], np.uint64(0)), starts))
+    letter = mixed(mixed((place.astype(np.uint64) << np.uint64(8)) + _LOWER[data] + np.uint64(1)))
+    word = mixed(np.add.reduceat(np.where(solid, letter, np.uint64(0)), starts))
     row = np.searchsorted(offsets, starts, side="right") - 1
     count = np.bincount(row, minlength=rows)
     first = np.cumsum(count) - count

@@ -285,3 +285,13 @@ def test_empty_tables(spark):
         assert found.count() == 0
     languages, weights = language_id.fit(empty.withColumn("lang", F.lit("a")))
     assert language_id.document_languages(empty, languages, weights).count() == 0
+
+
+def test_words_that_mirror_each_other_keep_their_own_hashes(spark):
+    """Sums of powers can't tell such words apart; both are made up by doubling."""
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    docs = spark.createDataFrame([(1, one), (2, other), (3, one)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicate_sets(docs, words=3, threshold=0.9).collect()}
+    assert groups == {1: 1, 2: 2, 3: 1}
