@@ -82,3 +82,10 @@ def haversine_miles(
 def normalized_sex(sex: Column | str) -> Column:
     """Sex code trimmed and upper-cased, so 'f ' and 'F' agree."""
     return F.upper(F.trim(_col(sex)))
+
+
+def clean_code(code: Column | str) -> Column:
+    """An airport code without outer spaces, letters a to z made capital; null
+    if nothing is left."""
+    small = "abcdefghijklmnopqrstuvwxyz"
+    return F.nullif(F.translate(F.trim(_col(code)), small, small.upper()), F.lit(""))

@@ -89,6 +89,22 @@ def feature_stages(
     return stages
 
 
+def encode_unseen(model: PipelineModel, df: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Transform rows with fitted ``feature_stages``, unseen categories included.
+
+    A category that the fitted rows lack is encoded like the last one, which has
+    no slot: as zeros.
+    """
+    indexer, *rest = model.stages
+    keep = indexer.copy().setHandleInvalid("keep")
+    out = keep.transform(df)
+    for column, labels in zip(categorical, indexer.labelsArray, strict=True):
+        index = F.least(F.col(f"{column}_index"), F.lit(float(len(labels) - 1)))
+        # The encoder reads the number of categories from its own model, not from here.
+        out = out.withColumn(f"{column}_index", index)
+    return PipelineModel(stages=rest).transform(out)
+
+
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The indexer's vocabulary as a distributed table.
 

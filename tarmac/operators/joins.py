@@ -86,9 +86,9 @@ def join_left_on(
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
-def join_left_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on a column both sides share; the key appears once, first."""
-    return left.join(right, key, "left")
+def join_left_using(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Left join on one or more columns both sides share; they appear once, first."""
+    return left.join(right, key if isinstance(key, str) else list(key), "left")
 
 
 def role_dimension(

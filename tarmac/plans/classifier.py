@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarmac.functions.scalars import normalized_sex
-from tarmac.ml.classify import coefficient_table, fit_classifier, rank_auc_grouped
-from tarmac.ml.features import category_index, feature_pipeline, feature_stages, training_frame
+from tarmac.ml.backoff import backoff_share
+from tarmac.ml.classify import area_under_roc, coefficient_table, fit_classifier, fit_logistic, rank_auc_grouped
+from tarmac.ml.features import category_index, encode_unseen, feature_pipeline, feature_stages, training_frame
 from tarmac.plans.names import kept_flag
 from tarmac.plans.tables import baby_names
 
@@ -165,6 +166,65 @@ def name_initial_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame
     return auc.select("area_under_roc", F.lit(initials).cast("int").alias("initials"), "positive_rows", "negative_rows")
 
 
+def predict_missing_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely sex of every row that lacks a usable one.
+
+    Shares of boys are learnt by ever finer groups: the end of the name, the name
+    whatever its case, the name as written, and that by state and by decade. A name
+    or state never seen falls back on the coarser groups.
+    """
+    b = baby_names(spark, data_dir)
+    plain = F.lower(F.trim("name"))
+    decade = F.floor(F.col("year") / 10)
+    levels = [
+        {"end": F.right(plain, F.lit(2))},
+        {"plain": plain},
+        {"name": F.col("name")},
+        {"name": F.col("name"), "state": F.col("state")},
+        {"name": F.col("name"), "decade": decade},
+    ]
+    missing = b.where(~F.coalesce(normalized_sex("sex").isin("F", "M"), F.lit(False)))
+    # Rows that agree in all that counts are predicted once.
+    cases = missing.select("name", "state", "year").distinct()
+    scored = backoff_share(training_rows(b), cases, F.col("sex") == "M", levels)
+    scored = scored.withColumnsRenamed({c: f"_{c}" for c in cases.columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cases.columns]
+    return missing.join(scored, same).select(
+        "state", "year", "name", "count",
+        F.when(F.col("share") > 0.5, "M").otherwise("F").alias("predicted_sex"),
+        F.col("share").alias("male_probability"),
+    )
+
+
+def tune_sex_classifier(
+    spark: SparkSession, data_dir: str, last_year: int = 2004, penalties: tuple[float, ...] = (0.3, 0.03, 0.003, 0.0003)
+) -> DataFrame:
+    """Fit the classifier under several penalties on the years up to ``last_year``,
+    judge each on the later ones, and mark the best.
+
+    Names and states that only later years have are encoded as zeros. The area is
+    null where the later years hold one sex only.
+    """
+    kept = training_rows(baby_names(spark, data_dir))
+    model, train = feature_pipeline(kept.where(F.col("year") <= last_year), feature_stages(CATEGORICAL, NUMERIC, LABEL))
+    train = training_frame(train, "label").persist()
+    later = encode_unseen(model, kept.where(F.col("year") > last_year), CATEGORICAL)
+    later = training_frame(later, "label").persist()
+    sizes = [train.count(), later.count()]
+    both = later.select("label").distinct().count() == 2
+    found = []
+    for penalty in penalties:
+        fitted = fit_logistic(train, reg=penalty)
+        area = area_under_roc(fitted, later) if both else None
+        found.append((float(penalty), *sizes, int(fitted.coefficients.numNonzeros()), area))
+    train.unpersist()
+    later.unpersist()
+    best = max(found, key=lambda row: (-1 if row[4] is None else row[4], row[0]))
+    rows = [(*row, row is best and row[4] is not None) for row in found]
+    shape = "regularisation double, training_rows bigint, validation_rows bigint, nonzero_coefficients int, area_under_roc double, chosen boolean"
+    return spark.createDataFrame(rows, shape)
+
+
 _KEPT = "upper(trim(sex)) IN ('F', 'M') AND name IS NOT NULL AND state IS NOT NULL AND year IS NOT NULL"
 
 INDEX_NAME_CATEGORIES_SQL = """

@@ -9,6 +9,7 @@ from tarmac.sources.tables import read_table
 FLIGHTS = "flights"
 AIRPORT_CODES = "airport_codes"
 BABY_NAMES = "baby_names"
+TRAFFIC_FILINGS = "traffic_filings"
 
 # Default reporting year of the top-ten destination report.
 REPORT_YEAR = 2008
@@ -46,3 +47,8 @@ def airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def baby_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly given-name counts by state and sex."""
     return read_table(spark, data_dir, BABY_NAMES)
+
+
+def traffic_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly inbound passengers per airport as carriers filed them."""
+    return read_table(spark, data_dir, TRAFFIC_FILINGS)

@@ -52,20 +52,30 @@ def flights_stream(
     return reader.parquet(folder)
 
 
-def _data_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The flights table of a data folder read as a stream, be it one file or
-    a folder of files.
+def table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """A Parquet table of a data folder read as a stream, be it one file or a
+    folder of files; the schema is the stored one unless another is given.
 
     Spark takes no single file as a stream's path, but it takes a pattern; one
     letter in brackets makes the table's own path one.
     """
-    path = table_path(data_dir, FLIGHTS)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def _data_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return table_stream(spark, data_dir, FLIGHTS, max_files_per_trigger)
+
+
 def snapshot_writer(path: str, keep: int = 2):
     """A ``foreachBatch`` function writing batch N, with a ``batch_id``
     column, as partition ``slot=N % keep`` of ``path``; replaying batch N
@@ -87,9 +97,13 @@ def snapshot_writer(path: str, keep: int = 2):
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by ``snapshot_writer``."""
-    snapshots = spark.read.parquet(path)
+def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest complete snapshot written by ``snapshot_writer``.
+
+    With the snapshots' ``schema`` a stream that has had no rows yet gives an
+    empty table."""
+    reader = spark.read.schema(f"{schema}, batch_id long, slot int") if schema else spark.read
+    snapshots = reader.parquet(path)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id", "slot")
 
