@@ -16,19 +16,26 @@ import inspect
 import sys
 
 from tarmac.plans import (
+    airports,
     classifier,
     coordinates,
     enrichment,
     estimates,
+    filings,
+    forecasts,
     loading,
     names,
+    network,
     quality,
     reports,
     traffic,
 )
-from tarmac.streaming import flight_jobs
+from tarmac.streaming import filing_jobs, flight_jobs
 
-MODULES = [reports, traffic, enrichment, coordinates, quality, names, classifier, estimates, loading, flight_jobs]
+MODULES = [
+    reports, traffic, enrichment, coordinates, airports, network, filings, forecasts, quality, names, classifier,
+    estimates, loading, flight_jobs, filing_jobs,
+]
 
 
 def jobs() -> dict:

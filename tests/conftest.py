@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flights", "airport_codes", "baby_names"]
+TABLES = ["flights", "airport_codes", "baby_names", "traffic_filings"]
 
 
 def data_root() -> str:
