@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,11 +181,12 @@ def _encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _scan(texts: DataFrame, reached: np.ndarray, step: int, longest: int) -> DataFrame:
     """Counts of the phrases that are active in this step, by hash."""
-    table = texts.sparkSession.sparkContext.broadcast(reached)
+    table = texts.sparkSession.sparkContext.broadcast(zstandard.compress(reached.tobytes()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zstandard.decompress(table.value), np.uint8)
         for row in _encoded_rows(batches):
-            for length, phrase, last in active_phrases(_phrases(row, longest), table.value, step):
+            for length, phrase, last in active_phrases(_phrases(row, longest), since, step):
                 phrase, first, count = np.unique(phrase, return_index=True, return_counts=True)
                 final = pa.array(np.full(len(phrase), length == longest))
                 columns = [pa.array(phrase.view(np.int64)), final, pa.array(last[first]), pa.array(count)]
@@ -196,13 +198,14 @@ def _scan(texts: DataFrame, reached: np.ndarray, step: int, longest: int) -> Dat
 
 def _by_words(texts: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
     """Counts (lang, phrase, length, n) of all phrases whose hash is frequent."""
-    table = texts.sparkSession.sparkContext.broadcast(reached)
+    table = texts.sparkSession.sparkContext.broadcast(zstandard.compress(reached.tobytes()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zstandard.decompress(table.value), np.uint8)
         for row in _encoded_rows(batches):
             ids, known = row["ids"], pa.array(row["words"], pa.binary()).cast(pa.string())
             for length, phrase, inside in _phrases(row, longest):
-                at = np.flatnonzero(inside & (_since(phrase, table.value) != NEVER))
+                at = np.flatnonzero(inside & (_since(phrase, since) != NEVER))
                 first, count = _different(ids, at, length, len(known))
                 for a in range(0, len(first), BATCH_ROWS):
                     own = first[a : a + BATCH_ROWS]
