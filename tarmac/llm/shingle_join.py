@@ -156,9 +156,15 @@ def piece_keys(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[
             again = empty[own]
             gram, own = gram[again], own[again]
         else:
-            last = np.unique(own)
-            keys.append(mixed((level[last] + up).astype(np.uint64) + np.uint64(1 << 63)))
-            owners.append(last)
+            # Of two such sets that reach the threshold, each has an n-gram of the
+            # other among its first ones, in the order of their hashes.
+            order = np.lexsort([gram, own])
+            gram, own = gram[order], own[order]
+            held = np.bincount(own, minlength=len(sizes))
+            place = np.arange(len(own)) - (np.cumsum(held) - held)[own]
+            first = place <= held[own] - np.ceil(threshold * held[own] - 1e-9)
+            keys.append(mixed(gram[first] ^ np.uint64(1 << 63)))
+            owners.append(own[first])
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
