@@ -30,8 +30,9 @@ from tarmac.sources.storage import checkpoint_root
 #: Bytes of text whose words are looked up at once.
 SLICE_BYTES = 4 << 20
 
-#: Distinct words whose tokens a worker remembers, at most.
-KNOWN_WORDS = 700_000
+#: Distinct words whose tokens a worker remembers, at most. They stay in memory
+#: between tasks, those of other jobs included.
+KNOWN_WORDS = 200_000
 
 #: How strongly the solution in fractions avoids sequences beyond the fewest.
 SHARPNESS = 100.0

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import flat_bytes, ranges, row_slices
-from tarmac.llm.packing import KNOWN_WORDS, SLICE_BYTES
+from tarmac.llm.packing import SLICE_BYTES
 
 MARK = "▁"
 
+#: Distinct words whose tokens a worker remembers, at most.
+KNOWN_WORDS = 700_000
+
 
 def model_parts(definition: bytes):
     """The fields of a SentencePiece model file."""
