@@ -18,6 +18,7 @@ import sys
 from tarmac.plans import (
     airports,
     classifier,
+    cleaning,
     coordinates,
     enrichment,
     estimates,
@@ -33,7 +34,7 @@ from tarmac.plans import (
 from tarmac.streaming import filing_jobs, flight_jobs
 
 MODULES = [
-    reports, traffic, enrichment, coordinates, airports, network, filings, forecasts, quality, names, classifier,
+    reports, traffic, enrichment, coordinates, airports, network, filings, forecasts, cleaning, quality, names, classifier,
     estimates, loading, flight_jobs, filing_jobs,
 ]
 

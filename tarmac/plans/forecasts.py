@@ -1,11 +1,13 @@
-"""Passenger forecasts for the coming year, judged on a year held back."""
+"""Expected passengers: forecasts for the coming year, and demand between cities."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.tables import flights
+from tarmac.plans.tables import REPORT_YEAR, flights
 
 CODE = "destination_airport_code"
 
@@ -57,3 +59,41 @@ def forecast_destination_passengers(spark: SparkSession, data_dir: str, year: in
         F.coalesce("passengers", F.lit(0)).cast("bigint").alias("actual_passengers"),
         F.col("forecast").alias("forecast_passengers"),
     )
+
+
+def route_demand_gap(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """City pairs with the passengers that their populations and distance suggest.
+
+    One least-squares fit over all pairs explains the logarithm of passengers by
+    those of both populations and of the distance.
+    """
+    key = ["origin_city", "destination_city"]
+    populations = ["origin_population", "destination_population"]
+    rows = flights(spark, data_dir).where((F.col("flight_year") == year) & (F.col(key[0]) != F.col(key[1])))
+    pairs = rows.groupBy(*key).agg(
+        F.sum("passengers").alias("passengers"),
+        *[F.max(c).alias(c) for c in populations],
+        F.min(F.when(F.col("distance") > 0, F.col("distance"))).alias("distance"),
+    )
+    pairs = pairs.where(" AND ".join(f"{c} > 0" for c in ["passengers", *populations, "distance"])).persist()
+    if pairs.isEmpty():
+        none = F.lit(None).cast("double")
+        return pairs.withColumns({"expected_passengers": none, "demand_ratio": none})
+    logs = {f"_{c}": F.log(F.col(c).cast("double")) for c in ["passengers", *populations, "distance"]}
+    explained = VectorAssembler(inputCols=[c for c in logs if c != "_passengers"], outputCol="_features")
+    frame = explained.transform(pairs.withColumns(logs))
+    fit = LinearRegression(featuresCol="_features", labelCol="_passengers", predictionCol="_fitted", solver="normal").fit(frame)
+    expected = F.exp("_fitted")
+    out = fit.transform(frame).select(
+        *pairs.columns, expected.alias("expected_passengers"), (F.col("passengers") / expected).alias("demand_ratio")
+    )
+    pairs.unpersist()
+    return out
+
+
+ROUTE_DEMAND_PAIRS_SQL = """
+SELECT origin_city, destination_city, CAST(sum(passengers) AS BIGINT) AS passengers, max(origin_population) AS origin_population,
+       max(destination_population) AS destination_population, min(distance) FILTER (WHERE distance > 0) AS distance
+FROM flights WHERE flight_year = 2008 AND origin_city <> destination_city GROUP BY 1, 2
+HAVING sum(passengers) > 0 AND max(origin_population) > 0 AND max(destination_population) > 0 AND max(distance) > 0
+"""

@@ -221,3 +221,19 @@ def test_tuning_judges_on_later_years(spark):
     area = ((one[:, None] > other).mean() + (one[:, None] >= other).mean()) / 2
     assert best.area_under_roc >= area - 0.03
     assert all(r.area_under_roc == 0.5 for r in rows if r.nonzero_coefficients == 0)
+
+
+def test_expected_passengers_are_a_least_squares_fit(spark):
+    folder = data_dir("odd")
+    got = forecasts.route_demand_gap(spark, folder).toPandas().sort_values(["origin_city", "destination_city"])
+    pairs = duck(folder).sql(f"{forecasts.ROUTE_DEMAND_PAIRS_SQL} ORDER BY ALL").df()
+    assert len(got) == len(pairs) > 100
+    logs = np.log(pairs[["origin_population", "destination_population", "distance"]].to_numpy(float))
+    logs = np.column_stack([np.ones(len(logs)), logs])
+    fitted = logs @ np.linalg.lstsq(logs, np.log(pairs.passengers.to_numpy(float)), rcond=None)[0]
+    expected = dict(zip(zip(pairs.origin_city, pairs.destination_city, strict=True), np.exp(fitted), strict=True))
+    for r in got.itertuples():
+        assert r.expected_passengers == pytest.approx(expected[r.origin_city, r.destination_city], rel=1e-6)
+        assert r.demand_ratio == pytest.approx(r.passengers / r.expected_passengers)
+    assert np.log(got.demand_ratio).sum() == pytest.approx(0, abs=1e-6)
+    assert forecasts.route_demand_gap(spark, folder, year=1900).count() == 0

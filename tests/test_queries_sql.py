@@ -9,13 +9,16 @@ from __future__ import annotations
 import pytest
 
 from tarmac.plans import (
-    airports, classifier, coordinates, enrichment, filings, names, network, quality, reports, traffic,
+    airports, classifier, cleaning, coordinates, enrichment, filings, names, network, quality, reports, traffic,
 )
 from tarmac.plans.loading import incremental_month_load
 from tarmac.streaming import filing_jobs
 from tests.conftest import assert_same_as_sql, data_dir, duck
 
-MODULES = [airports, classifier, coordinates, enrichment, filings, filing_jobs, names, network, quality, reports, traffic]
+MODULES = [
+    airports, classifier, cleaning, coordinates, enrichment, filings, filing_jobs, names, network, quality, reports,
+    traffic,
+]
 
 
 def _pairs():
