@@ -92,5 +92,12 @@ def incremental_month_load(spark: SparkSession, data_dir: str, out_dir: str | No
     """Load every month of flights into a fresh partitioned table, then
     return the table."""
     table = out_dir or output_folder(spark, "monthly_enriched")
-    columns = load_months(flights(spark, data_dir), airport_codes(spark, data_dir), table)
-    return read_loaded(spark, table, columns)
+    fact, airports = flights(spark, data_dir), airport_codes(spark, data_dir)
+    columns = load_months(fact, airports, table)
+    try:
+        return read_loaded(spark, table, columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    # Without any month the table has no file that could tell its columns.
+    return enrich_flights(fact, airports).limit(0)

@@ -31,6 +31,13 @@ from tarmac.sources.tables import table_path
 
 DEST = "destination_airport_code"
 
+# Columns of the snapshots that the running totals and rankings write.
+TOTALS = f"{DEST} string, passengers long, row_count long"
+TOP_DESTINATIONS = (
+    "flight_year long, rank int, name string, iata_code string, total_inbound_passengers long, "
+    "total_inbound_flights long, average_daily_passengers double, average_inbound_flights double"
+)
+
 
 def flights_stream(
     spark: SparkSession,
@@ -141,7 +148,7 @@ def stream_destination_totals(spark: SparkSession, data_dir: str, out_dir: str |
     arrive; returns the latest totals table."""
     out = out_dir or output_folder(spark, "stream_destination_totals")
     run_totals(destination_totals(_data_stream(spark, data_dir)), out)
-    return latest_snapshot(spark, f"{out}/snapshots")
+    return latest_snapshot(spark, f"{out}/snapshots", TOTALS)
 
 
 def run_top_destinations(stream: DataFrame, airports: DataFrame, out_dir: str, k: int = 10, trigger: dict | None = None) -> None:
@@ -166,7 +173,7 @@ def stream_top_destinations_by_year(spark: SparkSession, data_dir: str, out_dir:
     returns the latest ranking."""
     out = out_dir or output_folder(spark, "stream_top_destinations")
     run_top_destinations(_data_stream(spark, data_dir), airport_codes(spark, data_dir), out)
-    return latest_snapshot(spark, f"{out}/snapshots")
+    return latest_snapshot(spark, f"{out}/snapshots", TOP_DESTINATIONS)
 
 
 def stream_enrich_to_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ import random
 from pyspark.sql import functions as F
 
 from tarmac.plans.enrichment import enrich_flights
-from tarmac.plans.loading import load_months, read_loaded
+from tarmac.plans.loading import incremental_month_load, load_months, read_loaded
 from tarmac.plans.tables import airport_codes, flights
+from tarmac.streaming import flight_jobs
 from tests.conftest import as_multiset, data_dir
 
 
@@ -56,3 +57,13 @@ def test_a_month_that_became_empty_loses_its_rows(spark, scratch):
     assert loaded.where(gone).count() == 0
     load_months(rest.where(F.col("flight_year") != year), airports, table)
     assert spark.read.parquet(table).where(F.col("flight_year") == year).count() == 0
+
+
+def test_an_empty_flights_table_gives_empty_results(spark, scratch):
+    source = data_dir("odd")
+    flights(spark, source).limit(0).write.parquet(f"{scratch}/flights.parquet")
+    airport_codes(spark, source).write.parquet(f"{scratch}/airport_codes.parquet")
+    for job in (incremental_month_load, flight_jobs.stream_destination_totals, flight_jobs.stream_top_destinations_by_year):
+        empty = job(spark, scratch)
+        assert empty.count() == 0
+        assert empty.dtypes == job(spark, source).dtypes
