@@ -1,11 +1,10 @@
 """Documents whose sets of word n-grams are nearly equal.
 
-The hash order of all n-grams is cut into fragments, and each document's set
-into the matching pieces. Two sets that reach the threshold differ in so few
-n-grams that one piece at least is equal, so equal pieces give the
-candidates. Within each group of candidates overlaps are counted fragment by
-fragment and summed for each pair; a pair is given up as soon as the
-fragments still to come can't lift it to the threshold.
+All n-grams are put in one order, rare ones first. Two sets that reach the
+threshold share an n-gram among the first of both, which gives the candidates.
+Within each group of candidates the n-grams are cut into fragments; overlaps are
+counted fragment by fragment and summed for each pair. A pair is given up as
+soon as the fragments still to come can't lift it to the threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +31,11 @@ BLOCK_ROWS = 512
 #: Fragments in which overlaps are counted separately.
 FRAGMENTS = 8
 
-#: Chance that a pair right at the threshold shares no key, at most.
-MISS = 1e-6
-
-#: Orders of the n-grams by which sets with empty pieces are cut.
-RECUTS = 4
+#: Slots in which n-grams are counted, by their first bits, and the parts in
+#: which slots are summed. What is broadcast is one byte a slot, at any size.
+SLOT_SHIFT = np.uint64(40)
+SLOTS = 1 << 24
+SLOT_PARTS = 64
 
 #: Bytes of text whose keys share a task.
 BUCKET_BYTES = 16 << 20
@@ -88,84 +88,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return gram[new], np.bincount(owner[new], minlength=rows)
 
 
-def _size_level(size: np.ndarray, threshold: float) -> np.ndarray:
-    """Levels of set size such that sets that can reach the threshold are on
-    the same level or on neighbouring ones."""
-    return np.floor(np.log(np.maximum(size, 1)) / -np.log(threshold) + 1e-9).astype(np.int64)
-
-
-def _cuts(differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces for sets that differ in at most ``differ`` n-grams, and the fewest
-    n-grams that a piece needs for a key.
+def rare_first_keys(
+    grams: np.ndarray, sizes: np.ndarray, threshold: float, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, and the number of the set that each belongs to.
 
-    One piece more than that is always enough. The n-grams that differ fall into
-    pieces at random, though, so many are spared; larger sets get fewer, larger
-    pieces, which others hardly share by chance. The chance that no piece with a
-    key is spared stays below ``MISS``.
-    """
-    few = np.zeros(len(differ), np.int64) + 1
-    most = differ + 1
-    large = most > 40
-    while True:
-        middle = np.maximum((few + most) // 2, 1)
-        spared = 0.9 * np.exp(-differ / middle)
-        enough = middle * np.log1p(-spared) <= np.log(MISS)
-        if (few >= most).all():
-            break
-        most, few = np.where(enough, middle, most), np.where(enough, few, middle + 1)
-        few = np.minimum(few, most)
-    return np.where(large, most, differ + 1).astype(np.uint64), np.where(large, 3, 1)
-
-
-def piece_keys(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the pieces of each set, and the number of the set that each
-    belongs to.
-
-    Sets of one level or the next are cut into as many pieces as ``_cuts``
-    tells, so two of them that reach the threshold share a piece. Each set is
-    cut for its own level and for the one above.
-    The shared piece may be empty and give no key; sets with an empty piece
-    are therefore cut once more, by another order of the n-grams, and in the
-    end get a key for having one.
+    Two sets that reach the threshold share that part of the larger one at
+    least. So if all n-grams are put in one order, the sets share one among
+    those that come first, as many as each may lack and one more. ``common`` has
+    a level for each slot of n-grams, and rare ones come first, so passages
+    that many documents share give hardly any keys.
     """
-    level = _size_level(sizes, threshold)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    keys, owners = [], []
-    for up in (0, 1):
-        largest = threshold ** -(level + up + 1.0)
-        pieces, fewest = _cuts(np.floor(2 * largest * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64))
-        gram, own = grams, owner
-        for turn in range(RECUTS):
-            if not len(gram):
-                break
-            place = gram if turn == 0 else mixed(gram + np.uint64(turn))
-            piece = ((place >> np.uint64(32)) * pieces[own]) >> np.uint64(32)
-            if turn:
-                order = np.lexsort([piece, own])
-                gram, own, piece = gram[order], own[order], piece[order]
-            cut = np.ones(len(gram), bool)
-            cut[1:] = (piece[1:] != piece[:-1]) | (own[1:] != own[:-1])
-            at = np.flatnonzero(cut)
-            which = piece[at] + ((level[own[at]] + up) * RECUTS + turn).astype(np.uint64) * np.uint64(1 << 32)
-            key = mixed(np.add.reduceat(mixed(gram), at) + mixed(which))
-            held = np.diff(np.append(at, len(gram))) >= fewest[own[at]]
-            keys.append(key[held])
-            owners.append(own[at][held])
-            full = np.bincount(own[at], minlength=len(sizes)).astype(np.uint64)
-            empty = (full > 0) & (full < pieces) & (fewest == 1)
-            again = empty[own]
-            gram, own = gram[again], own[again]
-        else:
-            # Of two such sets that reach the threshold, each has an n-gram of the
-            # other among its first ones, in the order of their hashes.
-            order = np.lexsort([gram, own])
-            gram, own = gram[order], own[order]
-            held = np.bincount(own, minlength=len(sizes))
-            place = np.arange(len(own)) - (np.cumsum(held) - held)[own]
-            first = place <= held[own] - np.ceil(threshold * held[own] - 1e-9)
-            keys.append(mixed(gram[first] ^ np.uint64(1 << 63)))
-            owners.append(own[first])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    order = np.argsort((owner << 8) + common[grams >> SLOT_SHIFT], kind="stable")
+    place = ranges(np.zeros(len(sizes), np.int64), sizes)
+    first = place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]
+    gram, owner = grams[order[first]], owner[first]
+    # Such sets are also on one level of size or on neighbouring ones.
+    level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(threshold) + 1e-9).astype(np.uint64)[owner]
+    keys = [mixed(gram + mixed(level + up)) for up in (np.uint64(1), np.uint64(2))]
+    return np.concatenate(keys), np.tile(owner, 2)
 
 
 def linked_in_block(
@@ -226,6 +168,37 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.nd
         yield (ids[a:b], *shingle_sets(data[own[0] : own[-1]], own - own[0], words))
 
 
+def _common_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the n-grams of each slot are, in eighths of a doubling."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for _, grams, _ in _sets(batch, words):
+                np.add.at(total, (grams >> SLOT_SHIFT).astype(np.int64), np.uint32(1))
+        press = zstandard.ZstdCompressor(level=1)
+        for part, own in enumerate(total.reshape(SLOT_PARTS, -1)):
+            if own.any():
+                yield pa.RecordBatch.from_pydict({"part": [part], "told": [press.compress(own.tobytes())]}, shape)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, told in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = total.setdefault(part, np.zeros(SLOTS // SLOT_PARTS, np.uint64))
+                own += unpacked(pa.chunked_array([[told]]), np.uint32)
+        for part, own in total.items():
+            level = np.minimum(np.round(8 * np.log2(own + 1.0)), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"part": [part], "told": [level.tobytes()]}, shape)
+
+    shape = pa.schema([("part", pa.int32()), ("told", pa.binary())])
+    parts = docs.mapInArrow(counted, "part int, told binary").repartition(SLOT_PARTS, "part")
+    levels = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS), np.uint8)
+    for row in parts.mapInArrow(summed, "part int, told binary").collect():
+        levels[row["part"]] = np.frombuffer(row["told"], np.uint8)
+    return levels.reshape(-1)
+
+
 def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``words``-word n-grams are similar.
 
@@ -246,6 +219,7 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
     docs = every.where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
+    common = documents.sparkSession.sparkContext.broadcast(_common_levels(docs, words))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's size and signature, and its keys packed by bucket."""
@@ -262,7 +236,7 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
                 rows = [pa.array(x) for x in (ids, sizes, *sums)]
                 rows += [pa.nulls(len(ids), kind) for kind in kinds[4:]]
                 yield pa.RecordBatch.from_arrays(rows, names)
-                key, own = piece_keys(grams, sizes, threshold)
+                key, own = rare_first_keys(grams, sizes, threshold, common.value)
                 keys.append(key)
                 docs.append(ids[own])
             key, doc = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, docs))

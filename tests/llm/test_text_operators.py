@@ -21,7 +21,7 @@ from tarmac.llm.arrays import flat_bytes, unpacked
 from tarmac.llm.line_dedup import without_repeated_chunks
 from tarmac.llm.packing import fill_plan, packed_pieces, tokenizer_path
 from tarmac.llm.piece_codec import decoded, encoded
-from tarmac.llm.shingle_join import near_duplicate_sets
+from tarmac.llm.shingle_join import SLOTS, near_duplicate_sets, rare_first_keys
 from tarmac.llm.suffix_array import suffix_array
 from tarmac.llm.suffix_dedup import _sent, window_blocks, without_repeated_strings
 
@@ -295,3 +295,18 @@ def test_words_that_mirror_each_other_keep_their_own_hashes(spark):
     docs = spark.createDataFrame([(1, one), (2, other), (3, one)], "doc_id long, text string")
     groups = {r.doc_id: r.component_id for r in near_duplicate_sets(docs, words=3, threshold=0.9).collect()}
     assert groups == {1: 1, 2: 2, 3: 1}
+
+
+def test_sets_right_at_the_threshold_share_a_key():
+    r = np.random.default_rng(8)
+    common = r.integers(0, 200, SLOTS).astype(np.uint8)
+    for shared, threshold in ((9, 0.9), (90, 0.9), (4000, 0.8), (801, 0.9), (4, 0.8)):
+        for left in range(0, 1 + round(shared / threshold) - shared):
+            differ = int(shared / threshold + 1e-9) - shared
+            left = min(left, differ)
+            grams = r.integers(0, 1 << 63, shared + differ).astype(np.uint64) * np.uint64(2)
+            sets = [np.sort(x) for x in (grams[: shared + left], np.concatenate([grams[:shared], grams[shared + left :]]))]
+            keys, owner = rare_first_keys(np.concatenate(sets), np.array([len(x) for x in sets]), threshold, common)
+            assert set(keys[owner == 0]) & set(keys[owner == 1])
+            if left > 20:
+                break
