@@ -20,6 +20,9 @@ from tarmac.llm.arrays import flat_bytes, ranges, row_slices, small_batches, spa
 #: Labelled documents per language that the network learns from, at most.
 FIT_ROWS = 400
 
+#: Stretches that are drawn from each of these.
+FIT_STRETCHES = 32
+
 #: Bytes that are read as one stretch, and states per direction.
 STRETCH = 64
 UNITS = 8
@@ -136,23 +139,37 @@ def train(texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 4
     return w
 
 
-def fit(documents: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], Weights]:
+def fit(documents: DataFrame, fit_rows: int = FIT_ROWS, stretches: int = FIT_STRETCHES) -> tuple[list[str], Weights]:
     """Languages in order, and weights learned from ``fit_rows`` documents of
     each at most, chosen by a hash of doc_id.
 
     Reads doc_id, text and lang; rows with a null in any of them, or an empty
-    text, are ignored. The driver gets the first 64 KB of the chosen texts. With
+    text, are ignored, and repeated rows count each. The driver gets
+    ``stretches`` short stretches of each chosen text, from anywhere in it. With
     no row left there are no languages.
     """
     known = documents.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL AND text <> ''")
+    rows = known.groupBy("lang").agg(F.count("*").alias("_rows")).withColumnRenamed("lang", "_lang")
+    # About twice the documents needed are left before those of a language meet in one task.
+    likely = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("_rows") < F.lit((2 * fit_rows + 50) << 30)
+    data = F.encode("text", "UTF-8")
+    starts = F.greatest(F.octet_length("text") - STRETCH + 1, F.lit(1))
+    drawn = F.transform(
+        F.sequence(F.lit(1), F.lit(stretches)),
+        lambda i: F.substring(data, (F.pmod(F.xxhash64(F.col("doc_id"), i), starts) + 1).cast("int"), F.lit(STRETCH)),
+    )
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= fit_rows)
-    ids = F.broadcast(chosen.select(F.col("doc_id").alias("_doc")).distinct())
-    rows = known.join(ids, F.col("doc_id") == F.col("_doc")).select("doc_id", "lang", F.substring("text", 1, 1 << 16).alias("text"))
-    rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["lang"], r["text"]))
-    languages = sorted({r["lang"] for r in rows})
-    labels = np.array([languages.index(r["lang"]) for r in rows], np.int64)
-    return languages, train([r["text"].encode() for r in rows], labels, len(languages)) if languages else {}
+    chosen = (
+        known.join(F.broadcast(rows), F.col("lang") == F.col("_lang"))
+        .where(likely)
+        .select("doc_id", "lang", drawn.alias("drawn"))
+        .withColumn("_place", F.row_number().over(order))
+        .where(F.col("_place") <= fit_rows)
+    )
+    found = sorted((r["lang"], r["doc_id"], [bytes(x) for x in r["drawn"]]) for r in chosen.collect())
+    languages = sorted({lang for lang, _, _ in found})
+    labels = np.array([languages.index(lang) for lang, _, own in found for _ in own], np.int64)
+    return languages, train([x for _, _, own in found for x in own], labels, len(languages)) if languages else {}
 
 
 def document_languages(documents: DataFrame, languages: list[str], w: Weights) -> DataFrame:
