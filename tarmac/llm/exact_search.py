@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.sources.storage import checkpoint_root
+
 #: Segments per vector at each resolution.
 RESOLUTIONS = (4, 16)
 
@@ -128,6 +130,8 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
     Queries are sent to the blocks of candidates in portions of about
     ``QUERY_ROWS`` rows, so what is broadcast at once doesn't grow with them.
     """
+    checkpoint_root(vectors.sparkSession)
+    queries = queries.checkpoint()
     count = queries.count()
     portions = max(1, -(-count // QUERY_ROWS))
     candidates = _blocks(vectors, BLOCK_ROWS, "c")
@@ -146,7 +150,7 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
     found = None
     for portion in range(portions):
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(portions)) == portion)
-        packed = _blocks(own.coalesce(1), 1024, "q")
+        packed = _blocks(own.repartition(1), 1024, "q")
         met = candidates.join(F.broadcast(packed), F.col("c_width") == F.col("q_width"))
         part = met.mapInArrow(search, "query_id long, vec_id long, score long")
         found = part if found is None else found.union(part)
