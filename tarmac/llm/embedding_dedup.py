@@ -20,6 +20,10 @@ from tarmac.llm.components import component_ids
 #: Vectors that the rotations are learned from, at most.
 FIT_ROWS = 20_000
 
+#: Hash tables, at most, before their keys get shorter, and vectors that both are judged by.
+MOST_TABLES = 32
+TRIAL_ROWS = 4000
+
 #: Vectors of a table entry that are compared as one block.
 BLOCK_ROWS = 1024
 
@@ -27,29 +31,70 @@ BLOCK_ROWS = 1024
 BUNDLE_ROWS = 20_000
 
 
-def quantising_rotation(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 30) -> np.ndarray:
-    """A projection to ``bits`` signs that splits the sample evenly and loses
-    little: principal axes, then a rotation refined in turns with its codes."""
-    width = sample.shape[1]
-    if not len(sample):
-        return np.eye(width, bits)
-    values, axes = np.linalg.eigh(sample.T @ sample)
-    axes = axes[:, np.argsort(-values)[: min(bits, width)]]
-    flat = sample @ axes
+def quantising_rotation(
+    sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 30
+) -> tuple[np.ndarray, np.ndarray]:
+    """A projection to ``bits`` values that loses little, and the middle value
+    of each: principal axes around the mean, then a rotation refined in turns
+    with its codes. Each side of a middle value has half of the sample."""
+    flat = sample - sample.mean(axis=0)
+    values, axes = np.linalg.eigh(flat.T @ flat)
+    axes = axes[:, np.argsort(-values)[: min(bits, sample.shape[1])]]
+    flat = flat @ axes
     random = np.random.default_rng(seed)
     turn, _ = np.linalg.qr(random.normal(size=(flat.shape[1], flat.shape[1])))
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
         turn = (left @ right).T
-    return axes @ turn
+    projection = axes @ turn
+    return projection, np.median(sample @ projection, axis=0)
+
+
+def table_keys(unit: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]], key_bits: int) -> np.ndarray:
+    """The key of each row in each table: ``key_bits`` neighbouring bits of its
+    codes. Without codes all rows share the key of a single table."""
+    if not codes:
+        return np.zeros((len(unit), 1), np.int64)
+    signs = np.hstack([unit @ projection >= middle for projection, middle in codes])
+    tables = signs.shape[1] // key_bits
+    bits = signs[:, : tables * key_bits].reshape(len(unit), tables, key_bits)
+    return bits @ (1 << np.arange(key_bits))
+
 
+def _partners(unit: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Vectors at a cosine of ``threshold`` from each row, once in any direction
+    and once towards another row."""
+    random = np.random.default_rng(0)
+    found = []
+    for way in (random.normal(size=unit.shape), np.roll(unit, 1, axis=0) - unit.mean(axis=0)):
+        way = way - (way * unit).sum(axis=1, keepdims=True) * unit
+        way /= np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-300)
+        found.append(threshold * unit + np.sqrt(1 - threshold**2) * way)
+    return found
 
-def table_keys(unit: np.ndarray, projections: list[np.ndarray], chunk_bits: int) -> np.ndarray:
-    """The key of each row in each table: ``chunk_bits`` neighbouring signs."""
-    signs = np.hstack([unit @ p >= 0 for p in projections])
-    tables = signs.shape[1] // chunk_bits
-    bits = signs[:, : tables * chunk_bits].reshape(len(unit), tables, chunk_bits)
-    return bits @ (1 << np.arange(chunk_bits))
+
+def learned_codes(
+    unit: np.ndarray, threshold: float, chunk_bits: int, recall: float
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+    """Codes and the bits of a key with which pairs at the threshold meet.
+
+    Codes are added until a share of ``recall`` of such pairs agrees in a key.
+    Where ``MOST_TABLES`` tables don't reach it, keys get shorter. As many
+    vectors as one block holds need no codes.
+    """
+    if len(unit) <= BLOCK_ROWS:
+        return [], 0
+    width, known = unit.shape[1], []
+    trial = unit[:TRIAL_ROWS]
+    partners = _partners(trial, threshold)
+    for key_bits in range(min(chunk_bits, width), 0, -1):
+        for count in range(1, MOST_TABLES * key_bits // min(64, width) + 1):
+            if count > len(known):
+                known.append(quantising_rotation(unit, min(64, width), seed=count))
+            keys = table_keys(trial, known[:count], key_bits)
+            if all((keys == table_keys(p, known[:count], key_bits)).any(axis=1).mean() >= recall for p in partners):
+                return known[:count], key_bits
+    return [], 0
 
 
 def _unit(column: pa.Array, width: int) -> np.ndarray:
@@ -60,7 +105,7 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, chunk_bits: int = 8, codes: int = 2
+    vectors: DataFrame, threshold: float = 0.93, chunk_bits: int = 8, recall: float = 0.998
 ) -> DataFrame:
     """Link vectors of equal label whose cosine reaches ``threshold``.
 
@@ -69,15 +114,18 @@ def near_duplicates(
     component_id (smallest vec_id reachable by links) and kept (whether that
     is its own). Vectors that are null, empty, all zero, or hold null or
     non-finite components link with nothing, nor do those without a label.
-    Vectors of different lengths aren't compared.
+    Vectors of different lengths aren't compared. Repeated vec_ids each give a
+    row. A row with a null vec_id links with nothing and is kept.
 
-    Exact copies are collapsed first and counted afterwards. ``codes`` is the
-    number of 64-bit codes; with eight bits a table, two codes find over
-    99.9 % of the pairs at a cosine of 0.93, and more above it.
+    Exact copies are collapsed first and counted afterwards. Keys have
+    ``chunk_bits`` bits at most. There are as many codes as it takes for a share
+    of ``recall`` of pairs at the threshold to meet, for each length of vectors;
+    of pairs above it more do.
     """
     wide = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
     sound = (
-        F.col("label").isNotNull()
+        F.col("vec_id").isNotNull()
+        & F.col("label").isNotNull()
         & (F.size("embedding") > 0)
         & F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(wide, lambda x: x != 0)
@@ -91,7 +139,7 @@ def near_duplicates(
         .checkpoint()
     )
     widths = [r[0] for r in classes.select("width").distinct().orderBy("width").collect()]
-    met = [_met(classes.where(F.col("width") == w), w, threshold, chunk_bits, codes) for w in widths]
+    met = [_met(classes.where(F.col("width") == w), w, threshold, chunk_bits, recall) for w in widths]
     if not met:
         alone = F.col("vec_id")
         return known.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
@@ -115,10 +163,10 @@ def near_duplicates(
     rest = known.where(~F.coalesce(sound, F.lit(False))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
-    return linked.union(rest).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(rest).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _met(classes: DataFrame, width: int, threshold: float, chunk_bits: int, codes: int) -> DataFrame:
+def _met(classes: DataFrame, width: int, threshold: float, chunk_bits: int, recall: float) -> DataFrame:
     """Links between classes of one vector length: rows (first, other, found).
 
     With ``other`` null a row adds ``found`` links to ``first``; else it joins
@@ -126,11 +174,12 @@ def _met(classes: DataFrame, width: int, threshold: float, chunk_bits: int, code
     """
     sample = classes.orderBy(F.xxhash64("first")).limit(FIT_ROWS).select("embedding").toArrow()
     unit = _unit(sample.column(0).combine_chunks(), width)
-    projections = [quantising_rotation(unit, min(64, width), seed) for seed in range(codes)]
+    codes, key_bits = learned_codes(unit, threshold, chunk_bits, recall)
+    tables = table_keys(unit[:1], codes, key_bits).shape[1]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = table_keys(_unit(batch.column("embedding"), width), projections, chunk_bits)
+            keys = table_keys(_unit(batch.column("embedding"), width), codes, key_bits)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(keys.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "keys"]
             )
@@ -152,7 +201,7 @@ def _met(classes: DataFrame, width: int, threshold: float, chunk_bits: int, code
     )
 
     # Small entries share a task; their number follows the rows to compare.
-    bundles = max(1, -(-classes.count() * (sum(p.shape[1] for p in projections) // chunk_bits) // BUNDLE_ROWS))
+    bundles = max(1, -(-classes.count() * tables // BUNDLE_ROWS))
     entry = ["label", "slot", "key", "low", "high"]
     bundled = pairs.withColumn("bundle", F.pmod(F.xxhash64(*entry), F.lit(bundles)))
 

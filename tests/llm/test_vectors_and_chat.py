@@ -13,7 +13,7 @@ from tarmac.llm.chat_format import (
     conversation_digests, escape, format_conversations, instruct_template, read_turns, render, unescape,
 )
 from tarmac.llm.components import component_ids
-from tarmac.llm.embedding_dedup import near_duplicates
+from tarmac.llm.embedding_dedup import learned_codes, near_duplicates, table_keys
 from tarmac.llm.exact_search import integer_vectors, segment_summaries, top_k_products
 
 SHAPE = "vec_id long, embedding array<float>, label int, first string"
@@ -61,6 +61,36 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+@pytest.mark.parametrize("common", [0, 1])
+@pytest.mark.parametrize("width", [3, 8, 16, 64])
+def test_pairs_just_above_the_threshold_meet(spark, width, common):
+    """More vectors than one block holds, each with a partner at a cosine of 0.935."""
+    r = np.random.default_rng(width)
+    one = r.normal(size=(1500, width)) + common
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    way = r.normal(size=one.shape)
+    way -= (way * one).sum(axis=1, keepdims=True) * one
+    way /= np.linalg.norm(way, axis=1, keepdims=True)
+    rows = np.vstack([one, 0.935 * one + np.sqrt(1 - 0.935**2) * way]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(rows)] + [(None, rows[0].tolist(), 0, "x")], SHAPE)
+    got = {x.vec_id: x for x in near_duplicates(table).collect()}
+    found = np.array([got[i].n_links for i in range(len(rows))])
+    assert (found <= wanted).all()
+    assert found.sum() >= 0.99 * wanted.sum()
+    assert (got[None].n_links, got[None].component_id, got[None].kept) == (0, None, True)
+
+
+def test_codes_are_balanced_around_a_common_direction():
+    r = np.random.default_rng(0)
+    rows = r.normal(size=(3000, 24)) + 2
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    codes, key_bits = learned_codes(unit, 0.93, 8, 0.998)
+    keys = table_keys(unit, codes, key_bits)
+    assert max(np.bincount(k).max() for k in keys.T) < 0.1 * len(unit)
+
+
 def test_top_products_equal_brute_force(spark):
     rows = odd_rows()
     whole = integer_vectors(vectors(spark, rows))
