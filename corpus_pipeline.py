@@ -23,6 +23,9 @@ from tarmac.sources.tables import read_table
 #: Shortest repeated passage that is removed, in bytes: fifty short words.
 PASSAGE_BYTES = 200
 
+#: A whole character of several bytes in UTF-8, or else a single byte that is part of none.
+CHARACTER_OR_REST = r"([\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+
 
 def _rewritten(changed: DataFrame, columns: list[str], before: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``before`` and n_chars brought up to date."""
@@ -57,7 +60,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     earlier one has; those that lose all their text go. Where a cut falls
     inside a character, what is left of it goes too."""
     left = without_repeated_strings(docs, length=PASSAGE_BYTES)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    # Read as one letter a byte, so that bytes can be matched.
+    whole_characters = F.regexp_replace(F.decode("kept", "ISO-8859-1"), CHARACTER_OR_REST, "$1")
+    rest = F.decode(F.encode(whole_characters, "ISO-8859-1"), "UTF-8")
     whole = F.when(F.col("removed_bytes") == 0, F.col("text")).otherwise(rest)
     left = left.withColumn("text", whole).where("removed_bytes = 0 OR text <> ''")
     return _rewritten(left, docs.columns, docs)

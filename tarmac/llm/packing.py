@@ -220,13 +220,12 @@ def fill_plan(counts: np.ndarray, steps: int = 400) -> list[tuple[list[int], int
     """Ways to fill a sequence, each as its lengths and how often it is used.
 
     ``counts[n]`` is the number of pieces of length n, up to the capacity
-    ``len(counts) - 1``. The ways use up all pieces exactly. If best fit alone
-    leaves room for a whole sequence, the solution in fractions is rounded down and
-    best fit places the rest; the plan with fewer sequences is taken.
+    ``len(counts) - 1``. The ways use up all pieces exactly. The solution in
+    fractions is rounded down and best fit places the rest. Best fit alone is
+    taken only where it needs fewer sequences.
     """
-    capacity = len(counts) - 1
     plain = _best_fit([], counts)
-    if sum(n for _, n in plain) * capacity - int(counts @ np.arange(capacity + 1)) < capacity:
+    if not counts[:-1].any():
         return plain
     # Pieces as long as a sequence fill it alone.
     sequences, *mix = covering_mix(np.append(counts[:-1], 0), steps)

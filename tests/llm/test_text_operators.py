@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import pack_sequences
+from corpus_pipeline import drop_repeated_passages, pack_sequences
 from tarmac.llm import language_id, toxicity
 from tarmac.llm.arrays import flat_bytes, unpacked
 from tarmac.llm.line_dedup import without_repeated_chunks
@@ -155,6 +155,15 @@ def test_rows_without_a_doc_id_are_kept(spark):
     assert nameless(pieces, "ids") == sorted([(ids,)] * 2 + [([0],)], key=str)
 
 
+def test_cut_documents_keep_all_whole_characters(spark):
+    """A passage repeats from within one character to within another; the
+    replacement characters beside it belong to the texts."""
+    passage = " ".join(f"w{i}" for i in range(90))
+    docs = table(spark, [f"one \ufffd è{passage}é", f"two \ufffd 日è{passage}è \ufffd 😀", None, ""])
+    got = [x.text for x in drop_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
+    assert got == [f"one \ufffd è{passage}é", "two \ufffd 日 \ufffd 😀", None, ""]
+
+
 def test_fill_plan_uses_every_piece_once():
     counts = np.random.default_rng(1).integers(0, 9, 65)
     counts[0] = 0
