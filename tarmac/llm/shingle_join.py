@@ -1,7 +1,8 @@
 """Documents whose sets of word n-grams are nearly equal.
 
 All n-grams are put in one order, rare ones first. Two sets that reach the
-threshold share an n-gram among the first of both, which gives the candidates.
+threshold share several n-grams among the first of both, which gives the
+candidates; unlike sets often share one by chance, but hardly ever several.
 Within each group of candidates the n-grams are cut into fragments; overlaps are
 counted fragment by fragment and summed for each pair. A pair is given up as
 soon as the fragments still to come can't lift it to the threshold.
@@ -40,6 +41,13 @@ SLOT_PARTS = 64
 #: Bytes of text whose keys share a task.
 BUCKET_BYTES = 16 << 20
 
+#: Keys that two sets must share to be candidates.
+SHARED_KEYS = 4
+
+#: Documents with one key that are paired off; those of more are all linked to
+#: the smallest one, as candidates.
+CROWD_ROWS = 32
+
 #: N-grams in a block, about.
 BLOCK_GRAMS = 1 << 20
 
@@ -94,22 +102,60 @@ def rare_first_keys(
     """Keys of each set, and the number of the set that each belongs to.
 
     Two sets that reach the threshold share that part of the larger one at
-    least. So if all n-grams are put in one order, the sets share one among
-    those that come first, as many as each may lack and one more. ``common`` has
-    a level for each slot of n-grams, and rare ones come first, so passages
+    least. So if all n-grams are put in one order, the sets share ``SHARED_KEYS``
+    among those that come first, as many as each may lack and that many more.
+    Sets too small for that have odd keys, of which a single one is enough; all
+    others are even, and keys are equal if all but their last bits are. ``common``
+    has a level for each slot of n-grams, and rare ones come first, so passages
     that many documents share give hardly any keys.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort((owner << 8) + common[grams >> SLOT_SHIFT], kind="stable")
     place = ranges(np.zeros(len(sizes), np.int64), sizes)
-    first = place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]
+    least = np.ceil(threshold * sizes - 1e-9)
+    first = place < (sizes - least + SHARED_KEYS)[owner]
     gram, owner = grams[order[first]], owner[first]
     # Such sets are also on one level of size or on neighbouring ones.
     level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(threshold) + 1e-9).astype(np.uint64)[owner]
-    keys = [mixed(gram + mixed(level + up)) for up in (np.uint64(1), np.uint64(2))]
+    small = (least < SHARED_KEYS).astype(np.uint64)[owner]
+    keys = [mixed(gram + mixed(level + up)) & ~np.uint64(1) | small for up in (np.uint64(1), np.uint64(2))]
     return np.concatenate(keys), np.tile(owner, 2)
 
 
+def _by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys and documents in the order of both, where each key begins, and how
+    many documents it has."""
+    order = np.lexsort([docs, keys >> keys.dtype.type(1)])
+    keys, docs = keys[order], docs[order]
+    told = keys >> keys.dtype.type(1)
+    begins = np.flatnonzero(np.append(True, told[1:] != told[:-1])[: len(keys)])
+    return keys, docs, begins, np.diff(np.append(begins, len(keys)))
+
+
+def key_pairs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs of documents that share keys, and the number of these.
+
+    Where one key is enough, or has more than ``CROWD_ROWS`` documents, each of
+    them makes a pair with the smallest, which counts ``SHARED_KEYS``.
+    """
+    keys, docs, begins, rows = _by_key(keys, docs)
+    if not len(keys):
+        return np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+    enough = (np.bitwise_or.reduceat(keys, begins) & keys.dtype.type(1)).astype(bool) | (rows > CROWD_ROWS)
+    own = ranges(begins[enough], rows[enough])
+    pairs = [np.stack([np.repeat(docs[begins[enough]], rows[enough]), docs[own]], axis=1)]
+    count = [np.full(len(own), SHARED_KEYS)]
+    begins, rows = begins[~enough], rows[~enough]
+    for step in range(1, int(rows.max(initial=0))):
+        own = ranges(begins, np.maximum(rows - step, 0))
+        pairs.append(np.stack([docs[own], docs[own + step]], axis=1))
+        count.append(np.ones(len(own), np.int64))
+    every, count = np.concatenate(pairs), np.concatenate(count)
+    apart = every[:, 0] != every[:, 1]
+    found, which = np.unique(every[apart], axis=0, return_inverse=True)
+    return found, np.bincount(which.reshape(-1), count[apart], len(found)).astype(np.int64)
+
+
 def linked_in_block(
     grams: np.ndarray, sizes: np.ndarray, part: np.ndarray, above: int, below: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -242,16 +288,16 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
             key, doc = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, docs))
             if not len(key):
                 continue
-            # Of each key only the smallest document is sent on; the others are linked to it here.
-            order = np.lexsort([doc, key])
-            key, doc = key[order], doc[order]
-            first = np.ones(len(key), bool)
-            first[1:] = key[1:] != key[:-1]
-            least = doc[first][np.cumsum(first) - 1]
-            pairs = np.unique(np.stack([doc, least], axis=1)[doc != least], axis=0)
+            # Of a key with many documents here only the smallest is sent on; the others are linked to it.
+            key, doc, begins, rows = _by_key(key, doc)
+            crowd = np.repeat(rows > CROWD_ROWS, rows)
+            least = np.repeat(doc[begins], rows)
+            pairs = np.unique(np.stack([doc, least], axis=1)[crowd & (doc != least)], axis=0)
+            key[crowd] |= np.uint64(1)
+            crowd[begins] = False
+            key, doc = key[~crowd], doc[~crowd]
             # In the order of documents, and with half of each key, they take
             # a third of the room. Keys that are equal by chance cost a comparison.
-            key, doc = key[first], doc[first]
             order = np.argsort(doc, kind="stable")
             key, doc = key[order], doc[order]
             at = np.concatenate([key, mixed(pairs[:, 0].astype(np.uint64))])
@@ -269,18 +315,15 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
 
     def met(group: pa.Table) -> pa.Table:
         key, doc, near = (unpacked(group[n], k) for n, k in (("keys", np.uint32), ("docs", np.int64), ("near", np.int64)))
-        alone, near = near == 0, near + doc
-        key, own = key[alone], doc[alone]
-        order = np.lexsort([own, key])
-        key, own = key[order], own[order]
-        first = np.ones(len(key), bool)
-        first[1:] = key[1:] != key[:-1]
-        least = own[first][np.cumsum(first) - 1] if len(key) else own
-        a, b = np.concatenate([own, doc[~alone]]), np.concatenate([least, near[~alone]])
-        pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-
-    candidates = read.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(met, "a long, b long")
+        alone = near == 0
+        pairs, shared = key_pairs(key[alone], doc[alone])
+        known = np.stack([doc[~alone], (doc + near)[~alone]], axis=1)
+        pairs, shared = np.concatenate([pairs, known]), np.append(shared, np.full(len(known), SHARED_KEYS))
+        low, high = pairs.min(axis=1), pairs.max(axis=1)
+        return pa.table({"a": pa.array(low), "b": pa.array(high), "shared": pa.array(shared)})
+
+    met_pairs = read.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(met, "a long, b long, shared long")
+    candidates = met_pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED_KEYS).drop("shared")
     # Equal sets are one class from here on, under their smallest document.
     same = ["n_shingles", "left", "right"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class"), F.count("*").alias("rows"))

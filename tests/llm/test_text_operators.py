@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_passages, pack_sequences
-from tarmac.llm import language_id, toxicity
+from tarmac.llm import language_id, shingle_join, toxicity
 from tarmac.llm.arrays import flat_bytes, unpacked
 from tarmac.llm.line_dedup import without_repeated_chunks
 from tarmac.llm.packing import fill_plan, packed_pieces, tokenizer_path
@@ -306,6 +306,31 @@ def test_words_that_mirror_each_other_keep_their_own_hashes(spark):
     assert groups == {1: 1, 2: 2, 3: 1}
 
 
+def test_unlike_documents_with_one_rare_passage_are_not_compared(spark, monkeypatch):
+    """Each text is made up of numbers of its own and three that the next one has too."""
+    texts = [" ".join(f"{i}-{n}" for n in range(60)) + f" . {i}a {i}b {i}c . {i + 1}a {i + 1}b {i + 1}c" for i in range(40)]
+    texts.append(texts[7] + " end")
+    compared = []
+
+    def seen(docs, groups, *rest):
+        compared.extend(row.node for row in groups.collect())
+        return verified(docs, groups, *rest)
+
+    verified = shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", seen)
+    found = {r.doc_id: r.component_id for r in near_duplicate_sets(table(spark, texts), words=3, threshold=0.9).collect()}
+    assert sorted(compared) == [7, 40]
+    assert found == {i: i for i in range(40)} | {40: 7}
+
+
+def test_near_copies_of_one_text_meet_in_crowds_and_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CROWD_ROWS", 5)
+    r = random.Random(5)
+    texts = [" ".join(base.split()[:-1] + [f"end{i}"]) for base, rows in ((prose(r, 70), 4), (prose(r, 70), 60)) for i in range(rows)]
+    found = near_duplicate_sets(table(spark, texts).repartition(3), words=3, threshold=0.9).collect()
+    assert {x.doc_id: x.component_id for x in found} == {i: 0 if i < 4 else 4 for i in range(64)}
+
+
 def test_sets_right_at_the_threshold_share_a_key():
     r = np.random.default_rng(8)
     common = r.integers(0, 200, SLOTS).astype(np.uint8)
