@@ -31,6 +31,10 @@ from tarmac.sources.tables import table_path
 
 DEST = "destination_airport_code"
 
+# Tasks that keep the open months. These are few rows, and each task reports to
+# Spark's driver in every batch.
+MONTH_TASKS = 8
+
 # Columns of the snapshots that the running totals and rankings write.
 TOTALS = f"{DEST} string, passengers long, row_count long"
 TOP_DESTINATIONS = (
@@ -224,17 +228,23 @@ def stream_monthly_watermark_counts(
     closing each month after ``lateness`` and dropping rows later than that.
 
     Lateness is judged between batches, so by default each file of the table
-    is a batch of its own."""
+    is a batch of its own. The session's number of shuffle partitions is set
+    to ``MONTH_TASKS`` while the stream starts, which keeps it from then on."""
     out = out_dir or output_folder(spark, "stream_monthly_counts")
     counts = monthly_counts(_data_stream(spark, data_dir, max_files_per_trigger), lateness)
-    query = (
+    writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out}/data")
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", MONTH_TASKS)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/data").select(DEST, "flight_year", "flight_month", "passengers", "row_count")
 

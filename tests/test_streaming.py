@@ -94,6 +94,14 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
     assert got == {(1, 10), (2, 5), (8, 3)}
 
 
+def test_open_months_are_kept_by_few_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(flight_jobs, "MONTH_TASKS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    flight_jobs.stream_monthly_watermark_counts(spark, data_dir("sf0.001"), scratch)
+    kept = [name for name in os.listdir(os.path.join(scratch, "checkpoint", "state", "0")) if name.isdigit()]
+    assert len(kept) == 3 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_yearly_top_destinations_resume_after_restart(spark, scratch):
     from tarmac.plans.reports import top_destinations_each_year
     from tarmac.streaming.flight_jobs import run_top_destinations
