@@ -11,6 +11,10 @@ from tarmac.operators.columns import quoted
 from tarmac.sources.tables import write_table
 
 
+#: Rows that one task compares when repeated rows are counted.
+TASK_ROWS = 500_000
+
+
 def first_failed_check(checks: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first check whose failure condition holds, else null.
 
@@ -39,7 +43,10 @@ def write_checked(df: DataFrame, checks: Sequence[tuple[str, Column]], path: str
 def exact_dedup(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct row, with the number of times it occurs.
 
-    Nulls compare equal to nulls. The count is combined map-side, so a row
-    repeated a million times costs one partial row per task.
+    Nulls compare equal to nulls. Most rows are expected to occur once, so they
+    are spread by their values before any are counted, over as many tasks as
+    there are ``TASK_ROWS``. What a task holds doesn't grow with the table then.
     """
-    return df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+    columns = [quoted(c) for c in df.columns]
+    tasks = max(1, -(-df.count() // TASK_ROWS))
+    return df.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias(copies))

@@ -23,6 +23,7 @@ from tarmac.operators import (
     join_audit,
     join_left_on,
     keep_columns,
+    quality,
     rename_columns,
     select_columns,
     top_k,
@@ -125,6 +126,14 @@ def test_exact_dedup_counts_copies_with_nulls(spark):
     assert got == sorted([(1, None, 2), (1, 2, 1), (None, None, 1)], key=str)
 
 
+def test_exact_dedup_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 10)
+    df = spark.range(105).selectExpr("id % 100 AS a", "id % 100 + 1 AS b")
+    found = exact_dedup(df)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted((r.a, r.copies) for r in found.collect()) == [(i, 2 if i < 5 else 1) for i in range(100)]
+
+
 def test_first_failed_check_order(spark):
     df = spark.createDataFrame([(None, -1), (5, -1), (5, 1)], "a int, b int")
     checks = [("missing_a", F.col("a").isNull()), ("negative_b", F.col("b") < 0)]
