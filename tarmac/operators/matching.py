@@ -89,8 +89,12 @@ def pairs_within_edits(rows: DataFrame, key: str, text: str, edits: int) -> Data
                 yield pa.RecordBatch.from_arrays([pa.repeat(own, len(hashes)), pa.array(hashes.view(np.int64))], ["_class", "_hash"])
 
     kind = texts.schema["_class"].dataType.simpleString()
-    left = texts.mapInArrow(hashed, f"_class {kind}, _hash long")
-    met = left.join(left.withColumnRenamed("_class", "_other"), "_hash").where(F.col("_class") < F.col("_other"))
+    # Texts are few bytes, so Spark would leave them all to one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = texts.repartition(tasks, "_class").mapInArrow(hashed, f"_class {kind}, _hash long")
+    # There are hundreds of hashes for each text, so neither side is broadcast.
+    other_side = left.withColumnRenamed("_class", "_other").hint("merge")
+    met = left.join(other_side, "_hash").where(F.col("_class") < F.col("_other"))
     met = met.select("_class", "_other").distinct()
     other = texts.select(F.col("_class").alias("_other"), F.col("_text").alias("_text2"))
     measured = met.join(texts, "_class").join(other, "_other")

@@ -122,6 +122,13 @@ def test_near_texts(spark, edits):
     assert sorted(tuple(x) for x in got.collect()) == expected
 
 
+def test_deletion_hashes_are_never_broadcast(spark):
+    rows = spark.range(30).selectExpr("CAST(id AS STRING) AS id", "concat('field ', id) AS name")
+    pairs = pairs_within_edits(rows, "id", "name", 1)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_hash" in plan and "BroadcastHashJoin [_hash" not in plan
+
+
 @pytest.mark.parametrize("year", [2009, 2005])
 def test_forecast_beats_last_year(spark, year):
     for folder in ("sf0.001", "odd"):
