@@ -1,8 +1,10 @@
 """Documents whose sets of word n-grams are nearly equal.
 
 All n-grams are put in one order, rare ones first. Two sets that reach the
-threshold share several n-grams among the first of both, which gives the
-candidates; unlike sets often share one by chance, but hardly ever several.
+threshold have two n-grams that follow each other among the first of both, which
+gives the candidates; unlike sets often share one by chance, but hardly ever such
+neighbours. Sets that meet are only linked to the smallest one, and only where they
+begin to run alike, so candidates grow with the documents, not with their pairs.
 Within each group of candidates the n-grams are cut into fragments; overlaps are
 counted fragment by fragment and summed for each pair. A pair is given up as
 soon as the fragments still to come can't lift it to the threshold.
@@ -18,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, unpacked
+from tarmac.llm.arrays import flat_bytes, mixed, packed, ranges, row_slices, small_batches, unpacked
 from tarmac.llm.components import component_ids
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
@@ -41,11 +43,11 @@ SLOT_PARTS = 64
 #: Bytes of text whose keys share a task.
 BUCKET_BYTES = 16 << 20
 
-#: Keys that two sets must share to be candidates.
-SHARED_KEYS = 4
+#: Bytes of text whose keys are gathered before they are sent on.
+GATHERED_BYTES = 16 << 20
 
-#: Documents with one key that are paired off; those of more are all linked to
-#: the smallest one, as candidates.
+#: Documents with one first key in a batch that are sent on; those of more are
+#: linked to the smallest one at once.
 CROWD_ROWS = 32
 
 #: N-grams in a block, about.
@@ -99,61 +101,49 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 def rare_first_keys(
     grams: np.ndarray, sizes: np.ndarray, threshold: float, common: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set, and the number of the set that each belongs to.
-
-    Two sets that reach the threshold share that part of the larger one at
-    least. So if all n-grams are put in one order, the sets share ``SHARED_KEYS``
-    among those that come first, as many as each may lack and that many more.
-    Sets too small for that have odd keys, of which a single one is enough; all
-    others are even, and keys are equal if all but their last bits are. ``common``
-    has a level for each slot of n-grams, and rare ones come first, so passages
-    that many documents share give hardly any keys.
+    """Keys of each set in their order, and the number of the set that each belongs to.
+
+    All n-grams are put in one order, and a key is made of two that follow each
+    other in a set. An n-gram that only this set has spoils two keys, and one that
+    only the other has spoils one. Two sets that reach the threshold differ in so
+    few that one of the first keys is left in both. Sets too small for that, and
+    those that may be similar to such, have keys of single n-grams as well.
+    ``common`` has a level for each slot of n-grams, and rare ones come first, so
+    passages that many documents share give hardly any keys.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort((owner << 8) + common[grams >> SLOT_SHIFT], kind="stable")
-    place = ranges(np.zeros(len(sizes), np.int64), sizes)
+    gram, place = grams[order], ranges(np.zeros(len(sizes), np.int64), sizes)
     least = np.ceil(threshold * sizes - 1e-9)
-    first = place < (sizes - least + SHARED_KEYS)[owner]
-    gram, owner = grams[order[first]], owner[first]
-    # Such sets are also on one level of size or on neighbouring ones.
-    level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(threshold) + 1e-9).astype(np.uint64)[owner]
-    small = (least < SHARED_KEYS).astype(np.uint64)[owner]
-    keys = [mixed(gram + mixed(level + up)) & ~np.uint64(1) | small for up in (np.uint64(1), np.uint64(2))]
-    return np.concatenate(keys), np.tile(owner, 2)
-
-
-def _by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keys and documents in the order of both, where each key begins, and how
-    many documents it has."""
-    order = np.lexsort([docs, keys >> keys.dtype.type(1)])
-    keys, docs = keys[order], docs[order]
-    told = keys >> keys.dtype.type(1)
-    begins = np.flatnonzero(np.append(True, told[1:] != told[:-1])[: len(keys)])
-    return keys, docs, begins, np.diff(np.append(begins, len(keys)))
-
-
-def key_pairs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different pairs of documents that share keys, and the number of these.
-
-    Where one key is enough, or has more than ``CROWD_ROWS`` documents, each of
-    them makes a pair with the smallest, which counts ``SHARED_KEYS``.
+
+    def spoilt(size: np.ndarray) -> np.ndarray:
+        return np.floor(2 * (1 - threshold) * size + 1e-9)
+
+    single = np.where(least - 2 < spoilt(least), sizes - least + 1, 0)
+    double = np.where(sizes - 2 < spoilt(sizes), 0, spoilt(sizes) + 1)
+    one, two = np.flatnonzero(place < single[owner]), np.flatnonzero(place < double[owner])
+    keys = np.concatenate([mixed(gram[one]), mixed(mixed(gram[two]) * _ODD + gram[two + 1])])
+    owner = np.concatenate([owner[one], owner[two]])
+    order = np.argsort(owner, kind="stable")
+    return keys[order], owner[order]
+
+
+def first_met(keys: np.ndarray, before: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to keep of those with equal keys, in the order of keys, and the smallest
+    document that has the key of each.
+
+    ``before`` is the key that a document has before this one, or 0. Documents
+    in which that is equal too have met there, so one of them stands for all.
     """
-    keys, docs, begins, rows = _by_key(keys, docs)
-    if not len(keys):
-        return np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    enough = (np.bitwise_or.reduceat(keys, begins) & keys.dtype.type(1)).astype(bool) | (rows > CROWD_ROWS)
-    own = ranges(begins[enough], rows[enough])
-    pairs = [np.stack([np.repeat(docs[begins[enough]], rows[enough]), docs[own]], axis=1)]
-    count = [np.full(len(own), SHARED_KEYS)]
-    begins, rows = begins[~enough], rows[~enough]
-    for step in range(1, int(rows.max(initial=0))):
-        own = ranges(begins, np.maximum(rows - step, 0))
-        pairs.append(np.stack([docs[own], docs[own + step]], axis=1))
-        count.append(np.ones(len(own), np.int64))
-    every, count = np.concatenate(pairs), np.concatenate(count)
-    apart = every[:, 0] != every[:, 1]
-    found, which = np.unique(every[apart], axis=0, return_inverse=True)
-    return found, np.bincount(which.reshape(-1), count[apart], len(found)).astype(np.int64)
+    order = np.lexsort([docs, before, keys])
+    key, last = keys[order], before[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (last[1:] != last[:-1]) | (last[1:] == 0)
+    order, key = order[new], key[new]
+    begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    if not len(begins):
+        return order, docs[order]
+    return order, np.repeat(np.minimum.reduceat(docs[order], begins), np.diff(np.append(begins, len(key))))
 
 
 def linked_in_block(
@@ -269,10 +259,10 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's size and signature, and its keys packed by bucket."""
-        names = ["doc_id", "n_shingles", "left", "right", "bucket", "keys", "docs", "near"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        for batch in batches:
-            keys, docs = [], []
+        names = ["doc_id", "n_shingles", "left", "right", "bucket", "keys", "before", "docs", "near"]
+        kinds = [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 4
+        for batch in small_batches(batches, "text", GATHERED_BYTES):
+            keys, before, docs = [], [], []
             for ids, grams, sizes in _sets(batch, words):
                 ends = np.append(0, np.cumsum(sizes))
                 sums = []
@@ -283,47 +273,48 @@ def near_duplicate_sets(documents: DataFrame, words: int = 5, threshold: float =
                 rows += [pa.nulls(len(ids), kind) for kind in kinds[4:]]
                 yield pa.RecordBatch.from_arrays(rows, names)
                 key, own = rare_first_keys(grams, sizes, threshold, common.value)
+                last = np.zeros(len(key), np.uint32)
+                last[1:] = np.where(own[1:] == own[:-1], key[:-1].astype(np.uint32) | np.uint32(1), np.uint32(0))
                 keys.append(key)
+                before.append(last)
                 docs.append(ids[own])
-            key, doc = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, docs))
-            if not len(key):
+            if not sum(map(len, keys)):
                 continue
-            # Of a key with many documents here only the smallest is sent on; the others are linked to it.
-            key, doc, begins, rows = _by_key(key, doc)
-            crowd = np.repeat(rows > CROWD_ROWS, rows)
-            least = np.repeat(doc[begins], rows)
-            pairs = np.unique(np.stack([doc, least], axis=1)[crowd & (doc != least)], axis=0)
-            key[crowd] |= np.uint64(1)
-            crowd[begins] = False
-            key, doc = key[~crowd], doc[~crowd]
+            key, last, doc = (np.concatenate(x) for x in (keys, before, docs))
+            kept, least = first_met(key, last, doc)
+            key, last, doc = key[kept], last[kept], doc[kept]
+            # Of a first key with many documents here only the smallest is sent on; the others are linked to it.
+            rows = np.unique(key, return_inverse=True, return_counts=True)
+            crowd = (rows[2][rows[1]] > CROWD_ROWS) & (doc != least)
+            pairs = np.unique(np.stack([doc, least], axis=1)[crowd], axis=0)
+            key, last, doc = key[~crowd], last[~crowd], doc[~crowd]
             # In the order of documents, and with half of each key, they take
-            # a third of the room. Keys that are equal by chance cost a comparison.
+            # half the room. Keys that are equal by chance cost a comparison.
             order = np.argsort(doc, kind="stable")
-            key, doc = key[order], doc[order]
+            key, last, doc = key[order], last[order], doc[order]
             at = np.concatenate([key, mixed(pairs[:, 0].astype(np.uint64))])
             bucket = (((at >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
             none = np.zeros(len(pairs), np.uint32)
-            near = np.concatenate([doc, pairs[:, 1]]) - np.concatenate([doc, pairs[:, 0]])
-            columns = {"keys": np.concatenate([key.astype(np.uint32), none]), "docs": np.concatenate([doc, pairs[:, 0]])}
-            out = packed(bucket, columns | {"near": near})
+            near = np.concatenate([np.zeros(len(doc), np.int64), pairs[:, 1] - pairs[:, 0]])
+            columns = {"keys": np.concatenate([key.astype(np.uint32), none]), "before": np.concatenate([last, none])}
+            out = packed(bucket, columns | {"docs": np.concatenate([doc, pairs[:, 0]]), "near": near})
             rows = [pa.nulls(out.num_rows, pa.int64())] * 4 + out.columns
             yield pa.RecordBatch.from_arrays(rows, names)
 
-    shape = "doc_id long, n_shingles long, left long, right long, bucket int, keys binary, docs binary, near binary"
+    shape = "doc_id long, n_shingles long, left long, right long, bucket int, keys binary, before binary, docs binary, near binary"
     read = docs.mapInArrow(signed, shape).checkpoint()
     sets = read.where("bucket IS NULL").select("doc_id", "n_shingles", "left", "right")
 
     def met(group: pa.Table) -> pa.Table:
-        key, doc, near = (unpacked(group[n], k) for n, k in (("keys", np.uint32), ("docs", np.int64), ("near", np.int64)))
+        key, last = (unpacked(group[n], np.uint32) for n in ("keys", "before"))
+        doc, near = (unpacked(group[n], np.int64) for n in ("docs", "near"))
         alone = near == 0
-        pairs, shared = key_pairs(key[alone], doc[alone])
-        known = np.stack([doc[~alone], (doc + near)[~alone]], axis=1)
-        pairs, shared = np.concatenate([pairs, known]), np.append(shared, np.full(len(known), SHARED_KEYS))
-        low, high = pairs.min(axis=1), pairs.max(axis=1)
-        return pa.table({"a": pa.array(low), "b": pa.array(high), "shared": pa.array(shared)})
-
-    met_pairs = read.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(met, "a long, b long, shared long")
-    candidates = met_pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED_KEYS).drop("shared")
+        kept, least = first_met(key[alone], last[alone], doc[alone])
+        pairs = np.stack([np.append(least, (doc + near)[~alone]), np.append(doc[alone][kept], doc[~alone])], axis=1)
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    candidates = read.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(met, "a long, b long")
     # Equal sets are one class from here on, under their smallest document.
     same = ["n_shingles", "left", "right"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class"), F.count("*").alias("rows"))

@@ -331,6 +331,49 @@ def test_near_copies_of_one_text_meet_in_crowds_and_in_pairs(spark, monkeypatch)
     assert {x.doc_id: x.component_id for x in found} == {i: 0 if i < 4 else 4 for i in range(64)}
 
 
+def test_candidates_grow_with_the_documents_not_with_their_pairs(spark, monkeypatch):
+    """Thirty texts are made up from one, each with an end of its own; all pairs of them would be 435."""
+    links = []
+
+    def seen(found, *names):
+        links.append(found.count())
+        return components(found, *names)
+
+    components = shingle_join.component_ids
+    monkeypatch.setattr(shingle_join, "component_ids", seen)
+    base = prose(random.Random(5), 70).split()[:-1]
+    texts = [" ".join([*base, f"end{i}"]) for i in range(30)]
+    found = near_duplicate_sets(table(spark, texts), words=3, threshold=0.9).collect()
+    assert {x.component_id for x in found} == {0}
+    assert links[0] <= 5 * len(texts)
+
+
+def test_similar_sets_are_the_same_as_by_comparing_all_pairs(spark):
+    """Texts are made up: copies of a few in which some words are changed, long and very short ones."""
+    r = random.Random(11)
+    texts = []
+    for size in (1, 2, 3, 4, 5, 6, 8, 12, 20, 60, 150):
+        base = [f"w{r.randrange(400)}" for _ in range(size)]
+        for _ in range(12):
+            own = list(base)
+            for _ in range(r.randrange(1 + size // 12 + 1)):
+                own[r.randrange(len(own))] = f"w{r.randrange(400)}"
+            texts.append(" ".join(own + base[: r.randrange(2)]))
+    for words, percent in ((1, 50), (1, 80), (3, 90), (2, 60)):
+        sets = []
+        for text in texts:
+            own = text.split()
+            sets.append({tuple(own[i : i + words]) for i in range(max(1, len(own) - words + 1))})
+        least = list(range(len(sets)))
+        for i, one in enumerate(sets):
+            for j in range(i):
+                if 100 * len(one & sets[j]) >= percent * len(one | sets[j]) and least[i] != least[j]:
+                    low, high = sorted((least[i], least[j]))
+                    least = [low if x == high else x for x in least]
+        found = near_duplicate_sets(table(spark, texts), words=words, threshold=percent / 100).collect()
+        assert {x.doc_id: x.component_id for x in found} == dict(enumerate(least))
+
+
 def test_sets_right_at_the_threshold_share_a_key():
     r = np.random.default_rng(8)
     common = r.integers(0, 200, SLOTS).astype(np.uint8)
