@@ -14,7 +14,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,25 +67,37 @@ class WordTokens:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.runs: dict[str, tuple[int, ...]] = {}
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
 
-    def _encoded(self, word: str) -> list[int]:
-        plain = _PLAIN.fullmatch(word)
-        if not plain:
+    def _encoded(self, word: str) -> Sequence[int]:
+        if word.isascii() and word.isalpha():
+            run, mark = word.lower(), ""
+        elif plain := _PLAIN.fullmatch(word):
+            run, mark = plain[1].lower(), plain[2]
+        else:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        run = plain[1].lower()
         ids = self.runs.get(run)
         if ids is None:
             spelt = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-            ids = self.runs[run] = [t.id for t in self.tokenizer.model.tokenize(spelt)]
-        return ids + self._encoded_mark(plain[2]) if plain[2] else ids
+            ids = self.runs[run] = tuple([t.id for t in self.tokenizer.model.tokenize(spelt)])
+        return ids + self._encoded_mark(mark) if mark else ids
 
-    def _encoded_mark(self, mark: str) -> list[int]:
+    def _encoded_mark(self, mark: str) -> tuple[int, ...]:
         if mark not in self.runs:
-            self.runs[mark] = self.tokenizer.encode(mark, add_special_tokens=False).ids
+            self.runs[mark] = tuple(self.tokenizer.encode(mark, add_special_tokens=False).ids)
         return self.runs[mark]
 
+    def _remember(self, first: int, ids: list[int], sizes: list[int]) -> None:
+        """Store the ids of new words, end to end, which are numbered from ``first`` on."""
+        begin, last = int(self.starts[first]), first + len(sizes)
+        if last >= len(self.starts):
+            self.starts = np.resize(self.starts, max(last + 1, 2 * len(self.starts)))
+        if begin + len(ids) > len(self.ids):
+            self.ids = np.resize(self.ids, max(begin + len(ids), 2 * len(self.ids)))
+        self.ids[begin : begin + len(ids)] = ids
+        self.starts[first + 1 : last + 1] = begin + np.cumsum(sizes, dtype=np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and their number per text."""
         texts = pc.fill_null(texts, "")
@@ -96,20 +108,17 @@ class WordTokens:
             self._forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        at = np.empty(len(words.dictionary), np.int64)
-        for i, word in enumerate(words.dictionary.to_pylist()):
+        at, fresh, sizes, first = [], [], [], len(self.known)
+        for word in words.dictionary.to_pylist():
             number = self.known.get(word)
             if number is None:
-                number, ids = len(self.known), self._encoded(word)
-                self.known[word] = number
-                if number + 2 > len(self.starts):
-                    self.starts = np.resize(self.starts, 2 * len(self.starts))
-                end = int(self.starts[number]) + len(ids)
-                while end > len(self.ids):
-                    self.ids = np.resize(self.ids, 2 * len(self.ids))
-                self.ids[end - len(ids) : end] = ids
-                self.starts[number + 1] = end
-            at[i] = number
+                number = self.known[word] = first + len(sizes)
+                ids = self._encoded(word)
+                fresh += ids
+                sizes.append(len(ids))
+            at.append(number)
+        self._remember(first, fresh, sizes)
+        at = np.array(at, np.int64)
         at = at[words.indices.to_numpy()]
         length = self.starts[at + 1] - self.starts[at]
         ends = np.append(0, np.cumsum(length))

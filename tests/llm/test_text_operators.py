@@ -229,6 +229,22 @@ def test_pieces_agree_with_the_original_library(spark):
             assert r.decoded == r.text
 
 
+def test_remembered_words_keep_the_tokenizers_ids():
+    """Words are made up, and enough of them that what is remembered has to grow."""
+    from tarmac.llm.packing import WordTokens
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = WordTokens(file.read())
+    r = random.Random(4)
+    endings = ["", ".", ",", "é", "É,", "!?", "7"]
+    for _ in range(3):
+        texts = [" ".join("".join(r.choices("abcdEFG", k=7)) + r.choice(endings) for _ in range(4000)) for _ in range(5)]
+        ids, sizes = tokens.encode(pa.array([*texts, None, ""]))
+        own = [tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, "", ""]]
+        assert sizes.tolist() == [len(x) for x in own]
+        assert ids.tolist() == [i for x in own for i in x]
+
+
 def test_unigram_models_are_rebuilt():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
