@@ -59,6 +59,13 @@ _GAP = _BREAK.copy()
 _GAP[[32, 9]] = True
 
 
+def _sums(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place, in half the room of usual sums."""
+    sums = np.zeros(len(flags) + 1, np.int32)
+    np.cumsum(flags, dtype=np.int32, out=sums[1:])
+    return sums
+
+
 def encoded_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Different words of some texts, each word's number among them, and
     whether it opens a piece (a stretch without punctuation or line breaks)."""
@@ -70,12 +77,13 @@ def encoded_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.n
     starts = np.flatnonzero(begins)
     if not len(starts):
         return pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(0, bool)
-    letters = np.append(0, np.cumsum(solid))
+    letters = _sums(solid)
     ends = np.append(letters[starts], letters[-1])
     buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(_LOWER[data[solid]])]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     # A break before a word, or the start of its text, opens a piece.
-    breaks = np.append(0, np.cumsum(_BREAK[data]))[starts]
+    del letters
+    breaks = _sums(_BREAK[data])[starts]
     text = np.searchsorted(offsets, starts, side="right")
     opens = np.ones(len(starts), bool)
     opens[1:] = (breaks[1:] != breaks[:-1]) | (text[1:] != text[:-1])
@@ -174,7 +182,10 @@ def _different(ids: np.ndarray, at: np.ndarray, length: int, words: int) -> tupl
 def _encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
+            row = {n: batch.column(n)[i].as_py() for n in batch.schema.names if n != "words"}
+            if "words" in batch.schema.names:
+                # These stay in Arrow, as there are very many.
+                row["words"] = batch.column("words")[i].values
             ids = np.frombuffer(row["ids"], np.int32)
             yield row | {"ids": np.where(ids < 0, ~ids, ids), "opens": ids < 0}
 
@@ -203,7 +214,7 @@ def _by_words(texts: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = np.frombuffer(zstandard.decompress(table.value), np.uint8)
         for row in _encoded_rows(batches):
-            ids, known = row["ids"], pa.array(row["words"], pa.binary()).cast(pa.string())
+            ids, known = row["ids"], row["words"].cast(pa.string())
             for length, phrase, inside in _phrases(row, longest):
                 at = np.flatnonzero(inside & (_since(phrase, since) != NEVER))
                 first, count = _different(ids, at, length, len(known))
