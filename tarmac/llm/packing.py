@@ -13,8 +13,9 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.storage import checkpoint_root
 
 #: Bytes of text whose words are looked up at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Distinct words whose tokens a worker remembers, at most. They stay in memory
 #: between tasks, those of other jobs included.
@@ -66,29 +67,31 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.runs: dict[str, tuple[int, ...]] = {}
+        # Kept in Arrow, where a word takes a tenth of the memory that it takes in a dict.
+        self.known = pa.array([], pa.string())
+        self.runs: dict[str, bytes] = {}
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
 
-    def _encoded(self, word: str) -> Sequence[int]:
+    def _encoded(self, word: str) -> bytes:
+        """A word's ids as 32-bit numbers, which take far less memory than Python's."""
         if word.isascii() and word.isalpha():
             run, mark = word.lower(), ""
         elif plain := _PLAIN.fullmatch(word):
             run, mark = plain[1].lower(), plain[2]
         else:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         ids = self.runs.get(run)
         if ids is None:
             spelt = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-            ids = self.runs[run] = tuple([t.id for t in self.tokenizer.model.tokenize(spelt)])
+            ids = self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelt)]).tobytes()
         return ids + self._encoded_mark(mark) if mark else ids
 
-    def _encoded_mark(self, mark: str) -> tuple[int, ...]:
+    def _encoded_mark(self, mark: str) -> bytes:
         if mark not in self.runs:
-            self.runs[mark] = tuple(self.tokenizer.encode(mark, add_special_tokens=False).ids)
+            self.runs[mark] = array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
         return self.runs[mark]
 
-    def _remember(self, first: int, ids: list[int], sizes: list[int]) -> None:
+    def _remember(self, first: int, ids: np.ndarray, sizes: list[int]) -> None:
         """Store the ids of new words, end to end, which are numbered from ``first`` on."""
         begin, last = int(self.starts[first]), first + len(sizes)
         if last >= len(self.starts):
@@ -108,22 +111,23 @@ class WordTokens:
             self._forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        at, fresh, sizes, first = [], [], [], len(self.known)
-        for word in words.dictionary.to_pylist():
-            number = self.known.get(word)
-            if number is None:
-                number = self.known[word] = first + len(sizes)
-                ids = self._encoded(word)
-                fresh += ids
-                sizes.append(len(ids))
-            at.append(number)
-        self._remember(first, fresh, sizes)
-        at = np.array(at, np.int64)
+        different = words.dictionary.cast(pa.string())
+        at = pc.index_in(different, value_set=self.known)
+        new = different.filter(at.is_null())
+        fresh, sizes, first = bytearray(), [], len(self.known)
+        for word in new.to_pylist():
+            ids = self._encoded(word)
+            fresh += ids
+            sizes.append(len(ids) // 4)
+        self._remember(first, np.frombuffer(fresh, np.uint32), sizes)
+        self.known = pa.concat_arrays([self.known, new])
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = np.arange(first, len(self.known))
         at = at[words.indices.to_numpy()]
-        length = self.starts[at + 1] - self.starts[at]
-        ends = np.append(0, np.cumsum(length))
+        known = pa.LargeListArray.from_arrays(self.starts[: len(self.known) + 1], self.ids)
+        found = known.take(pa.array(at))
         bounds = np.append(0, np.cumsum(split.value_lengths().to_numpy()))
-        return self.ids[ranges(self.starts[at], length)], np.diff(ends[bounds])
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[bounds])
 
 
 _TOKENS: dict[int, WordTokens] = {}
@@ -297,7 +301,7 @@ def packed_pieces(
             ids, texts = batch.column(0), batch.column(1)
             for a, b in row_slices(flat_bytes(texts)[1], SLICE_BYTES):
                 flat, sizes = tokens.encode(texts.slice(a, b - a))
-                flat = np.insert(flat, np.cumsum(sizes), end_id).astype("<u4")
+                flat = np.insert(flat, np.cumsum(sizes), end_id).astype("<u4", copy=False)
                 sizes = sizes + 1
                 pieces = -(-sizes // capacity)
                 row = np.repeat(np.arange(b - a), pieces)
@@ -305,7 +309,7 @@ def packed_pieces(
                 start = number * capacity
                 length = np.minimum(sizes[row] - start, capacity)
                 ends = np.cumsum(length)
-                raw = memoryview(flat.tobytes())
+                raw = memoryview(flat).cast("B")
                 crc = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), length.tolist(), strict=True)]
                 # Each piece's number among those of its length in this partition.
                 order = np.argsort(length, kind="stable")
@@ -324,7 +328,7 @@ def packed_pieces(
                 }
                 if keep_ids:
                     bounds = pa.array(np.append(0, ends).astype(np.int32))
-                    columns["ids"] = pa.ListArray.from_arrays(bounds, pa.array(flat.astype(np.int32)))
+                    columns["ids"] = pa.ListArray.from_arrays(bounds, pa.array(flat.view(np.int32)))
                 yield pa.RecordBatch.from_pydict(columns)
 
     shape = "doc_id long, piece int, start long, length long, ids_crc32 long, _part int, _place long"

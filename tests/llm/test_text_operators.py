@@ -245,6 +245,26 @@ def test_remembered_words_keep_the_tokenizers_ids():
         assert ids.tolist() == [i for x in own for i in x]
 
 
+def test_remembered_words_take_little_memory():
+    """Words are made up; each is new, so that all of them are remembered."""
+    import tracemalloc
+
+    from tarmac.llm.packing import WordTokens
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = WordTokens(file.read())
+    r, number = random.Random(5), 40_000
+    text = pa.array([" ".join("".join(r.choices("abcdefgh", k=10)) for _ in range(number))])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        tokens.encode(text)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 350 * number
+
+
 def test_unigram_models_are_rebuilt():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
