Names alike: a few dozen hashes for each name, shuffled once

Symptom: airport_name_matches wrote 770 MB of shuffle for 57,000 airports, spilled 832 MB, and a later run of the same size ended for want of memory.
Evidence: A name had a hash for every way to delete two characters, so a name of 500 characters had 125,000. The join of the hashes with themselves made and shuffled them twice, because one side's columns were renamed first.
Fix: Names above 12 characters now meet by what is left of them under 31 fixed choices of letters, one of which always leaves out the letters in which two near names differ. Both sides of the join read one shuffle, and the edit distance is checked in the join.
Effect: at 1 GB of input CPU 517 -> 162 s, shuffle 0.84 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.01 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 504 -> 177 MB; at 6 GB of input CPU 537 -> 161 s, shuffle 0.87 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.01 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 504 -> 177 MB; with hot keys, at 1 GB of input CPU 551 -> 190 s, shuffle 0.84 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.01 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 504 -> 177 MB.

@@ -7,15 +7,19 @@ no two rows that are far apart meet, and then measure each candidate exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import EARTH_RADIUS_MILES, haversine_miles
 
+# Longest text whose deletions are all hashed; half the letters of a longer one
+# still tell it from others.
+SHORT_TEXT = 12
+HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def pairs_within_radius(points: DataFrame, key: str, latitude: str, longitude: str, miles: float) -> DataFrame:
     """Pairs of rows at most ``miles`` apart on the globe: key, other_key, miles.
@@ -43,21 +47,26 @@ def pairs_within_radius(points: DataFrame, key: str, latitude: str, longitude: s
     return met.select(F.col("_key").alias(key), F.col("_other").alias(f"other_{key}"), "miles")
 
 
+def _letters_and_powers(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A mixed number for each character, and the weight of each place."""
+    letters = np.array([ord(c) for c in text], np.uint64)
+    letters = (letters + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    letters ^= letters >> np.uint64(32)
+    powers = np.ones(len(letters), np.uint64)
+    if len(letters) > 1:
+        np.multiply.accumulate(np.full(len(letters) - 1, HASH_BASE, np.uint64), out=powers[1:])
+    return letters, powers
+
+
 def deletion_hashes(text: str, most: int) -> np.ndarray:
     """Hashes of what is left of ``text`` without any 0 to ``most`` characters.
 
     Each character counts by its place, so what follows a deleted one is moved
     back by a division; hashes of different texts may be equal by chance.
     """
-    letters = np.array([ord(c) for c in text], np.uint64)
-    letters = (letters + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-    letters ^= letters >> np.uint64(32)
-    base = 0x9E3779B97F4A7C15
-    powers = np.ones(len(letters), np.uint64)
-    if len(letters) > 1:
-        np.multiply.accumulate(np.full(len(letters) - 1, base, np.uint64), out=powers[1:])
+    letters, powers = _letters_and_powers(text)
     sums = np.append(np.uint64(0), np.cumsum(letters * powers, dtype=np.uint64))
-    back = pow(base, -1, 1 << 64)
+    back = pow(HASH_BASE, -1, 1 << 64)
     done, at, found = np.zeros(1, np.uint64), np.zeros(1, np.int64), []
     for gone in range(min(most, len(letters)) + 1):
         shift = np.uint64(pow(back, gone, 1 << 64))
@@ -70,37 +79,65 @@ def deletion_hashes(text: str, most: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def letter_choice_hashes(text: str, edits: int) -> np.ndarray:
+    """Hashes of what is left of ``text`` under each of several choices of letters.
+
+    Two texts ``edits`` apart differ in at most 2 * ``edits`` letters of the
+    alphabet. Each letter has a fixed number of 2 * ``edits`` + 1 bits, and so has
+    each choice, which keeps the letters that share an odd number of bits with it.
+    Any 2 * ``edits`` letters are all left out by some choice, as that many linear
+    equations in one more unknown have a solution besides zero. So such texts
+    share a hash, however long they are, and each choice keeps half the letters.
+    """
+    letters, powers = _letters_and_powers(text)
+    choices = np.arange(1, 1 << (2 * edits + 1), dtype=np.uint64)[:, None]
+    bits = letters % np.uint64(len(choices)) + np.uint64(1)
+    kept = np.bitwise_count(choices & bits) % 2 == 1
+    places = np.cumsum(kept, axis=1) - kept
+    return np.where(kept, letters * powers[places], np.uint64(0)).sum(axis=1, dtype=np.uint64) + choices[:, 0]
+
+
+def shared_hashes(text: str, edits: int) -> np.ndarray:
+    """Hashes of which any two texts at most ``edits`` apart share one.
+
+    A text just above ``SHORT_TEXT`` may be near a short one, so the longest short
+    texts have the hashes of both kinds.
+    """
+    found = []
+    if len(text) <= SHORT_TEXT:
+        found.append(deletion_hashes(text, edits))
+    if len(text) + edits > SHORT_TEXT:
+        found.append(letter_choice_hashes(text, edits))
+    return np.unique(np.concatenate(found))
+
+
 def pairs_within_edits(rows: DataFrame, key: str, text: str, edits: int) -> DataFrame:
     """Pairs of rows whose texts are at most ``edits`` insertions, deletions or
     replacements of single characters apart: key, other_key, distance.
 
-    ``key`` is unique, and is the smaller one of each pair. Two such texts are
-    equal once up to ``edits`` characters are deleted from each, so texts meet by
-    the hashes of what such deletions leave. Equal texts are compared once for
-    all their rows. Null texts match nothing.
+    ``key`` is unique, and is the smaller one of each pair. Texts meet by their
+    ``shared_hashes`` and are measured there, so only near ones go further. Equal
+    texts are compared once for all their rows. Null texts match nothing.
     """
     named = rows.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    texts = named.groupBy("_text").agg(F.min("_key").alias("_class"))
+    texts = named.groupBy("_text").agg(F.min("_key").alias("_class"), F.max("_key").alias("_last"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                hashes = deletion_hashes(name, edits)
-                yield pa.RecordBatch.from_arrays([pa.repeat(own, len(hashes)), pa.array(hashes.view(np.int64))], ["_class", "_hash"])
+    @F.pandas_udf("array<long>")
+    def hashes(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda one: shared_hashes(one, edits).view(np.int64))
 
-    kind = texts.schema["_class"].dataType.simpleString()
     # Texts are few bytes, so Spark would leave them all to one task.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = texts.repartition(tasks, "_class").mapInArrow(hashed, f"_class {kind}, _hash long")
-    # There are hundreds of hashes for each text, so neither side is broadcast.
-    other_side = left.withColumnRenamed("_class", "_other").hint("merge")
-    met = left.join(other_side, "_hash").where(F.col("_class") < F.col("_other"))
-    met = met.select("_class", "_other").distinct()
-    other = texts.select(F.col("_class").alias("_other"), F.col("_text").alias("_text2"))
-    measured = met.join(texts, "_class").join(other, "_other")
-    measured = measured.withColumn("distance", F.levenshtein("_text", "_text2", edits)).where(F.col("distance") >= 0)
-    equal = texts.select("_text", F.col("_text").alias("_text2"), F.lit(0).alias("distance"))
-    links = measured.select("_text", "_text2", "distance").union(equal)
+    spread = texts.select("_text", "_class").repartition(tasks)
+    hashed = spread.select("_text", "_class", F.explode(hashes("_text")).alias("_hash"))
+    # There are dozens of hashes for each text, so neither side is broadcast. Both
+    # sides are the same columns under the same names, so they are shuffled once.
+    one, two = hashed.alias("one"), hashed.alias("two").hint("merge")
+    met = one.join(two, F.col("one._hash") == F.col("two._hash")).where(F.col("one._class") < F.col("two._class"))
+    met = met.select(F.col("one._text").alias("_text"), F.col("two._text").alias("_text2"))
+    measured = met.withColumn("distance", F.levenshtein("_text", "_text2", edits)).where(F.col("distance") >= 0).distinct()
+    equal = texts.where(F.col("_class") < F.col("_last")).select("_text", F.col("_text").alias("_text2"), F.lit(0).alias("distance"))
+    links = measured.union(equal)
     second = named.select(F.col("_key").alias("_key2"), F.col("_text").alias("_text2"))
     pairs = links.join(named, "_text").join(second, "_text2")
     pairs = pairs.where((F.col("distance") > 0) | (F.col("_key") < F.col("_key2")))

@@ -15,7 +15,7 @@ from tarmac.functions.scalars import EARTH_RADIUS_MILES
 from tarmac.ml.backoff import backoff_share
 from tarmac.operators import graphs
 from tarmac.operators.graphs import importance, two_leg_paths
-from tarmac.operators.matching import pairs_within_edits, pairs_within_radius
+from tarmac.operators.matching import SHORT_TEXT, pairs_within_edits, pairs_within_radius, shared_hashes
 from tarmac.plans import classifier, filings, forecasts, network
 from tarmac.plans.tables import baby_names
 from tarmac.streaming.filing_jobs import stream_filing_gaps
@@ -129,6 +129,37 @@ def test_deletion_hashes_are_never_broadcast(spark):
     assert "SortMergeJoin [_hash" in plan and "BroadcastHashJoin [_hash" not in plan
 
 
+def test_deletion_hashes_are_shuffled_once(spark):
+    rows = spark.range(30).selectExpr("CAST(id AS STRING) AS id", "concat('field ', id) AS name")
+    pairs = pairs_within_edits(rows, "id", "name", 2)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(_hash") == 2 and "_hash" in plan.partition("ReusedExchange [")[2].partition("]")[0]
+
+
+@pytest.mark.parametrize("edits", [0, 1, 2, 3])
+def test_near_texts_of_any_length_share_a_hash(edits):
+    r = np.random.default_rng(edits)
+    letters = list("abcdefghijklmnopqrstuvwxyz éñ🛫")
+    for length in [*range(SHORT_TEXT - 4, SHORT_TEXT + 5), 25, 60] * 20:
+        text = list(r.choice(letters, length))
+        near = text.copy()
+        for at, how, new in zip(r.integers(0, length - edits, edits), r.integers(0, 3, edits), r.choice(letters, edits), strict=True):
+            near[at : at + (how > 0)] = [new] if how < 2 else []
+        assert np.intersect1d(shared_hashes("".join(text), edits), shared_hashes("".join(near), edits)).size
+
+
+def test_hashes_do_not_grow_with_the_length_of_a_text():
+    assert len(shared_hashes("north field " * 40, 2)) <= len(shared_hashes("north field north", 2)) == 31
+
+
+def test_rows_without_a_key_or_with_a_repeated_one(spark):
+    rows = [("a", "one"), ("a", "ones"), ("a", "one"), ("b", "north field one"), ("c", "north field one"), ("c", "north field ones")]
+    rows += [(None, "north field two"), ("d", "north field twos"), (None, "south"), ("e", "south"), ("f", "south")]
+    got = pairs_within_edits(spark.createDataFrame(rows, "id string, name string"), "id", "name", 1)
+    assert sorted(tuple(x) for x in got.collect()) == [("b", "c", 0), ("b", "c", 1), ("c", "c", 1), ("e", "f", 0)]
+
+
 @pytest.mark.parametrize("year", [2009, 2005])
 def test_forecast_beats_last_year(spark, year):
     for folder in ("sf0.001", "odd"):
