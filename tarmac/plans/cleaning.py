@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scalars import clean_code, normalized_sex
@@ -18,6 +18,10 @@ from tarmac.sources.tables import write_table
 ORIGIN, DESTINATION = "origin_airport_code", "destination_airport_code"
 MONTH = ["flight_year", "flight_month"]
 
+# Parts into which the rows of one name are dealt, so that a very common name
+# doesn't fill one task.
+NAME_PARTS = 8
+
 
 def _composed():
     """Text in composed Unicode form (NFC), which Spark has no function for."""
@@ -29,6 +33,33 @@ def _composed():
     return composed
 
 
+def births_by_name(rows: DataFrame) -> DataFrame:
+    """Births per state, sex, year and name, each name in its most used spelling.
+
+    Names are never null. The spellings are chosen from totals per name, which are
+    few. The rows are shuffled once, to meet their spelling, and are summed where
+    they are then.
+    """
+
+    def same_name(name: Column) -> Column:
+        # With a default it can't be null, so the join needn't compute it once more to check.
+        return F.coalesce(F.lower(name), F.lit("")).alias("_name")
+
+    spelling = F.trim(_composed()("name"))
+    spelt = rows.groupBy("name").agg(F.sum("count").alias("births")).withColumn("name", spelling)
+    spelt = spelt.groupBy(same_name(F.col("name")), "name").agg(F.sum("births").alias("births"))
+    spelt = spelt.groupBy("_name").agg(F.min(F.struct(-F.col("births"), "name")).alias("best"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1)))
+    rows = rows.select("state", normalized_sex("sex").alias("sex"), "year", same_name(spelling), "count")
+    rows = rows.withColumn("_part", F.pmod(F.hash("state", "sex", "year"), F.lit(NAME_PARTS)))
+    # Each task holds its share of the names, one row for each part, and needn't sort the rows to join them.
+    spelt = spelt.select("_name", "best.name", parts.alias("_part")).hint("shuffle_hash")
+    named = rows.join(spelt, ["_name", "_part"])
+    # The name is the same in a whole group. As a minimum it lets Spark sum sorted rows, not keep all groups in memory.
+    births = named.groupBy("_name", "_part", "state", "sex", "year").agg(F.min("name").alias("name"), F.sum("count").alias("births"))
+    return births.select("state", "sex", "year", "name", "births")
+
+
 def clean_baby_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write baby names with one spelling for each name and every count once, and
     unusable rows with their reason; return the former.
@@ -38,14 +69,7 @@ def clean_baby_names(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = out_dir or output_folder(spark, "baby_names_clean")
     kept, _ = write_checked(baby_names(spark, data_dir).distinct(), baby_name_checks(), f"{out}/checked")
-    kept = kept.withColumns({"sex": normalized_sex("sex"), "name": F.trim(_composed()("name"))})
-    births = kept.groupBy("state", "sex", "year", "name").agg(F.sum("count").alias("births"))
-    births = births.withColumn("_name", F.lower("name"))
-    spelt = births.groupBy("_name", "name").agg(F.sum("births").alias("births"))
-    spelt = spelt.groupBy("_name").agg(F.min(F.struct(-F.col("births"), "name")).alias("best"))
-    named = births.drop("name").join(spelt.select("_name", "best.name"), "_name")
-    clean = named.groupBy("state", "sex", "year", "name").agg(F.sum("births").alias("births"))
-    return spark.read.parquet(write_table(clean, f"{out}/clean"))
+    return spark.read.parquet(write_table(births_by_name(kept), f"{out}/clean"))
 
 
 def route_month_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

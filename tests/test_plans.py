@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.plans import names, reports
+from tarmac.plans.cleaning import births_by_name, clean_baby_names
 from tarmac.plans.coordinates import enrich_with_coordinates
 from tarmac.plans.enrichment import enrich_flights
 from tarmac.plans.tables import airport_codes, flights
@@ -75,3 +76,27 @@ def test_numbering_reads_its_checkpoint_without_another_shuffle(spark):
     # the written rows and broadcasts one offset per range partition.
     assert "Exchange rangepartitioning" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+BABY_NAMES = "state string, sex string, year long, name string, count long"
+
+
+def test_baby_names_are_shuffled_once_to_be_spelt_and_summed(spark):
+    rows = spark.createDataFrame([("CA", "F", 2000, "Ana", 5), ("NY", "F", 2000, "ANA", 7)], BABY_NAMES)
+    plan = births_by_name(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_name" in plan and not re.search(r"Exchange hashpartitioning\([^)]*(state|year)", plan)
+
+
+def test_each_name_has_its_most_used_spelling(spark, scratch):
+    rows = [
+        ("CA", "F", 2000, "Zoé", 5), ("CA", "f ", 2000, " ZOE\u0301", 6), ("NY", "F", 2001, "zoé", 5), ("NY", "F", 2001, "Zoé", 1),
+        ("NY", "F", 2001, "Zoé", 1), ("TX", "M", 1990, "Bo", 4), ("TX", "M", 1991, "BO", 4), ("TX", "M", 1991, "bo", None),
+        ("TX", "M", 1992, "Al", None), ("TX", None, 1992, "Al", 3), (None, "M", 1992, "Al", 3), ("TX", "M", 1992, " ", 3), ("TX", "M", 1992, None, 3),
+    ]
+    spark.createDataFrame(rows, BABY_NAMES).write.parquet(f"{scratch}/in/baby_names.parquet")
+    got = clean_baby_names(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(tuple(x) for x in got.collect()) == [
+        ("CA", "F", 2000, "ZOÉ", 11), ("NY", "F", 2001, "ZOÉ", 6),
+        ("TX", "M", 1990, "bo", 4), ("TX", "M", 1991, "bo", 4), ("TX", "M", 1992, "Al", None),
+    ]
+    assert spark.read.parquet(f"{scratch}/out/checked/quarantine").count() == 4
